@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from clickodds.learners.base import Learner, Model
+from clickodds.operators.feature_sets import IP_APP_COUNT, IP_APP_OS_COUNT
 from clickodds.operators.features import Count
 from clickodds.operators.preparation import Predictors
 from clickodds.operators.roles import known_clicks, with_role
@@ -14,6 +15,8 @@ from clickodds.plans.recipes import CATEGORIES
 from clickodds.schema import CLICK, TRAIN, require_columns
 from clickodds.sources.folders import OutputFolder
 
+STANDARD_COUNTS = (IP_APP_COUNT, IP_APP_OS_COUNT)
+
 
 @dataclass(frozen=True)
 class Scorer:

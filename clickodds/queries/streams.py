@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickodds.learners.linear import CategoryLogistic
-from clickodds.operators.feature_sets import IP_APP_COUNT, IP_APP_OS_COUNT
-from clickodds.plans.scoring import Scorer
+from clickodds.plans.scoring import STANDARD_COUNTS, Scorer
 from clickodds.queries.shared_sql import AVERAGES, TRAIN_LOG
 from clickodds.schema import LABELLED_CLICK, LABELLED_LOG
 from clickodds.sources.folders import scratch_folder
@@ -107,8 +106,7 @@ def stream_fold_average(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_score_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arriving holdout clicks scored by a model and counts that were saved beforehand."""
     saved, learner = scratch_folder(spark), CategoryLogistic(positive_weight=170)
-    counts = (IP_APP_COUNT, IP_APP_OS_COUNT)
-    Scorer.train(read_table(spark, data_dir, "train_clicks"), learner, saved, counts)
+    Scorer.train(read_table(spark, data_dir, "train_clicks"), learner, saved, STANDARD_COUNTS)
     job = ClickScores(spark, scratch_folder(spark), saved, LABELLED_LOG)
     scored = replay(job, read_table(spark, data_dir, "holdout_clicks"), order_by="row_id")
     return scored.select("row_id", F.col("is_attributed").alias("label"), "pred")

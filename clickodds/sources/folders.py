@@ -215,3 +215,9 @@ class OutputFolder:
 
     def _path_of(self, number: int) -> str:
         return f"{self.root}/v{number:06d}"
+
+
+def publish_table(table: DataFrame, output: str) -> DataFrame:
+    """Publish one table as ``rows`` in the next version of a folder, and return it as stored."""
+    with OutputFolder(table.sparkSession, output).publish() as version:
+        return write_table(table, version / "rows")

@@ -1,25 +1,43 @@
 """Typed inputs: single tables by path, and data folders with one Parquet table per name."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from clickodds.operators.ordering import TableOrder
 from clickodds.operators.predictions import holdout_predictions, unlabelled_predictions
 from clickodds.operators.roles import ClickLogs
-from clickodds.schema import LABELLED_CLICK, LABELLED_LOG, UNLABELLED_LOG
+from clickodds.schema import LABELLED_CLICK, LABELLED_LOG, PREDICTION, UNLABELLED_LOG, conform
 from clickodds.sources.csv_tables import read_csv, read_numbered_csv
+from clickodds.sources.folders import materialize
+from clickodds.sources.prediction_store import PredictionStore
 
 
 def read_log(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
-    """A click log in Parquet or CSV. A CSV log without ids gets its row positions as row_id."""
-    if file_format == "parquet":
-        return spark.read.parquet(path)
-    if file_format != "csv":
-        raise ValueError(f"unknown format {file_format!r}")
-    columns = spark.read.csv(path, header=True).columns
-    if "is_attributed" not in columns:
-        return read_csv(spark, path, UNLABELLED_LOG)
-    if "row_id" in columns:
-        return read_csv(spark, path, LABELLED_LOG)
-    return read_numbered_csv(spark, path, LABELLED_CLICK, "row_id")
+    """A click log in Parquet or CSV.
+
+    A labelled log without ids, be it keyless CSV or the lines that ingestion accepted, gets each
+    click's position in its files as ``row_id``.
+    """
+    if file_format == "csv":
+        return _read_csv_log(spark, path)
+    log = spark.read.load(path, file_format)
+    if "line_no" in log.columns and not {"row_id", "click_id"} & set(log.columns):
+        return materialize(TableOrder(log, ["file_path", "line_no"]).numbered("row_id"))
+    return log
+
+
+def read_predictions(spark: SparkSession, path: str) -> DataFrame:
+    """The long prediction table in a prediction store, or in one run's ingested fold files.
+
+    Those files have no holdout key, so a holdout click's position in them serves as its id.
+    """
+    store = PredictionStore(spark, path)
+    if store.contents():
+        return store.read()
+    table = spark.read.parquet(path)
+    if "row_position" in table.columns:
+        table = table.withColumn("id", F.coalesce("click_id", "row_position"))
+    return conform(table, PREDICTION, path)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -45,3 +63,12 @@ def read_test_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdout and test scores as one long prediction table."""
     return read_holdout_scores(spark, data_dir).unionByName(read_test_scores(spark, data_dir))
+
+
+def _read_csv_log(spark: SparkSession, path: str) -> DataFrame:
+    columns = spark.read.csv(path, header=True).columns
+    if "is_attributed" not in columns:
+        return read_csv(spark, path, UNLABELLED_LOG)
+    if "row_id" in columns:
+        return read_csv(spark, path, LABELLED_LOG)
+    return read_numbered_csv(spark, path, LABELLED_CLICK, "row_id")

@@ -40,8 +40,8 @@ class FeatureSet:
 
     def add_to(self, clicks: DataFrame, order_by: Sequence[str] = STACK_ORDER) -> DataFrame:
         """The clicks with all calendar fields and this set's features."""
-        order = TableOrder(clicks.withColumns(time_parts()), order_by)
-        rows = add_features(order, self.features)
+        rows = add_features(clicks.withColumns(time_parts()), self.features, order_by)
+        order = TableOrder(clicks, order_by)
         for name, source in self.shifts.items():
             rows = order.with_previous(rows, source, name)
         return rows
@@ -51,7 +51,7 @@ def feature_table(
     clicks: DataFrame, *features: Feature, order_by: Sequence[str] = ("row_id",)
 ) -> DataFrame:
     """The given features of every click, beside the ``order_by`` columns that identify it."""
-    featured = add_features(TableOrder(clicks.withColumns(time_parts()), order_by), features)
+    featured = add_features(clicks.withColumns(time_parts()), features, order_by)
     return featured.select(*order_by, *(feature.name for feature in features))
 
 

@@ -16,7 +16,6 @@ from clickodds.operators.features import (
     Variance,
 )
 from clickodds.operators.group_features import add_features
-from clickodds.operators.ordering import TableOrder
 from clickodds.schema import CODE_COLUMNS, conform
 
 SPEC = {
@@ -54,8 +53,7 @@ class FeatureSpecs:
 
     def compute(self, log: DataFrame, key: str = "row_id") -> DataFrame:
         """One row per click and feature: the key, ``feature_name`` and ``feature_value``."""
-        order = TableOrder(log.withColumns(time_parts()), [key])
-        wide = add_features(order, list(self.features.values()))
+        wide = add_features(log.withColumns(time_parts()), list(self.features.values()), [key])
         pairs = [
             F.struct(F.lit(name), F.col(feature.name).cast("double"))
             for name, feature in self.features.items()

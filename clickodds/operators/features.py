@@ -6,7 +6,7 @@ to run it. It is null for a click that has a null in one of its ``keys``.
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -114,8 +114,12 @@ class SequenceFeature(Feature):
     A busy group is cut into consecutive slices. Each slice is reduced to a ``summary``, the
     summaries give each slice its ``carry`` from the others, and ``resolve`` combines the carry with
     the clicks of the slice itself.
+
+    Clicks follow the table's order, unless ``first_by`` names columns that take precedence.
     """
 
+    first_by: tuple[str, ...] = field(default=(), kw_only=True)
+
     @abstractmethod
     def summary(self, order_key: Column) -> Column:
         """The aggregate that other slices need to know about a slice."""
@@ -128,11 +132,14 @@ class SequenceFeature(Feature):
     def resolve(self, clicks: WindowSpec, carry: Column) -> Column:
         """The feature's value; ``carry`` is null where other slices add nothing."""
 
+    def order(self, table_order: tuple[str, ...]) -> tuple[str, ...]:
+        return (*self.first_by, *table_order)
+
     def sort_key(self, order):
-        return (*self.keys, *order)
+        return (*self.keys, *self.order(order))
 
     def over_group(self, order):
-        return self.resolve(Window.partitionBy(*self.keys).orderBy(*order), F.lit(None))
+        return self.resolve(Window.partitionBy(*self.keys).orderBy(*self.order(order)), F.lit(None))
 
 
 @dataclass(frozen=True)

@@ -1,14 +1,16 @@
 """Attach group features to every click, however unevenly the clicks are spread.
 
 Nearly all groups lie inside one ip, and nearly all ips are small. Their clicks are shuffled once,
-by ip, and every feature is then a window over that partitioning. Groups that may be too large for
-a task (those of a hot ip, and those that span ips) are never gathered: they are pre-aggregated and
-joined back slice by slice, or broadcast where the group table is known to be small.
+by ip, and every feature is then a window over that partitioning.
+
+Groups that may be too large for a task, those of a hot ip and those that span ips, are never
+gathered. Their statistics are pre-aggregated and looked up. Their sequences are cut into slices,
+and each slice looks up the one value that it needs from the others.
 """
 
-import math
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,30 +18,24 @@ from pyspark.sql import functions as F
 from clickodds.functions.logic import all_known
 from clickodds.operators.features import Feature, SequenceFeature, Statistic
 from clickodds.operators.ordering import SLICE, TableOrder
-from clickodds.operators.skew import BYTES_PER_FIELD, fits_broadcast, hot_key_test
-from clickodds.schema import CODE_COLUMNS, MAX_CODE
-from clickodds.session import BROADCAST_BYTES
+from clickodds.operators.skew import Lookups, attach, hot_key_test
+from clickodds.session import SHUFFLE_PARTITIONS, run_together
 from clickodds.sources.folders import materialize
 
-# How many values each bounded column can take.
-KEY_RANGES = {**dict.fromkeys(CODE_COLUMNS, MAX_CODE + 1), "hour": 24, "day": 31, "wday": 7}
-
 
-def add_features(order: TableOrder, features: Sequence[Feature], anchor: str = "ip") -> DataFrame:
-    """The ordered table with one more column per feature; no row is lost or repeated.
+def add_features(
+    clicks: DataFrame, features: Sequence[Feature], order_by: Sequence[str], anchor: str = "ip"
+) -> DataFrame:
+    """The clicks with one more column per feature; no row is lost or repeated.
 
-    ``order`` says which clicks count as earlier, and ``anchor`` is the fine-grained column that
-    most groups share.
+    ``order_by`` identifies a click and says which clicks count as earlier. ``anchor`` is the
+    fine-grained column that most groups share.
     """
-    clicks = order.table
+    order_by = tuple(order_by)
     anchored = [feature for feature in features if anchor in feature.keys]
     spanning = [feature for feature in features if anchor not in feature.keys]
-    rows = _add_anchored(order, anchored, anchor) if anchored else clicks
-    for keys, group in by_keys(spanning).items():
-        if (table := _small_group_table(clicks, keys, group)) is not None:
-            rows = rows.join(F.broadcast(table), list(keys), "left")
-        else:
-            rows = _add_by_slices(rows, clicks, group, order)
+    rows = _add_anchored(clicks, anchored, order_by, anchor) if anchored else clicks
+    rows = _add_by_lookups(rows, clicks, spanning, order_by)
     return rows.select(*clicks.columns, *(feature.name for feature in features))
 
 
@@ -58,84 +54,81 @@ def by_keys(features: Iterable[Feature]) -> dict[tuple[str, ...], list[Feature]]
     return dict(groups)
 
 
-def _add_anchored(order: TableOrder, features: Sequence[Feature], anchor: str) -> DataFrame:
-    clicks = order.table
-    is_hot = hot_key_test(clicks, [anchor], order.row_count)
+def _add_anchored(
+    clicks: DataFrame, features: Sequence[Feature], order_by: tuple[str, ...], anchor: str
+) -> DataFrame:
+    is_hot = hot_key_test(clicks, [anchor], clicks.count())
     if is_hot is None:
-        return _add_by_windows(clicks, features, order.columns, anchor)
-    quiet = _add_by_windows(clicks.where(~is_hot), features, order.columns, anchor)
-    busy = clicks.where(is_hot)
-    return quiet.unionByName(_add_by_slices(busy, busy, features, order))
+        return _add_by_windows(clicks, features, order_by, anchor)
+    quiet = _add_by_windows(clicks.where(~is_hot), features, order_by, anchor)
+    # Stored apart, the hot clicks are summarized without scanning the whole log for each grouping.
+    busy = materialize(clicks.where(is_hot))
+    return quiet.unionByName(_add_by_lookups(busy, busy, features, order_by))
 
 
 def _add_by_windows(
-    clicks: DataFrame, features: Sequence[Feature], order: tuple[str, ...], anchor: str
+    clicks: DataFrame, features: Sequence[Feature], order_by: tuple[str, ...], anchor: str
 ) -> DataFrame:
     """One shuffle for all features, and one sort for those whose sort keys nest."""
     sorts: dict[tuple[str, ...], list[Feature]] = {}
-    for feature in sorted(features, key=lambda feature: -len(feature.sort_key(order))):
-        needed = feature.sort_key(order)
+    for feature in sorted(features, key=lambda feature: -len(feature.sort_key(order_by))):
+        needed = feature.sort_key(order_by)
         shared = next((sort for sort in sorts if sort[: len(needed)] == needed), needed)
         sorts.setdefault(shared, []).append(feature)
 
     rows = clicks.repartition(anchor)
     for sort, served in sorts.items():
-        columns = {feature.name: _if_keyed(feature, feature.over_group(order)) for feature in served}
-        rows = rows.sortWithinPartitions(*sort).withColumns(columns)
+        rows = rows.sortWithinPartitions(*sort).withColumns(
+            {feature.name: _if_keyed(feature, feature.over_group(order_by)) for feature in served}
+        )
     return rows
 
 
-def _add_by_slices(
-    rows: DataFrame, clicks: DataFrame, features: Sequence[Feature], order: TableOrder
+def _add_by_lookups(
+    rows: DataFrame, clicks: DataFrame, features: Sequence[Feature], order_by: tuple[str, ...]
 ) -> DataFrame:
-    """Add features to ``rows`` with no task holding more of a group than one slice of it.
+    """Add features to ``rows``. ``clicks`` holds the same rows bare, and so is cheap to scan."""
+    statistics = by_keys(feature for feature in features if isinstance(feature, Statistic))
+    tables = {keys: group_table(clicks, group) for keys, group in statistics.items()}
+    rows = _look_up(rows, clicks, tables)
 
-    ``clicks`` holds the same rows before any feature was added, which keeps the summaries cheap.
-    """
-    rows, clicks = order.sliced(rows), order.sliced(clicks)
-    for keys, group in by_keys(features).items():
-        within_slice = Window.partitionBy(*keys, SLICE).orderBy(*order.columns)
-        resolved = {
-            feature.name: _if_keyed(feature, feature.resolve(within_slice, F.col(feature.name)))
-            for feature in group
-            if isinstance(feature, SequenceFeature)
-        }
-        context = _slice_context(clicks, keys, group, order.key)
-        rows = rows.join(context, [*keys, SLICE], "left").withColumns(resolved)
-    return rows.drop(SLICE)
-
-
-def _slice_context(
-    clicks: DataFrame, keys: tuple[str, ...], features: Sequence[Feature], order_key: Column
+    sequences = defaultdict(list)
+    for feature in features:
+        if isinstance(feature, SequenceFeature):
+            sequences[feature.order(order_by)].append(feature)
+    for order, group in sequences.items():
+        rows = _add_by_slices(rows, TableOrder(clicks, order), group)
+    return rows
+
+
+def _add_by_slices(
+    rows: DataFrame, order: TableOrder, features: Sequence[SequenceFeature]
 ) -> DataFrame:
-    """Per group and slice: each statistic of the whole group and each sequence feature's carry."""
-    statistics = [feature for feature in features if isinstance(feature, Statistic)]
-    sequences = [feature for feature in features if isinstance(feature, SequenceFeature)]
-    if sequences:
+    """No task holds more of a group than one slice, or than one summary per slice."""
+    clicks, carries = order.sliced(order.table), {}
+    for keys, group in by_keys(features).items():
         slices = Window.partitionBy(*keys).orderBy(SLICE)
-        context = (
+        carries[(*keys, SLICE)] = (
             clicks.groupBy(*keys, SLICE)
-            .agg(*(feature.summary(order_key).alias(feature.name) for feature in sequences))
-            .withColumns({f.name: f.carry(F.col(f.name), slices) for f in sequences})
+            .agg(*(feature.summary(order.key).alias(feature.name) for feature in group))
+            .withColumns({each.name: each.carry(F.col(each.name), slices) for each in group})
         )
-    else:
-        context = clicks.select(*keys, SLICE).distinct()
-    return context.join(group_table(clicks, statistics), list(keys)) if statistics else context
-
-
-def _small_group_table(
-    clicks: DataFrame, keys: tuple[str, ...], features: Sequence[Feature]
-) -> DataFrame | None:
-    """The features' group table, if the keys' ranges or a measurement show that it is small."""
-    if not all(isinstance(feature, Statistic) for feature in features):
-        return None
-    table = group_table(clicks, features)
-    most_groups = math.prod(KEY_RANGES.get(key, math.inf) for key in keys)
-    most_bytes = most_groups * BYTES_PER_FIELD * (len(table.columns) + 1)
-    if most_bytes <= BROADCAST_BYTES.get(clicks.sparkSession):
-        return table
-    table = materialize(table)
-    return table if fits_broadcast(table) else None
+
+    resolved = {}
+    for feature in features:
+        in_slice = Window.partitionBy(SLICE, *feature.keys).orderBy(*order.columns)
+        resolved[feature.name] = _if_keyed(feature, feature.resolve(in_slice, F.col(feature.name)))
+    return (
+        _look_up(order.sliced(rows), clicks, carries)
+        .repartition(SHUFFLE_PARTITIONS.get(rows.sparkSession), SLICE)
+        .withColumns(resolved)
+        .drop(SLICE)
+    )
+
+
+def _look_up(rows: DataFrame, clicks: DataFrame, tables: Lookups) -> DataFrame:
+    stored = run_together(rows.sparkSession, *(partial(materialize, t) for t in tables.values()))
+    return attach(rows, dict(zip(tables, stored)), skewed_like=clicks)
 
 
 def _if_keyed(feature: Feature, value: Column) -> Column:

@@ -19,11 +19,16 @@ def spread(table: DataFrame, row_count: int, min_rows_per_task: int) -> DataFram
     return table.repartition(tasks, "id").sortWithinPartitions("id")
 
 
+def to_columns(table: pa.Table | pa.RecordBatch) -> np.ndarray:
+    """Null-free Arrow data as a matrix with one line per column."""
+    return np.stack([column.to_numpy() for column in table.columns])
+
+
 def column_blocks(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[np.ndarray]:
-    """Regroup null-free Arrow batches into matrices of about ``rows`` rows, one line per column."""
+    """Regroup Arrow batches into ``to_columns`` matrices of about ``rows`` rows."""
     pending, size = [], 0
     for batch in batches:
-        pending.append(np.stack([column.to_numpy() for column in batch.columns]))
+        pending.append(to_columns(batch))
         size += batch.num_rows
         if size >= rows:
             yield np.concatenate(pending, axis=1)

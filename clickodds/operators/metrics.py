@@ -41,7 +41,15 @@ def roc_auc(scores: DataFrame, by: Sequence[str], score: Column | str = "pred")
         .withColumn("_range", F.spark_partition_id())
     )
     ranges = _merge_ascending(_tied(ranged), [*by, "_range"], "_score")
-    return _merge_ascending(ranges, by, "_range").select(*by, *_auc_columns())
+    return auc_of_ranges(ranges, by, "_range")
+
+
+def auc_of_ranges(ranges: DataFrame, by: Sequence[str], order: str) -> DataFrame:
+    """The AUC per group from the positives, negatives and ``points`` of ascending score ranges.
+
+    A pair inside a range earns 2 points if its positive scores higher, and 1 for a tie.
+    """
+    return _merge_ascending(ranges, by, order).select(*by, *_auc_columns())
 
 
 def approx_roc_auc(scores: DataFrame, by: Sequence[str], tolerance: float = 0.001) -> DataFrame:
@@ -112,7 +120,7 @@ def _pairs() -> Column:
 
 
 def _tied(counts: DataFrame) -> DataFrame:
-    """A pair earns 2 ``points`` if its positive scores higher and 1 for a tie, as all do here."""
+    """Give each row the points of pairs that all tie."""
     return counts.withColumn("points", _pairs())
 
 

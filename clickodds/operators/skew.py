@@ -1,17 +1,26 @@
 """Finding keys that are too busy for one task, and joining in spite of them."""
 
 from collections.abc import Mapping, Sequence
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickodds.session import BROADCAST_BYTES, DEFAULT_SEED, HOT_KEY_ROWS, SHUFFLE_PARTITIONS
+from clickodds.session import (
+    BROADCAST_BYTES,
+    DEFAULT_SEED,
+    HOT_KEY_ROWS,
+    SHUFFLE_PARTITIONS,
+    run_together,
+)
 
 # Sampled rows expected from a key that is just hot, which puts its size within about a tenth.
 HITS_AT_THRESHOLD = 100
 BYTES_PER_FIELD = 8
 
+# Lookup tables by their key columns.
+Lookups = Mapping[tuple[str, ...], DataFrame]
+
 
 def hot_key_test(table: DataFrame, keys: Sequence[str], row_count: int) -> Column | None:
     """A condition that holds for the rows of hot keys, or None if no key is hot.
@@ -46,23 +55,27 @@ def fits_broadcast(table: DataFrame) -> bool:
     return total <= BROADCAST_BYTES.get(table.sparkSession)
 
 
-def attach(rows: DataFrame, lookups: Mapping[tuple[str, ...], DataFrame]) -> DataFrame:
+def attach(rows: DataFrame, lookups: Lookups, skewed_like: DataFrame | None = None) -> DataFrame:
     """Left-join tables with one row per key onto rows whose keys may be badly skewed.
 
     A lookup that measures small is broadcast. Otherwise both sides are shuffled, with the rows of
     each hot key salted over all partitions and its one lookup row copied to each. Null keys match
-    nothing. The inputs are scanned more than once, so pass stored or cheap tables.
+    nothing.
+
+    Measuring scans the inputs, so pass stored lookups. If ``rows`` is costly to compute, pass a
+    cheap table with the same keys as ``skewed_like``.
     """
-    row_count = cache(rows.count)
-    joined = rows
-    for keys, lookup in lookups.items():
-        if fits_broadcast(lookup):
-            joined = joined.join(F.broadcast(lookup), list(keys), "left")
-        elif (is_hot := hot_key_test(rows, keys, row_count())) is None:
-            joined = joined.join(lookup, list(keys), "left")
+    probe = rows if skewed_like is None else skewed_like
+    row_count = cache(probe.count)
+    small = run_together(rows.sparkSession, *(partial(fits_broadcast, t) for t in lookups.values()))
+    for (keys, lookup), is_small in zip(lookups.items(), small):
+        if is_small:
+            rows = rows.join(F.broadcast(lookup), list(keys), "left")
+        elif (is_hot := hot_key_test(probe, keys, row_count())) is None:
+            rows = rows.join(lookup, list(keys), "left")
         else:
-            joined = _salted_join(joined, lookup, keys, is_hot)
-    return joined
+            rows = _salted_join(rows, lookup, keys, is_hot)
+    return rows
 
 
 def _salted_join(

@@ -8,7 +8,6 @@ from clickodds.functions.times import time_parts
 from clickodds.operators.feature_sets import NEXT_CLICK, NO_NEXT_CLICK, FeatureSet, feature_table
 from clickodds.operators.features import NextGap, PreviousGap, RunningCount
 from clickodds.operators.group_features import add_features
-from clickodds.operators.ordering import TableOrder
 from clickodds.operators.roles import TIME_ORDER, known_clicks
 from clickodds.queries.shared_sql import POOLED_LOGS, TRAIN_LOG
 from clickodds.sources.tables import read_click_logs, read_table
@@ -37,16 +36,12 @@ FROM train_clicks
 
 def running_click_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each click's number within its ip and handset in log order, and within its ip by time."""
-    log = read_table(spark, data_dir, "train_clicks")
-    in_log_order = feature_table(
-        log,
+    return feature_table(
+        read_table(spark, data_dir, "train_clicks"),
         RunningCount("ip_earlier", ("ip",)),
         RunningCount("handset_earlier", ("ip", "device", "os")),
+        RunningCount("ip_earlier_by_time", ("ip",), first_by=("click_time",)),
     )
-    in_time_order = feature_table(
-        log, RunningCount("ip_earlier_by_time", ("ip",)), order_by=("click_time", "row_id")
-    )
-    return in_log_order.join(in_time_order.drop("click_time"), "row_id")
 
 
 TRUE_GAPS_SQL = f"""
@@ -75,7 +70,7 @@ def click_gaps_in_time_order(spark: SparkSession, data_dir: str) -> DataFrame:
         PreviousGap("prev_ip_os", ("ip", "os")),
     )
     clicks = known_clicks(read_click_logs(spark, data_dir).pooled()).withColumns(time_parts())
-    featured = add_features(TableOrder(clicks, TIME_ORDER), gaps)
+    featured = add_features(clicks, gaps, TIME_ORDER)
     return featured.select("role", "id", *(gap.name for gap in gaps))
 
 
@@ -107,5 +102,5 @@ def next_click_hashed(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("bucket", hash_bucket(F.col("key_text")))
     )
     gap = NextGap("nextclick", ("bucket",), horizon=NO_NEXT_CLICK)
-    featured = add_features(TableOrder(clicks, ["row_id"]), [gap], anchor="bucket")
+    featured = add_features(clicks, [gap], ["row_id"], anchor="bucket")
     return featured.select("row_id", "key_text", "bucket", "nextclick")

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from typing import Any
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import Broadcast, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -34,18 +34,22 @@ BROADCAST_BYTES = Setting("spark.clickodds.broadcastBytes", 64 * 2**20)
 # How many independent Spark jobs, such as the folds of one model, are in flight at once.
 CONCURRENT_JOBS = Setting("spark.clickodds.concurrentJobs", 5)
 
+SESSION_DEFAULTS = {
+    "spark.app.name": "clickodds",
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # One stage of a feature set generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording a Python call site for every column doubles the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session. Without ``master``, ``spark-submit`` decides where it runs."""
-    builder = (
-        SparkSession.builder.appName("clickodds")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.ui.enabled", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config(map=dict(settings or {}))
-    )
+    builder = SparkSession.builder.config(map={**SESSION_DEFAULTS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -68,6 +72,16 @@ def cached(table: DataFrame) -> Iterator[DataFrame]:
         table.unpersist()
 
 
+@contextmanager
+def shared(spark: SparkSession, value: Any) -> Iterator[Broadcast]:
+    """Broadcast a value of bounded size for the length of a block."""
+    variable = spark.sparkContext.broadcast(value)
+    try:
+        yield variable
+    finally:
+        variable.destroy()
+
+
 def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A short report as a DataFrame. Going through Arrow spares it a Python task per partition."""
     fields = StructType.fromDDL(schema)

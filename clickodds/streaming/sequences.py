@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from clickodds.functions.times import epoch_seconds, within_day
 from clickodds.operators.features import LookBack, PreviousValue, RunningCount
 from clickodds.operators.group_features import add_features, by_keys
-from clickodds.operators.ordering import TableOrder
 from clickodds.operators.roles import known_clicks
 from clickodds.operators.skew import attach
 from clickodds.session import cached, run_together
@@ -31,7 +30,7 @@ class LookBackJob(AppendJob):
         groups = by_keys(self.features)
         in_batch, *carried = run_together(
             rows.sparkSession,
-            partial(add_features, TableOrder(clicks, ["row_id"]), self.features),
+            partial(add_features, clicks, self.features, ["row_id"]),
             *(partial(self._advance, clicks, keys, group, batch) for keys, group in groups.items()),
         )
         return attach(in_batch, dict(zip(groups, carried))).withColumns(_continued(self.features))

@@ -4,7 +4,7 @@ from argparse import Namespace
 
 from pyspark.sql import SparkSession
 
-from clickodds.cli.options import add_job, add_logs, named, read_logs
+from clickodds.cli.options import add_job, add_logs, named
 from clickodds.operators.feature_sets import FEATURE_SETS
 from clickodds.plans import featurizing, ingestion
 from clickodds.plans.group_statistics import RunningGroupStats
@@ -13,7 +13,7 @@ from clickodds.session import DEFAULT_SEED
 from clickodds.sources.click_files import audit_click_files
 from clickodds.sources.folders import publish_table
 from clickodds.sources.lines import read_lines
-from clickodds.sources.tables import read_log
+from clickodds.sources.tables import read_log, read_logs
 
 INGESTERS = {
     "labelled": ingestion.ingest_labelled,
@@ -48,7 +48,6 @@ def add_jobs(jobs) -> None:
     parser = add_job(jobs, update_stats)
     parser.add_argument("deliveries", nargs="+", type=named(str), metavar="NAME=LOG")
     parser.add_argument("--keys", nargs="+", default=["ip", "app", "channel"])
-    add_logs(parser)
 
 
 def ingest(spark: SparkSession, options: Namespace) -> None:
@@ -63,19 +62,19 @@ def audit(spark: SparkSession, options: Namespace) -> None:
 
 def split(spark: SparkSession, options: Namespace) -> None:
     """Shuffle a labelled log into training chunks and a holdout."""
-    log = read_log(spark, options.log, options.format)
+    log = read_log(spark, options.log)
     split_log(log, options.output, options.holdout_rows, options.chunks, options.seed)
 
 
 def featurize(spark: SparkSession, options: Namespace) -> None:
     """Write a standard feature set for the training, holdout and test clicks."""
-    logs = read_logs(spark, options)
+    logs = read_logs(spark, options.train, options.holdout, options.test)
     featurizing.export_features(logs, FEATURE_SETS[options.feature_set], options.output)
 
 
 def featurize_by_specs(spark: SparkSession, options: Namespace) -> None:
     """Write the group features that a table of specs asks for."""
-    log, specs = read_log(spark, options.log, options.format), spark.read.parquet(options.specs)
+    log, specs = read_log(spark, options.log), spark.read.parquet(options.specs)
     features = featurizing.featurize_by_specs(log, specs, options.output)
     publish_table(features, f"{options.output}/features")
 
@@ -84,4 +83,4 @@ def update_stats(spark: SparkSession, options: Namespace) -> None:
     """Add named logs to stored group statistics, skipping the names that are already in."""
     statistics = RunningGroupStats(spark, options.output, options.keys)
     for name, path in options.deliveries:
-        statistics.apply(name, read_log(spark, path, options.format))
+        statistics.apply(name, read_log(spark, path))

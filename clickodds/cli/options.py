@@ -6,9 +6,6 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-from clickodds.operators.roles import ClickLogs
-from clickodds.sources.tables import read_log
-
 Job = Callable[[SparkSession, argparse.Namespace], None]
 
 
@@ -24,19 +21,13 @@ def add_job(jobs: Any, run: Job) -> argparse.ArgumentParser:
 def add_logs(parser: argparse.ArgumentParser, *names: str) -> None:
     for name in names:
         parser.add_argument(f"--{name}", required=True, help="location of a click log")
-    parser.add_argument("--format", choices=["parquet", "csv"], default="parquet")
-
-
-def read_logs(spark: SparkSession, options: argparse.Namespace) -> ClickLogs:
-    paths = (options.train, options.holdout, options.test)
-    return ClickLogs(*(read_log(spark, path, options.format) for path in paths))
 
 
 def named(convert: Callable[[str], Any]) -> Callable[[str], tuple[str, Any]]:
-    """An argument type for ``NAME=VALUE``."""
+    """An argument type for ``NAME=VALUE``. Paths hold ``=`` too, so a number is split off last."""
 
     def name_and_value(text: str) -> tuple[str, Any]:
-        name, value = text.rsplit("=", 1)
+        name, value = text.rsplit("=", 1) if convert in (int, float) else text.split("=", 1)
         return name, convert(value)
 
     return name_and_value

@@ -33,7 +33,7 @@ def add_jobs(jobs) -> None:
     parser.add_argument("--kind", choices=AVERAGES, default=SIMPLE)
 
     parser = _add_prediction_job(jobs, weigh_folds)
-    parser.add_argument("models", nargs="+")
+    parser.add_argument("model")
     parser.add_argument("--folds", type=int, default=9)
 
     parser = _add_prediction_job(jobs, search_blend)
@@ -74,10 +74,9 @@ def submit_model(spark: SparkSession, options: Namespace) -> None:
 
 
 def weigh_folds(spark: SparkSession, options: Namespace) -> None:
-    """Find good weights for the folds of each model."""
-    predictions = read_predictions(spark, options.predictions)
-    weights = fold_averages.search_fold_weights(predictions, options.models, _folds(options))
-    publish_table(weights, options.output)
+    """Submit one model's folds with the weights that rank the holdout best."""
+    predictions, folds = read_predictions(spark, options.predictions), _folds(options)
+    fold_averages.submit_weighted_folds(predictions, options.model, options.output, folds)
 
 
 def search_blend(spark: SparkSession, options: Namespace) -> None:

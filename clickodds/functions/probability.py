@@ -63,6 +63,12 @@ def weighted_sum(scores: Sequence[Column], weights: Sequence[float | Column]) ->
     return reduce(operator.add, (s * w for s, w in zip(scores, weights, strict=True)))
 
 
+def mixture(scores: Sequence[Column], weights: Sequence[float]) -> Column:
+    """``weighted_sum`` for weights that add up to 1, kept from exceeding 1 by a rounding error."""
+    total = weighted_sum(scores, weights)
+    return F.when(total > 1.0, 1.0).otherwise(total)
+
+
 def weighted_logit_sum(scores: Sequence[Column], weights: Sequence[float]) -> Column:
     """The probability whose log-odds are the weighted sum of the scores' log-odds."""
     return sigmoid(weighted_sum([logit(score) for score in scores], weights))

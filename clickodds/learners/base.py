@@ -14,9 +14,9 @@ from clickodds.operators.matrices import spread
 from clickodds.operators.preparation import Predictors, sql_double
 from clickodds.operators.profiling import ClassCounts
 from clickodds.session import DEFAULT_SEED, cached
-from clickodds.sources.folders import SharedPath
+from clickodds.sources.paths import SharedPath
 
-MIN_ROWS_PER_TASK = 15_000
+MIN_ROWS_PER_FIT_TASK = 15_000
 
 Report = dict[str, Any]
 
@@ -71,7 +71,7 @@ class Learner(ABC):
         else:
             weight = class_weight(F.col("label"), self.positive_weight).alias("weight")
             rows = train.select("id", "label", weight, *predictors.names)
-            with cached(spread(rows, counts.rows, MIN_ROWS_PER_TASK)) as rows:
+            with cached(spread(rows, counts.rows, MIN_ROWS_PER_FIT_TASK)) as rows:
                 stages, report = self._fit(rows, predictors, counts)
         return Model(PipelineModel(stages), predictors, {**counts._asdict(), **report})
 

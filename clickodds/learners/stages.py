@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickodds.operators.preparation import missing_filler
-from clickodds.sources.folders import SharedPath
+from clickodds.sources.paths import SharedPath
 
 
 def through(stages: Sequence[Transformer], table: DataFrame) -> DataFrame:

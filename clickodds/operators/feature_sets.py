@@ -1,7 +1,7 @@
 """The three standard sets of predictors. None of them reads a label."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 
@@ -33,15 +33,20 @@ class FeatureSet:
     plain: tuple[str, ...]
     features: tuple[Feature, ...]
     shifts: Mapping[str, str] = field(default_factory=dict, hash=False)
+    order_by: tuple[str, ...] = STACK_ORDER
 
     @property
     def predictors(self) -> tuple[str, ...]:
         return (*self.plain, *(feature.name for feature in self.features), *self.shifts)
 
-    def add_to(self, clicks: DataFrame, order_by: Sequence[str] = STACK_ORDER) -> DataFrame:
+    def by_time(self) -> "FeatureSet":
+        """The same features with "next" and "earlier" meant in time, as a shuffled log needs."""
+        return replace(self, name=f"{self.name}_by_time", order_by=("click_time", *self.order_by))
+
+    def add_to(self, clicks: DataFrame) -> DataFrame:
         """The clicks with all calendar fields and this set's features."""
-        rows = add_features(clicks.withColumns(time_parts()), self.features, order_by)
-        order = TableOrder(clicks, order_by)
+        rows = add_features(clicks.withColumns(time_parts()), self.features, self.order_by)
+        order = TableOrder(clicks, self.order_by)
         for name, source in self.shifts.items():
             rows = order.with_previous(rows, source, name)
         return rows

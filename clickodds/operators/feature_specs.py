@@ -77,4 +77,4 @@ def _fault(spec: Row) -> str | None:
 def _feature(column: str, spec: Row) -> Feature:
     keys = tuple(name for name in KNOWN_COLUMNS if name in spec.group_cols)
     kind = AGGREGATES[spec.agg_code]
-    return RunningCount(column, keys) if kind is RunningCount else kind(column, keys, spec.value_col)
+    return kind(column, keys) if kind is RunningCount else kind(column, keys, spec.value_col)

@@ -20,7 +20,7 @@ from clickodds.operators.features import Feature, SequenceFeature, Statistic
 from clickodds.operators.ordering import SLICE, TableOrder
 from clickodds.operators.skew import Lookups, attach, hot_key_test
 from clickodds.session import SHUFFLE_PARTITIONS, run_together
-from clickodds.sources.folders import materialize
+from clickodds.sources.scratch import materialize
 
 
 def add_features(

@@ -4,18 +4,23 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 MAX_ROWS_PER_TASK = 2_000_000
 
 
+def task_count(spark: SparkSession, row_count: int, min_rows_per_task: int) -> int:
+    """One task per core, unless that would make the tasks too small to pay off or too large."""
+    cores = spark.sparkContext.defaultParallelism
+    return max(2, min(cores, row_count // min_rows_per_task), row_count // MAX_ROWS_PER_TASK)
+
+
 def spread(table: DataFrame, row_count: int, min_rows_per_task: int) -> DataFrame:
-    """Deal rows evenly over the cores by ``id``, for work that is heavy per row.
+    """Deal rows evenly over ``task_count`` tasks by ``id``, for work that is heavy per row.
 
     The layout depends on the ids alone, so seeded sampling repeats from run to run and on retries.
     """
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    tasks = max(2, min(cores, row_count // min_rows_per_task), row_count // MAX_ROWS_PER_TASK)
+    tasks = task_count(table.sparkSession, row_count, min_rows_per_task)
     return table.repartition(tasks, "id").sortWithinPartitions("id")
 
 

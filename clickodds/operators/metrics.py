@@ -19,7 +19,7 @@ from clickodds.operators.profiling import class_counters
 from clickodds.operators.roles import select_role
 from clickodds.operators.skew import attach
 from clickodds.schema import HOLDOUT, TEST
-from clickodds.sources.folders import materialize
+from clickodds.sources.scratch import materialize
 
 # Histogram bins per unit of log-odds; clipped scores then fill 12,000 bins at most.
 BINS_PER_LOGIT = 256

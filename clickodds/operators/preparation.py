@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from clickodds.functions.numbers import wrap_unsigned
 from clickodds.functions.probability import class_weight
 from clickodds.operators.skew import attach
-from clickodds.sources.folders import materialize
+from clickodds.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -30,6 +30,11 @@ def sql_double(value: float) -> str:
     return f"({float(value)!r}D)"
 
 
+def filled_sql(name: str, value: float = 0.0) -> str:
+    """SQL for a column as a double, with ``value`` in place of null and NaN."""
+    return f"coalesce(nanvl(CAST(`{name}` AS DOUBLE), NULL), {sql_double(value)})"
+
+
 def replacing(expressions: Mapping[str, str]) -> SQLTransformer:
     """A pipeline stage, saved with its model, that replaces columns by SQL expressions."""
     if not expressions:
@@ -40,8 +45,8 @@ def replacing(expressions: Mapping[str, str]) -> SQLTransformer:
 
 
 def missing_filler(columns: Sequence[str], value: float = 0.0) -> SQLTransformer:
-    """A stage that makes the columns doubles and puts ``value`` where they are null."""
-    return replacing({name: _filled(name, value) for name in columns})
+    """A stage that makes the columns doubles and puts ``value`` where they are missing."""
+    return replacing({name: filled_sql(name, value) for name in columns})
 
 
 def fit_scaler(table: DataFrame, columns: Sequence[str], min_spread: float = 1.0) -> SQLTransformer:
@@ -49,14 +54,14 @@ def fit_scaler(table: DataFrame, columns: Sequence[str], min_spread: float = 1.0
 
     The floor keeps a nearly constant column from being blown up into noise.
     """
-    filled = [F.expr(_filled(name, 0.0)) for name in columns]
+    filled = [F.expr(filled_sql(name)) for name in columns]
     means, spreads = table.agg(
         F.array(*map(F.avg, filled)), F.array(*map(F.stddev_samp, filled))
     ).first()
     scaled = {}
     for name, mean, spread in zip(columns, means, spreads):
         divisor = max(spread or 0.0, min_spread)
-        scaled[name] = f"({_filled(name, 0.0)} - {sql_double(mean or 0)}) / {sql_double(divisor)}"
+        scaled[name] = f"({filled_sql(name)} - {sql_double(mean or 0)}) / {sql_double(divisor)}"
     return replacing(scaled)
 
 
@@ -93,7 +98,3 @@ def weighted_matrix(table: DataFrame, predictors: Predictors, positive_weight: f
         "label",
         class_weight(F.col("label"), positive_weight).alias("weight"),
     )
-
-
-def _filled(name: str, value: float) -> str:
-    return f"coalesce(CAST(`{name}` AS DOUBLE), {sql_double(value)})"

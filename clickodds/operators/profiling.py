@@ -42,8 +42,9 @@ def class_counters(label: str = "label") -> tuple[Column, Column]:
 
 def class_balance(**logs: DataFrame) -> DataFrame:
     """Class counts per named log and for ``all``, with the weight that would balance them."""
+    counters = class_counters("is_attributed")
     counted = (
-        log.agg(*class_counters("is_attributed")).withColumn("role", F.explode(F.lit([name, "all"])))
+        log.agg(*counters).withColumn("role", F.explode(F.lit([name, "all"])))
         for name, log in logs.items()
     )
     positives, negatives = F.sum("positives"), F.sum("negatives")

@@ -10,7 +10,8 @@ from clickodds.operators.feature_specs import FeatureSpecs
 from clickodds.operators.preparation import weighted_matrix
 from clickodds.operators.roles import ClickLogs, known_clicks, unknown_clicks
 from clickodds.plans.recipes import Recipe
-from clickodds.sources.folders import OutputFolder, write_table
+from clickodds.sources.folders import OutputFolder
+from clickodds.sources.parquet import write_table
 
 logger = logging.getLogger(__name__)
 

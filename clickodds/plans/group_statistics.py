@@ -13,7 +13,9 @@ from clickodds.operators.group_features import by_keys, group_table
 from clickodds.operators.skew import attach
 from clickodds.session import run_together
 from clickodds.sources.batch_tables import KeyedTable
-from clickodds.sources.folders import OutputFolder, materialize, write_table
+from clickodds.sources.folders import OutputFolder
+from clickodds.sources.parquet import write_table
+from clickodds.sources.scratch import materialize
 
 
 class StoredGroupStats:
@@ -87,7 +89,8 @@ class RunningGroupStats:
         changes = keyed.groupBy(*self.keys).agg(*totals)
         if not self.table.is_empty():
             added = materialize(changes)
-            changes = added.unionByName(self.table.read(only=added)).groupBy(*self.keys).agg(*totals)
+            stored = self.table.read(only=added)
+            changes = added.unionByName(stored).groupBy(*self.keys).agg(*totals)
         self.table.upsert(changes, delivery)
 
     def read(self) -> DataFrame:

@@ -1,8 +1,8 @@
 """Loading raw CSV files into typed tables, with every bad line set aside under a reason.
 
 ``source`` is a folder of CSV files or a table of their lines. Each run publishes a new version of
-``output`` that holds ``lines/status=accepted`` and ``lines/status=quarantined``, so a rerun replaces
-the table and never adds to it.
+``output`` that holds ``lines/status=accepted`` and ``lines/status=quarantined``, so a rerun
+replaces the table and never adds to it.
 """
 
 from collections.abc import Mapping
@@ -14,8 +14,9 @@ from clickodds.schema import LABELLED_CLICK, UNLABELLED_LOG
 from clickodds.session import run_together
 from clickodds.sources import score_files
 from clickodds.sources.click_files import parse_clicks, unreadable_files
-from clickodds.sources.folders import OutputFolder, write_table
+from clickodds.sources.folders import OutputFolder
 from clickodds.sources.lines import read_lines
+from clickodds.sources.parquet import write_table
 from clickodds.sources.quarantine import sort_out
 
 Source = DataFrame | str

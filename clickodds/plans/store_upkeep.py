@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from clickodds.functions.logic import first_that_applies
 from clickodds.functions.probability import is_usable, usable_or_null
 from clickodds.operators.predictions import FILE_KEY, usable_predictions, without_copies
-from clickodds.sources.folders import write_table
+from clickodds.sources.parquet import write_table
 from clickodds.sources.prediction_store import PredictionFile, PredictionStore, is_among
 
 
@@ -17,13 +17,14 @@ def store_usable(store: PredictionStore, predictions: DataFrame) -> None:
         {"no_score": pred.isNull(), "not_a_number": F.isnan(pred), "out_of_range": F.lit(True)}
     )
     unusable = without_copies(predictions.where(~is_usable(pred))).withColumn("reason", reason)
-    with store.writing(usable_predictions(predictions)) as version:
+    with store.writing(_by_file(usable_predictions(predictions))) as version:
         write_table(unusable, version / "quarantine")
 
 
 def store_as_delivered(store: PredictionStore, predictions: DataFrame) -> None:
     """Store every delivered click once, with null in place of an unusable score."""
-    store.write(without_copies(predictions).withColumn("pred", usable_or_null(F.col("pred"))))
+    cleaned = without_copies(predictions).withColumn("pred", usable_or_null(F.col("pred")))
+    store.write(_by_file(cleaned))
 
 
 def apply_reruns(store: PredictionStore, reruns: DataFrame) -> list[PredictionFile]:
@@ -56,3 +57,8 @@ def inventory(store: PredictionStore) -> DataFrame:
             F.sum("label").alias("positives"),
         )
     )
+
+
+def _by_file(predictions: DataFrame) -> DataFrame:
+    """Keep every task from writing a sliver of every file; Spark still splits the large files."""
+    return predictions.hint("rebalance", *FILE_KEY)

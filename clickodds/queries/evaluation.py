@@ -78,7 +78,7 @@ JOIN ({auc_sql("averages", "model", "round(logit_pred, 12)")}) AS odds USING (mo
 
 
 def compare_average_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per model, whether the plain or the log-odds average of its folds ranks the holdout better."""
+    """Per model, whether its plain or its log-odds average ranks the holdout better."""
     return compare_averages(read_holdout_scores(spark, data_dir))
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clickodds.operators.feature_sets import BASIC, EXTENDED, GAPS
 from clickodds.plans.featurizing import featurize, featurize_by_specs
 from clickodds.queries.shared_sql import COUNTED_CLICKS, TRAIN_LOG
-from clickodds.sources.folders import scratch_folder
+from clickodds.sources.scratch import scratch_folder
 from clickodds.sources.tables import read_click_logs, read_table
 
 BASIC_FEATURES_SQL = f"""
@@ -87,6 +87,14 @@ def features_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return featurize(read_click_logs(spark, data_dir), GAPS, scratch_folder(spark))
 
 
+TIMED_GAP_FEATURES_SQL = GAP_FEATURES_SQL.replace("ORDER BY", "ORDER BY click_time,")
+
+
+def features_gaps_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gap predictors with clicks in time order, so that a shuffled holdout gets real gaps."""
+    return featurize(read_click_logs(spark, data_dir), GAPS.by_time(), scratch_folder(spark))
+
+
 SPEC_FEATURES_SQL = f"""
 WITH {TRAIN_LOG}, specs AS (
     SELECT *, ['ip', 'app', 'device', 'os', 'channel', 'hour', 'day'] AS names

@@ -6,7 +6,7 @@ from clickodds.plans import ingestion
 from clickodds.schema import LABELLED_CLICK
 from clickodds.sources.click_files import audit_click_files
 from clickodds.sources.csv_tables import read_numbered_csv, write_ordered_csv
-from clickodds.sources.folders import scratch_folder
+from clickodds.sources.scratch import scratch_folder
 from clickodds.sources.tables import read_table
 
 # The data lines of a table of lines, with the text under each header name.
@@ -40,7 +40,7 @@ _CLICK_LINES = f"""{_FIELDS.format(lines="click_file_lines")}, checked AS (
             AND list_count([try_cast(code AS USMALLINT) FOR code IN [app, device, os, channel]]) = 4
             AS good_ids,
         regexp_full_match(click_time, '[0-9-]{{10}} [0-9:]{{8}}') AND click_time
-            IS NOT DISTINCT FROM try_strptime(click_time, '%Y-%m-%d %H:%M:%S')::VARCHAR AS good_time,
+            IS NOT DISTINCT FROM try_strptime(click_time, '%Y-%m-%d %H:%M:%S')::TEXT AS good_time,
         is_attributed IN ('0', '1') AS good_label
     FROM fields
 )"""

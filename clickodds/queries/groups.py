@@ -8,7 +8,7 @@ from clickodds.operators.features import Count, DistinctCount, Mean, Skewness, V
 from clickodds.operators.profiling import estimate_distinct
 from clickodds.plans.group_statistics import RunningGroupStats, StoredGroupStats
 from clickodds.queries.shared_sql import POOLED_LOGS, TRAIN_LOG
-from clickodds.sources.folders import scratch_folder
+from clickodds.sources.scratch import scratch_folder
 from clickodds.sources.tables import read_click_logs, read_table
 
 GROUP_COUNTS_SQL = f"""

@@ -20,7 +20,7 @@ from clickodds.plans.featurizing import export_matrix
 from clickodds.plans.recipes import BOOST_BASIC
 from clickodds.queries.shared_sql import COUNTED_CLICKS, POOLED_LOGS
 from clickodds.schema import CODE_COLUMNS
-from clickodds.sources.folders import materialize, scratch_folder
+from clickodds.sources.scratch import materialize, scratch_folder
 from clickodds.sources.tables import read_click_logs, read_table
 
 SCALED = FeatureSet(

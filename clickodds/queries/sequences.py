@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 
 from clickodds.functions.numbers import hash_bucket, key_text
 from clickodds.functions.times import time_parts
-from clickodds.operators.feature_sets import NEXT_CLICK, NO_NEXT_CLICK, FeatureSet, feature_table
+from clickodds.operators.feature_sets import (
+    EXTENDED,
+    NEXT_CLICK,
+    NO_NEXT_CLICK,
+    FeatureSet,
+    feature_table,
+)
 from clickodds.operators.features import NextGap, PreviousGap, RunningCount
 from clickodds.operators.group_features import add_features
 from clickodds.operators.roles import TIME_ORDER, known_clicks
@@ -89,9 +95,9 @@ FROM (
 
 def next_click_sentinel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each click's signed seconds to its group's next row, and that value for the row above it."""
-    gaps = FeatureSet("next_click", (), (NEXT_CLICK,), {"nextclick_shift": NEXT_CLICK.name})
+    gaps = FeatureSet("next_click", (), (NEXT_CLICK,), EXTENDED.shifts, order_by=("row_id",))
     clicks = known_clicks(read_table(spark, data_dir, "train_clicks"))
-    return gaps.add_to(clicks, ["row_id"]).select("row_id", *gaps.predictors)
+    return gaps.add_to(clicks).select("row_id", *gaps.predictors)
 
 
 def next_click_hashed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Common table expressions, in DuckDB's dialect, that the SQL beside several queries starts from."""
+"""Common table expressions, in DuckDB's dialect, that several queries' SQL starts from."""
 
 TIME_FIELDS = """
     hour(click_time)::INT AS hour, day(click_time)::INT AS day, month(click_time)::INT AS month,
@@ -36,7 +36,7 @@ LOGIT_MACRO = (
     "ln(least(greatest({0}, 1e-10), 1 - 1e-10) / (1 - least(greatest({0}, 1e-10), 1 - 1e-10)))"
 )
 
-# Both score tables as `delivered`, their distinct rows as `scores`, and those in [0, 1] as `usable`.
+# Both score tables as `delivered`, without copies as `scores`, and within [0, 1] as `usable`.
 SCORES = """delivered AS (
     SELECT 'holdout' AS role, model, fold, row_id AS id, is_attributed::INT AS label, pred
     FROM holdout_scores

@@ -7,7 +7,7 @@ from clickodds.operators.splits import split_at_random, split_chunks, split_tail
 from clickodds.plans.splitting import split_log
 from clickodds.queries.shared_sql import POOLED_LOGS
 from clickodds.schema import LABELLED_CLICK
-from clickodds.sources.folders import scratch_folder
+from clickodds.sources.scratch import scratch_folder
 from clickodds.sources.tables import read_click_logs, read_table
 
 # The stretch of a full-size log that is used for training; a shorter log gives its middle half.

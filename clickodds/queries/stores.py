@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from clickodds.operators.predictions import unlabelled_predictions
 from clickodds.plans.store_upkeep import apply_reruns, inventory, store_as_delivered, store_usable
 from clickodds.queries.shared_sql import SCORES
-from clickodds.sources.folders import scratch_folder
 from clickodds.sources.prediction_store import PredictionStore
+from clickodds.sources.scratch import scratch_folder
 from clickodds.sources.tables import read_scores, read_table, read_test_scores
 
 STORE_INVENTORY_SQL = f"""

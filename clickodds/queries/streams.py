@@ -7,7 +7,7 @@ from clickodds.learners.linear import CategoryLogistic
 from clickodds.plans.scoring import STANDARD_COUNTS, Scorer
 from clickodds.queries.shared_sql import AVERAGES, TRAIN_LOG
 from clickodds.schema import LABELLED_CLICK, LABELLED_LOG
-from clickodds.sources.folders import scratch_folder
+from clickodds.sources.scratch import scratch_folder
 from clickodds.sources.tables import read_table
 from clickodds.streaming.aggregates import FoldAverages, HourlyIpCounts, IpDistinctCounts
 from clickodds.streaming.base import StreamJob

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from dataclasses import dataclass
 from typing import Any
 
@@ -38,6 +39,7 @@ SESSION_DEFAULTS = {
     "spark.app.name": "clickodds",
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One stage of a feature set generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column doubles the time it takes to build a plan.
@@ -59,7 +61,10 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     Every action runs to its end; the first failure is raised afterwards.
     """
     with ThreadPoolExecutor(CONCURRENT_JOBS.get(spark)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
     return [future.result() for future in running]
 
 

@@ -60,7 +60,9 @@ class KeyedTable(BatchTable):
     written once, so that a reader never has to merge more versions than that.
     """
 
-    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], compact_every: int = 16):
+    def __init__(
+        self, spark: SparkSession, root: str, keys: Sequence[str], compact_every: int = 16
+    ):
         super().__init__(spark, root)
         self.keys = list(keys)
         self.compact_every = compact_every

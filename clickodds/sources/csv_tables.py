@@ -5,10 +5,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickodds.functions.fields import without_zero_fraction
 from clickodds.schema import SUBMISSION, conform, ddl
 from clickodds.session import SHUFFLE_PARTITIONS
-from clickodds.sources.folders import partitioned_writer
 from clickodds.sources.lines import number_file_rows
+from clickodds.sources.parquet import partitioned_writer
 
 # Spark numbers its files with five digits, so more files would not sort by name.
 MAX_ORDERED_FILES = 100_000
@@ -24,9 +25,13 @@ def write_csv(table: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -
 def read_csv(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFrame:
     """The declared columns, picked by name, of CSV files that all have the same header.
 
-    Use the ingestion jobs for files that may differ from each other or hold bad lines.
+    Whole numbers may be written as floats, such as ``1.0``. Use the ingestion jobs for files that
+    may differ from each other or hold bad lines.
     """
-    return conform(spark.read.csv(path, header=True, enforceSchema=False), types, path)
+    text = spark.read.csv(path, header=True, enforceSchema=False)
+    whole = [name for name in text.columns if types.get(name) in ("int", "bigint")]
+    plain = {name: without_zero_fraction(F.col(name)) for name in whole}
+    return conform(text.withColumns(plain), types, path)
 
 
 def write_ordered_csv(table: DataFrame, path: str, key: str, files: int | None = None) -> None:

@@ -1,147 +1,30 @@
-"""Output folders and scratch space on whatever file system the cluster shares.
+"""Output folders of numbered versions.
 
 Jobs never overwrite or delete earlier output. Each run writes a new numbered version and then
 marks it finished, and readers follow finished versions only. A rerun therefore replaces the output
 in one step, and a run that stops half way leaves the previous output in force.
 """
 
-import json
 import logging
 import re
-import tempfile
 import threading
-import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql import DataFrame, SparkSession
+
+from clickodds.sources.parquet import read_stored, write_table
+from clickodds.sources.paths import SharedPath
+from clickodds.sources.scratch import scratch_scope
 
 logger = logging.getLogger(__name__)
 
-CHECKPOINT_SETTING = "spark.checkpoint.dir"
 FINISHED_MARKER = "_FINISHED.json"
 VERSION_NAME = re.compile(r"v([0-9]+)")
 
 
-class SharedPath:
-    """The few small-file operations that Spark's readers and writers do not offer."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark.sparkContext._jvm
-        self._path = self._jvm.org.apache.hadoop.fs.Path(path)
-        self._files = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-    def exists(self) -> bool:
-        return self._files.exists(self._path)
-
-    def absolute(self) -> str:
-        """The path from the file system's root, without scheme or host."""
-        return self._files.makeQualified(self._path).toUri().getPath()
-
-    def child_names(self) -> list[str]:
-        if not self.exists():
-            return []
-        return [status.getPath().getName() for status in self._files.listStatus(self._path)]
-
-    def read_bytes(self) -> bytes:
-        stream = self._files.open(self._path)
-        try:
-            return bytes(stream.readAllBytes())
-        finally:
-            stream.close()
-
-    def write_bytes(self, content: bytes) -> None:
-        """Create the file so that it appears whole or not at all."""
-        draft = self._path.suffix(".draft")
-        stream = self._files.create(draft, False)
-        try:
-            stream.write(content)
-        finally:
-            stream.close()
-        if not self._files.rename(draft, self._path):
-            raise OSError(f"could not create {self._path.toString()}")
-
-    def read_json(self) -> Any:
-        return json.loads(self.read_bytes())
-
-    def write_json(self, value: Any) -> None:
-        self.write_bytes(json.dumps(value, indent=2).encode())
-
-    def create_folder(self) -> None:
-        if self.exists():
-            raise FileExistsError(self._path.toString())
-        self._files.mkdirs(self._path)
-
-    def create_temporary_folder(self) -> None:
-        """Make a new folder here that is removed when the application ends."""
-        self.create_folder()
-        self._files.deleteOnExit(self._path)
-
-
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; only a local session may lack it."""
-    context = spark.sparkContext
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if not root:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
-            raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        root = tempfile.mkdtemp(prefix="clickodds-")
-        context.setCheckpointDir(root)
-    return root.rstrip("/")
-
-
-def checkpoint(table: DataFrame) -> DataFrame:
-    """Cut a table's lineage in the shared folder, keeping its partitions and their row order."""
-    spark = table.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
-    return table.checkpoint()
-
-
-def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty shared folder that lasts as long as the application."""
-    path = f"{checkpoint_root(spark)}/clickodds-{uuid.uuid4().hex}"
-    SharedPath(spark, path).create_temporary_folder()
-    return path
-
-
-def partitioned_writer(table: DataFrame, partition_by: tuple[str, ...]) -> DataFrameWriter:
-    """A writer with one folder per value; text is URL-encoded to suit every file system."""
-    encoded = {name: F.url_encode(name) for name in _text_columns(table.schema, partition_by)}
-    return table.withColumns(encoded).write.partitionBy(*partition_by)
-
-
-def read_stored(
-    spark: SparkSession, path: str, schema: StructType | str, partition_by: tuple[str, ...] = ()
-) -> DataFrame:
-    """Read a table that ``write_table`` wrote, even if it has no rows."""
-    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    decoded = {
-        name: F.coalesce(F.url_decode(name), F.lit(""))
-        for name in _text_columns(schema, partition_by)
-    }
-    return spark.read.schema(schema).parquet(path).withColumns(decoded).select(*schema.names)
-
-
-def write_table(table: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
-    """Write a new Parquet table and return it as read back, free of its lineage."""
-    partitioned_writer(table, partition_by).parquet(path)
-    return read_stored(table.sparkSession, path, table.schema, partition_by)
-
-
-def materialize(table: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
-    """Compute a table once into shared scratch space, where it survives lost executors."""
-    return write_table(table, f"{scratch_folder(table.sparkSession)}/table", partition_by)
-
-
-def _text_columns(schema: StructType, names: tuple[str, ...]) -> list[str]:
-    return [name for name in names if isinstance(schema[name].dataType, StringType)]
-
-
 @dataclass(frozen=True)
 class Version:
     """One run's folder, with the small JSON ``note`` that is saved when the run finishes."""
@@ -180,7 +63,8 @@ class OutputFolder:
         with self._numbering:
             version = Version(self._path_of(max(self._numbers(), default=0) + 1), note)
             SharedPath(self.spark, version.path).create_folder()
-        yield version
+        with scratch_scope():
+            yield version
         SharedPath(self.spark, version / FINISHED_MARKER).write_json(version.note)
         logger.info("published %s", version.path)
 

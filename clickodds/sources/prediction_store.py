@@ -14,7 +14,8 @@ from clickodds.operators.metrics import roc_auc
 from clickodds.operators.predictions import FILE_KEY
 from clickodds.operators.roles import select_role
 from clickodds.schema import HOLDOUT, PREDICTION, conform, ddl
-from clickodds.sources.folders import OutputFolder, Version, read_stored, write_table
+from clickodds.sources.folders import OutputFolder, Version
+from clickodds.sources.parquet import read_stored, write_table
 
 STORED = {**PREDICTION, "run_no": "int"}
 
@@ -50,7 +51,7 @@ class PredictionStore:
             predictions = predictions.withColumn("run_no", F.lit(None))
         with self.folder.publish(**note) as version:
             typed = conform(predictions, STORED, "the predictions")
-            stored = write_table(typed.hint("rebalance", *FILE_KEY), version / "scores", FILE_KEY)
+            stored = write_table(typed, version / "scores", FILE_KEY)
             # One row per model, fold and role, however many clicks were scored.
             files = stored.groupBy(*FILE_KEY).agg(F.max("run_no").alias("run_no")).collect()
             version.note["files"] = [file.asDict() for file in files]

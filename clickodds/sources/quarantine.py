@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickodds.sources.folders import write_table
+from clickodds.sources.parquet import write_table
 
 ACCEPTED, QUARANTINED = "accepted", "quarantined"
 

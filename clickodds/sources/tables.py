@@ -1,5 +1,7 @@
 """Typed inputs: single tables by path, and data folders with one Parquet table per name."""
 
+from pathlib import PurePosixPath
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,24 +10,31 @@ from clickodds.operators.predictions import holdout_predictions, unlabelled_pred
 from clickodds.operators.roles import ClickLogs
 from clickodds.schema import LABELLED_CLICK, LABELLED_LOG, PREDICTION, UNLABELLED_LOG, conform
 from clickodds.sources.csv_tables import read_csv, read_numbered_csv
-from clickodds.sources.folders import materialize
+from clickodds.sources.paths import SharedPath
 from clickodds.sources.prediction_store import PredictionStore
+from clickodds.sources.scratch import materialize
 
 
-def read_log(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
-    """A click log in Parquet or CSV.
+def read_log(spark: SparkSession, path: str) -> DataFrame:
+    """A click log: headered CSV if the path is or holds a ``.csv`` file, else Parquet.
 
     A labelled log without ids, be it keyless CSV or the lines that ingestion accepted, gets each
     click's position in its files as ``row_id``.
     """
-    if file_format == "csv":
+    names = SharedPath(spark, path).child_names()
+    if any(".csv" in PurePosixPath(name).suffixes for name in names):
         return _read_csv_log(spark, path)
-    log = spark.read.load(path, file_format)
+    log = spark.read.parquet(path)
     if "line_no" in log.columns and not {"row_id", "click_id"} & set(log.columns):
         return materialize(TableOrder(log, ["file_path", "line_no"]).numbered("row_id"))
     return log
 
 
+def read_logs(spark: SparkSession, train: str, holdout: str, test: str) -> ClickLogs:
+    """The three logs of a training job, from their locations."""
+    return ClickLogs(*(read_log(spark, path) for path in (train, holdout, test)))
+
+
 def read_predictions(spark: SparkSession, path: str) -> DataFrame:
     """The long prediction table in a prediction store, or in one run's ingested fold files.
 

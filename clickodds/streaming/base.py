@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from clickodds.schema import LABELLED_LOG, ddl
 from clickodds.sources.batch_tables import AppendTable, KeyedTable
+from clickodds.sources.scratch import scratch_scope
 
 
 class StreamJob(ABC):
@@ -78,7 +79,7 @@ class AggregateJob(StreamJob):
 
     def _upsert(self, changes: DataFrame, batch: int) -> None:
         if self.table.has(batch):
-            # The state store only moves on when the batch is computed, even if it is stored already.
+            # The batch is stored already, but Spark's state only moves on if it is computed.
             changes.write.format("noop").mode("append").save()
         else:
             self.table.upsert(changes, batch)
@@ -103,4 +104,5 @@ class AppendJob(StreamJob):
 
     def _append(self, rows: DataFrame, batch: int) -> None:
         if not self.table.has(batch):
-            self.table.append(self._derive(rows, batch), batch)
+            with scratch_scope():
+                self.table.append(self._derive(rows, batch), batch)

@@ -45,7 +45,7 @@ class LookBackJob(AppendJob):
         history = KeyedTable(clicks.sparkSession, f"{self.output}/history/{'_'.join(keys)}", keys)
         earlier = [F.col(feature.name).alias(_before(feature)) for feature in features]
         if not history.has(batch):
-            summaries = (feature.summary(F.col("row_id")).alias(feature.name) for feature in features)
+            summaries = (each.summary(F.col("row_id")).alias(each.name) for each in features)
             with cached(clicks.groupBy(*keys).agg(*summaries)) as arrived:
                 known = arrived.limit(0) if history.is_empty() else history.read(only=arrived)
                 both = arrived.join(known.select(*keys, *earlier), list(keys), "left")

@@ -1,8 +1,10 @@
 """Helpers that build small tables and compare results."""
 
+import io
 import os
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -11,6 +13,8 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from clickodds.sources.folders import OutputFolder
+
 TABLES = (
     "train_clicks",
     "holdout_clicks",
@@ -47,6 +51,18 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+def run_all(
+    spark: SparkSession, queries: Iterable[Callable], folder: str
+) -> dict[Callable, Future]:
+    """Run queries side by side. Each future holds an Arrow table, or raises its query's error."""
+
+    def run(query: Callable) -> pa.Table:
+        return query(spark, folder).toArrow()
+
+    with ThreadPoolExecutor(5) as pool:
+        return {query: pool.submit(run, query) for query in queries}
+
+
 def run_sql(sql: str, folder: str) -> pa.Table:
     """Run DuckDB SQL with the tables of a data folder as views."""
     with duckdb.connect() as connection:
@@ -100,3 +116,28 @@ def app_rate_auc(train: pd.DataFrame, holdout: pd.DataFrame) -> float:
 
 def known_log(folder: str, name: str) -> pd.DataFrame:
     return pd.read_parquet(f"{folder}/{name}.parquet").dropna(subset=["device", "os"])
+
+
+def published(spark: SparkSession, output: str, name: str) -> DataFrame:
+    """A Parquet table of the latest finished version of an output folder."""
+    return spark.read.parquet(OutputFolder(spark, output).latest() / name)
+
+
+def physical_plan(table: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        table.explain()
+    return printed.getvalue()
+
+
+def exact_logistic(inputs, labels, positive_weight: float, fresh) -> np.ndarray:
+    """Chances for ``fresh`` at the minimum of weighted log loss plus half the L2 norm."""
+    design = np.column_stack([inputs, np.ones(len(inputs))])
+    weights = np.where(labels == 1, positive_weight, 1.0)
+    penalty = np.diag([1.0] * inputs.shape[1] + [0.0])
+    coefficients = np.zeros(design.shape[1])
+    for _ in range(80):
+        chances = 1 / (1 + np.exp(-design @ coefficients))
+        slope = design.T @ (weights * (chances - labels)) + penalty @ coefficients
+        curvature = design.T * (weights * chances * (1 - chances)) @ design + penalty
+        coefficients -= 0.5 * np.linalg.solve(curvature, slope)
+    return 1 / (1 + np.exp(-fresh @ coefficients[:-1] - coefficients[-1]))

@@ -1,10 +1,8 @@
 """Jobs that check and combine the scores of trained models."""
 
 from argparse import ArgumentParser, Namespace
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 from clickodds.cli.options import Job, add_job, named
 from clickodds.operators.averaging import AVERAGES, SIMPLE
@@ -12,10 +10,8 @@ from clickodds.operators.neighbours import EXACT_REACH, QUICK_REACH, NeighbourSe
 from clickodds.operators.predictions import check_alignment
 from clickodds.plans import blending, fold_averages
 from clickodds.plans.stacking import SECOND_LEVEL, Stacking
-from clickodds.schema import SUBMISSION
-from clickodds.sources.csv_tables import read_csv
 from clickodds.sources.folders import publish_table
-from clickodds.sources.tables import read_predictions
+from clickodds.sources.tables import read_predictions, read_submissions
 
 NEIGHBOUR_REACH = {"neighbours": EXACT_REACH, "quick_neighbours": QUICK_REACH}
 
@@ -98,13 +94,13 @@ def stack(spark: SparkSession, options: Namespace) -> None:
 def blend(spark: SparkSession, options: Namespace) -> None:
     """Blend finished CSV submissions with fixed weights."""
     weights = dict(options.weights)
-    submissions = _read_submissions(spark, list(weights))
+    submissions = read_submissions(spark, list(weights))
     blending.blend_submissions(submissions, weights, options.output, options.log_odds)
 
 
 def merge(spark: SparkSession, options: Namespace) -> None:
     """Merge two CSV submissions, taking the more confident score where they agree."""
-    submissions = _read_submissions(spark, [options.first, options.second])
+    submissions = read_submissions(spark, [options.first, options.second])
     blending.merge_submissions(submissions, options.first, options.second, options.output)
 
 
@@ -122,9 +118,3 @@ def _add_label_file(parser: ArgumentParser) -> None:
 
 def _folds(options: Namespace) -> range:
     return range(1, options.folds + 1)
-
-
-def _read_submissions(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """The submissions as one table, each named by its path."""
-    tables = (read_csv(spark, p, SUBMISSION).withColumn("submission", F.lit(p)) for p in paths)
-    return reduce(DataFrame.unionByName, tables)

@@ -5,6 +5,7 @@ from argparse import ArgumentParser, Namespace
 from pyspark.sql import SparkSession
 
 from clickodds.cli.options import Job, add_job
+from clickodds.sources.folders import resolve_latest
 from clickodds.streaming.aggregates import FoldAverages, HourlyIpCounts, IpDistinctCounts
 from clickodds.streaming.base import StreamJob
 from clickodds.streaming.click_log import DatedClickLog
@@ -45,7 +46,7 @@ def _add_stream_job(jobs, run: Job) -> ArgumentParser:
 
 
 def _follow(job: StreamJob, options: Namespace) -> None:
-    arrivals = job.watch(options.inbox)
+    arrivals = job.watch(resolve_latest(job.spark, options.inbox))
     if options.every is None:
         job.catch_up(arrivals)
     else:

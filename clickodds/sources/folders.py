@@ -101,6 +101,14 @@ class OutputFolder:
         return f"{self.root}/v{number:06d}"
 
 
+def resolve_latest(spark: SparkSession, path: str) -> str:
+    """Let the folder name ``latest`` in a path stand for the newest finished version there."""
+    root, found, rest = f"{path}/".partition("/latest/")
+    if not found or SharedPath(spark, f"{root}/latest").exists():
+        return path
+    return (OutputFolder(spark, root).latest() / rest).rstrip("/")
+
+
 def publish_table(table: DataFrame, output: str) -> DataFrame:
     """Publish one table as ``rows`` in the next version of a folder, and return it as stored."""
     with OutputFolder(table.sparkSession, output).publish() as version:

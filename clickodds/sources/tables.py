@@ -1,5 +1,7 @@
 """Typed inputs: single tables by path, and data folders with one Parquet table per name."""
 
+from collections.abc import Sequence
+from functools import reduce
 from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,8 +10,16 @@ from pyspark.sql import functions as F
 from clickodds.operators.ordering import TableOrder
 from clickodds.operators.predictions import holdout_predictions, unlabelled_predictions
 from clickodds.operators.roles import ClickLogs
-from clickodds.schema import LABELLED_CLICK, LABELLED_LOG, PREDICTION, UNLABELLED_LOG, conform
+from clickodds.schema import (
+    LABELLED_CLICK,
+    LABELLED_LOG,
+    PREDICTION,
+    SUBMISSION,
+    UNLABELLED_LOG,
+    conform,
+)
 from clickodds.sources.csv_tables import read_csv, read_numbered_csv
+from clickodds.sources.folders import resolve_latest
 from clickodds.sources.paths import SharedPath
 from clickodds.sources.prediction_store import PredictionStore
 from clickodds.sources.scratch import materialize
@@ -21,6 +31,7 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
     A labelled log without ids, be it keyless CSV or the lines that ingestion accepted, gets each
     click's position in its files as ``row_id``.
     """
+    path = resolve_latest(spark, path)
     names = SharedPath(spark, path).child_names()
     if any(".csv" in PurePosixPath(name).suffixes for name in names):
         return _read_csv_log(spark, path)
@@ -40,6 +51,7 @@ def read_predictions(spark: SparkSession, path: str) -> DataFrame:
 
     Those files have no holdout key, so a holdout click's position in them serves as its id.
     """
+    path = resolve_latest(spark, path)
     store = PredictionStore(spark, path)
     if store.contents():
         return store.read()
@@ -49,6 +61,17 @@ def read_predictions(spark: SparkSession, path: str) -> DataFrame:
     return conform(table, PREDICTION, path)
 
 
+def read_submissions(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """CSV submissions as one table, in which each is named by its path."""
+    tables = (
+        read_csv(spark, resolve_latest(spark, path), SUBMISSION).select(
+            "*", F.lit(path).alias("submission")
+        )
+        for path in paths
+    )
+    return reduce(DataFrame.unionByName, tables)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 

@@ -5,6 +5,7 @@ each batch goes through the skew-safe batch operators, and a stored table with o
 group carries over what earlier batches contribute. That history never expires.
 """
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -15,8 +16,9 @@ from clickodds.operators.features import LookBack, PreviousValue, RunningCount
 from clickodds.operators.group_features import add_features, by_keys
 from clickodds.operators.roles import known_clicks
 from clickodds.operators.skew import attach
-from clickodds.session import cached, run_together
+from clickodds.session import run_together
 from clickodds.sources.batch_tables import KeyedTable
+from clickodds.sources.scratch import materialize
 from clickodds.streaming.base import AppendJob
 
 
@@ -46,10 +48,10 @@ class LookBackJob(AppendJob):
         earlier = [F.col(feature.name).alias(_before(feature)) for feature in features]
         if not history.has(batch):
             summaries = (each.summary(F.col("row_id")).alias(each.name) for each in features)
-            with cached(clicks.groupBy(*keys).agg(*summaries)) as arrived:
-                known = arrived.limit(0) if history.is_empty() else history.read(only=arrived)
-                both = arrived.join(known.select(*keys, *earlier), list(keys), "left")
-                history.upsert(both.withColumns(_continued(features)), batch)
+            arrived = materialize(clicks.groupBy(*keys).agg(*summaries))
+            known = arrived.where(F.lit(False)) if history.is_empty() else history.read(arrived)
+            both = arrived.join(known.select(*keys, *earlier), list(keys), "left")
+            history.upsert(both.withColumns(_continued(features)), batch)
         return history.last_written().select(*keys, *map(_before, features))
 
 
@@ -95,7 +97,7 @@ def _before(feature: LookBack) -> str:
     return f"{feature.name}_before"
 
 
-def _continued(features: tuple[LookBack, ...] | list[LookBack]) -> dict[str, Column]:
+def _continued(features: Sequence[LookBack]) -> dict[str, Column]:
     return {
         feature.name: feature.continued(F.col(_before(feature)), F.col(feature.name))
         for feature in features

@@ -19,7 +19,7 @@ from clickodds.functions.logic import all_known
 from clickodds.operators.features import Feature, SequenceFeature, Statistic
 from clickodds.operators.ordering import SLICE, TableOrder
 from clickodds.operators.skew import Lookups, attach, hot_key_test
-from clickodds.session import SHUFFLE_PARTITIONS, run_together
+from clickodds.session import run_together, shuffle_partitions
 from clickodds.sources.scratch import materialize
 
 
@@ -120,7 +120,7 @@ def _add_by_slices(
         resolved[feature.name] = _if_keyed(feature, feature.resolve(in_slice, F.col(feature.name)))
     return (
         _look_up(order.sliced(rows), clicks, carries)
-        .repartition(SHUFFLE_PARTITIONS.get(rows.sparkSession), SLICE)
+        .repartition(shuffle_partitions(rows.sparkSession), SLICE)
         .withColumns(resolved)
         .drop(SLICE)
     )

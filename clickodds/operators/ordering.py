@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
-from clickodds.session import DEFAULT_SEED, SHUFFLE_PARTITIONS
+from clickodds.session import DEFAULT_SEED, shuffle_partitions
 
 SLICE = "_slice"
 SLICES_PER_PARTITION = 4
@@ -38,12 +38,17 @@ class TableOrder:
         return self.table.count()
 
     def sliced(self, rows: DataFrame) -> DataFrame:
-        """Add each row's slice: the number of cuts below its key, found by binary search."""
+        """Add each row's slice: the number of cuts below its key.
+
+        A binary search finds that number bit by bit. Each step holds only the cuts that it can
+        meet, so the plan contains every cut once.
+        """
         found = F.col(SLICE)
         rows = rows.withColumns({"_key": self.key, SLICE: F.lit(0)})
-        for power in reversed(range(self._cut_count.bit_length())):
-            passed = F.get(self._cuts, found + (2**power - 1)) < F.col("_key")
-            rows = rows.withColumn(SLICE, found + F.when(passed, 2**power).otherwise(0))
+        for bit in reversed(range(len(self._cuts).bit_length())):
+            midpoints = self._keys(self._cuts[2**bit - 1 :: 2 ** (bit + 1)])
+            passed = F.get(midpoints, found) < F.col("_key")
+            rows = rows.withColumn(SLICE, 2 * found + F.when(passed, 1).otherwise(0))
         return rows.drop("_key")
 
     def numbered(self, name: str) -> DataFrame:
@@ -61,9 +66,9 @@ class TableOrder:
         first, last = self._slice_at(start), self._slice_at(stop - 1)
         rows = self.table
         if first > 0:
-            rows = rows.where(self.key > self._cuts[first - 1])
-        if 0 <= last < self._cut_count:
-            rows = rows.where(self.key <= self._cuts[last])
+            rows = rows.where(self.key > self._one_key(self._cuts[first - 1]))
+        if 0 <= last < len(self._cuts):
+            rows = rows.where(self.key <= self._one_key(self._cuts[last]))
         return self._with_position(rows, name).where(F.col(name).between(start, stop - 1))
 
     def among_first(self, count: int) -> Column:
@@ -71,7 +76,7 @@ class TableOrder:
         if count <= 0 or count >= self.row_count:
             return F.lit(count > 0)
         last = self.between(count - 1, count, "_position").select(F.to_json(self.key, EXACT_JSON))
-        return self.key <= _constant(last.collect()[0][0], self._key_type)
+        return self.key <= self._one_key(json.loads(last.collect()[0][0]))
 
     def with_previous(self, rows: DataFrame, value: str, name: str) -> DataFrame:
         """Add the ``value`` of the preceding row. ``rows`` must hold every row of the table.
@@ -79,7 +84,7 @@ class TableOrder:
         Each cut is the last row of its slice, so it is lent to the next slice and dropped there.
         """
         own = F.col(SLICE)
-        is_cut = F.get(self._cuts, own) == self.key
+        is_cut = F.get(self._keys(self._cuts), own) == self.key
         visited = F.explode(F.when(is_cut, F.array(own, own + 1)).otherwise(F.array(own)))
         window = Window.partitionBy("_visited").orderBy(*self.columns)
         return (
@@ -99,9 +104,9 @@ class TableOrder:
         return self.table.select(*self.columns).schema
 
     @cached_property
-    def _cuts_json(self) -> str:
+    def _cuts(self) -> list[dict]:
         """Evenly spaced keys of a sample whose size depends on the slice count alone."""
-        partitions = SHUFFLE_PARTITIONS.get(self.table.sparkSession)
+        partitions = shuffle_partitions(self.table.sparkSession)
         wanted = SAMPLES_PER_SLICE * min(SLICES_PER_PARTITION * partitions, MAX_SLICES)
         sample = self.table.select(*self.columns).sample(
             fraction=min(1.0, wanted / max(self.row_count, 1)), seed=DEFAULT_SEED
@@ -110,15 +115,13 @@ class TableOrder:
             F.sort_array(F.collect_list(self.key)),
             lambda _, index: (index + 1) % SAMPLES_PER_SLICE == 0,
         )
-        return sample.agg(F.to_json(cuts, EXACT_JSON)).first()[0]
+        return json.loads(sample.agg(F.to_json(cuts, EXACT_JSON)).first()[0])
 
-    @cached_property
-    def _cuts(self) -> Column:
-        return _constant(self._cuts_json, ArrayType(self._key_type))
+    def _keys(self, keys: list[dict]) -> Column:
+        return _constant(keys, ArrayType(self._key_type))
 
-    @cached_property
-    def _cut_count(self) -> int:
-        return len(json.loads(self._cuts_json))
+    def _one_key(self, key: dict) -> Column:
+        return _constant(key, self._key_type)
 
     @cached_property
     def _offsets(self) -> list[int]:
@@ -127,16 +130,16 @@ class TableOrder:
 
     def _totals_before(self, total: Column) -> list[int]:
         totals = dict(self.sliced(self.table).groupBy(SLICE).agg(total).collect())
-        return list(accumulate((totals.get(i, 0) for i in range(self._cut_count)), initial=0))
+        return list(accumulate((totals.get(i, 0) for i in range(len(self._cuts))), initial=0))
 
     def _slice_at(self, position: int) -> int:
         return bisect_right(self._offsets, position) - 1
 
 
 def _per_slice(values: list[int]) -> Column:
-    return F.get(_constant(json.dumps(values), "array<bigint>"), F.col(SLICE))
+    return F.get(_constant(values, "array<bigint>"), F.col(SLICE))
 
 
-def _constant(text: str, kind: DataType | str) -> Column:
+def _constant(value: list | dict, kind: DataType | str) -> Column:
     """A nested literal; the optimizer parses it once, however many elements it has."""
-    return F.from_json(F.lit(text), kind, EXACT_JSON)
+    return F.from_json(F.lit(json.dumps(value)), kind, EXACT_JSON)

@@ -10,8 +10,8 @@ from clickodds.session import (
     BROADCAST_BYTES,
     DEFAULT_SEED,
     HOT_KEY_ROWS,
-    SHUFFLE_PARTITIONS,
     run_together,
+    shuffle_partitions,
 )
 
 # Sampled rows expected from a key that is just hot, which puts its size within about a tenth.
@@ -29,7 +29,7 @@ def hot_key_test(table: DataFrame, keys: Sequence[str], row_count: int) -> Colum
     as many as partitions. The sample only picks a key's route; both routes give the same result.
     """
     spark = table.sparkSession
-    threshold = max(HOT_KEY_ROWS.get(spark), row_count // (2 * SHUFFLE_PARTITIONS.get(spark)), 1)
+    threshold = max(HOT_KEY_ROWS.get(spark), row_count // (2 * shuffle_partitions(spark)), 1)
     if row_count < threshold:
         return None
     fraction = min(1.0, HITS_AT_THRESHOLD / threshold)
@@ -82,7 +82,7 @@ def _salted_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], is_hot: Column
 ) -> DataFrame:
     """The salt comes from the row's values, so a task that is run again routes rows alike."""
-    salts = F.when(is_hot, SHUFFLE_PARTITIONS.get(rows.sparkSession)).otherwise(1)
+    salts = F.when(is_hot, shuffle_partitions(rows.sparkSession)).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copied, [*keys, "_salt"], "left").drop("_salt")

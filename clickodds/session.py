@@ -18,7 +18,7 @@ DEFAULT_SEED = 17
 
 @dataclass(frozen=True)
 class Setting:
-    """A whole-number Spark setting with a default. None of them changes a job's result."""
+    """A whole-number Spark setting that changes how a job runs, but not its result."""
 
     key: str
     default: int
@@ -27,9 +27,8 @@ class Setting:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)
 # A key with fewer rows than this is never split over several tasks.
-HOT_KEY_ROWS = Setting("spark.clickodds.hotKeyRows", 200_000)
+HOT_KEY_ROWS = Setting("spark.clickodds.hotKeyRows", 100_000)
 # The largest measured size at which a table is broadcast rather than shuffled.
 BROADCAST_BYTES = Setting("spark.clickodds.broadcastBytes", 64 * 2**20)
 # How many independent Spark jobs, such as the folds of one model, are in flight at once.
@@ -42,7 +41,7 @@ SESSION_DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One stage of a feature set generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording a Python call site for every column doubles the time it takes to build a plan.
+    # Recording a Python call site for every column slows down the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -55,6 +54,12 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions a shuffle starts with; slices, salts and ranges are sized after it."""
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """Run independent Spark actions concurrently and return their results in order.
 

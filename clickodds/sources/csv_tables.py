@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clickodds.functions.fields import without_zero_fraction
 from clickodds.schema import SUBMISSION, conform, ddl
-from clickodds.session import SHUFFLE_PARTITIONS
+from clickodds.session import shuffle_partitions
 from clickodds.sources.lines import number_file_rows
 from clickodds.sources.parquet import partitioned_writer
 
@@ -36,7 +36,7 @@ def read_csv(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFr
 
 def write_ordered_csv(table: DataFrame, path: str, key: str, files: int | None = None) -> None:
     """Write a table without its key, as files whose names and lines follow the key's order."""
-    files = min(files or max(2, SHUFFLE_PARTITIONS.get(table.sparkSession)), MAX_ORDERED_FILES)
+    files = min(files or max(2, shuffle_partitions(table.sparkSession)), MAX_ORDERED_FILES)
     write_csv(table.repartitionByRange(files, key).sortWithinPartitions(key).drop(key), path)
 
 

@@ -4,12 +4,16 @@ from clickodds.session import build_session
 from tests.samples import write_awkward_tables
 from tests.support import AS_IF_HUGE, settings
 
-# For one machine and modest data: few partitions, and a heap that is reused rather than grown.
+# For many tiny jobs: few partitions, a short history, and a heap that is reused, not grown.
 SMALL_MACHINE = {
     "spark.sql.shuffle.partitions": "8",
     "spark.buffer.pageSize": "2m",
     "spark.driver.memory": "6g",
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms1500m -Xmn600m -XX:MetaspaceSize=300m",
+    "spark.driver.extraJavaOptions": (
+        "-XX:+UseParallelGC -Xms1500m -Xmn600m -XX:MetaspaceSize=300m "
+        "-XX:ReservedCodeCacheSize=400m"
+    ),
+    "spark.sql.ui.retainedExecutions": "10",
     "spark.ui.showConsoleProgress": "false",
 }
 

@@ -1,13 +1,15 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.regression import DecisionTreeRegressor
 
 from clickodds.learners.base import Model
-from clickodds.learners.boosting import BoostedTrees, EarlyStopping
+from clickodds.learners.boosting import BoostedTrees, EarlyStopping, tree_sum
 from clickodds.learners.forest import Forest
 from clickodds.learners.linear import CategoryLogistic, Logistic, NaiveBayes
 from clickodds.learners.network import EmbeddingNetwork
 from clickodds.learners.network_layers import Adam, Layers
+from clickodds.learners.stages import numeric_vector, through
 from clickodds.learners.svm import KernelSvm
 from clickodds.operators.preparation import Predictors
 from clickodds.operators.splits import split_at_random
@@ -112,6 +114,29 @@ def test_boosting_keeps_exactly_the_trees_up_to_its_best_round(spark):
         assert auc == pytest.approx(model.report[curve][best - 1], abs=1e-12)
 
 
+def test_boosting_survives_the_loss_of_all_cached_rows(spark, monkeypatch):
+    table, observe = spark.createDataFrame(ring(600, seed=4)), EarlyStopping.observe
+    learner = BoostedTrees(**SMALL_BOOSTER, row_sample=0.7)
+    undisturbed = learner.fit(table, NUMBERS).report
+
+    def observe_and_lose_the_cache(stopping, aucs):
+        observe(stopping, aucs)
+        for blocks in spark.sparkContext._jsc.getPersistentRDDs().values():
+            blocks.unpersist(True)
+
+    monkeypatch.setattr(EarlyStopping, "observe", observe_and_lose_the_cache)
+    monkeypatch.setattr("clickodds.learners.boosting.PASSES_PER_CHECKPOINT", 2)
+    assert learner.fit(table, NUMBERS).report == undisturbed
+
+
+def test_thousands_of_trees_make_one_stage(spark):
+    table = through(numeric_vector(["x"]), spark.createDataFrame(ring(50, seed=1)))
+    tree = DecisionTreeRegressor(maxDepth=2).fit(table)
+    models = (tree, tree_sum(spark, [tree] * 4000, 1 / 4000))
+    alone, summed = (model.transform(table).agg({"prediction": "max"}).first() for model in models)
+    assert summed == pytest.approx(alone)
+
+
 def test_boosting_tells_a_missing_value_from_zero(spark):
     table = pd.DataFrame({"id": range(200), "label": [0, 1] * 100, "x": [0.0, None] * 100})
     model = BoostedTrees(**SMALL_BOOSTER).fit(spark.createDataFrame(table), Predictors(("x",)))

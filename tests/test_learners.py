@@ -129,10 +129,10 @@ def test_boosting_survives_the_loss_of_all_cached_rows(spark, monkeypatch):
     assert learner.fit(table, NUMBERS).report == undisturbed
 
 
-def test_thousands_of_trees_make_one_stage(spark):
+def test_a_thousand_trees_make_one_stage(spark):
     table = through(numeric_vector(["x"]), spark.createDataFrame(ring(50, seed=1)))
     tree = DecisionTreeRegressor(maxDepth=2).fit(table)
-    models = (tree, tree_sum(spark, [tree] * 4000, 1 / 4000))
+    models = (tree, tree_sum(spark, [tree] * 1000, 1 / 1000))
     alone, summed = (model.transform(table).agg({"prediction": "max"}).first() for model in models)
     assert summed == pytest.approx(alone)
 

@@ -67,12 +67,12 @@ class Mean(Statistic):
 
 @dataclass(frozen=True)
 class Variance(Statistic):
-    """Sample variance; null below two values."""
+    """Sample variance; null below two values, 0 if all are equal."""
 
     value: str
 
     def formula(self, scope):
-        return scope(F.var_samp(self.value))
+        return scope(F.var_samp(self.value)) * _varies(self.value, scope).cast("int")
 
 
 @dataclass(frozen=True)
@@ -83,7 +83,7 @@ class Skewness(Statistic):
 
     def formula(self, scope):
         n = scope(F.count(self.value)).cast("double")
-        uncorrected = F.coalesce(scope(F.skewness(self.value)), F.lit(0.0))
+        uncorrected = F.when(_varies(self.value, scope), scope(F.skewness(self.value))).otherwise(0)
         return F.when(n >= 3, rounded(uncorrected * F.sqrt(n * (n - 1)) / (n - 2), 9))
 
 
@@ -226,3 +226,8 @@ class NextGap(SequenceFeature):
         following = F.coalesce(F.lead(self.value).over(clicks), carry, F.lit(self.horizon))
         gap = following - F.col(self.value)
         return within_day(gap) if self.wrap_day else gap
+
+
+def _varies(value: str, scope: Scope) -> Column:
+    """Moments merged from several tasks carry rounding noise, so they cannot tell this exactly."""
+    return scope(F.min(value)) < scope(F.max(value))

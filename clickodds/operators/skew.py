@@ -82,6 +82,8 @@ def _salted_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], is_hot: Column
 ) -> DataFrame:
     """The salt comes from the row's values, so a task that is run again routes rows alike."""
+    # Hot keys are told by their hash, which is the same on both sides only if the types are.
+    lookup = lookup.withColumns({k: F.col(k).try_cast(rows.schema[k].dataType) for k in keys})
     salts = F.when(is_hot, shuffle_partitions(rows.sparkSession)).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))

@@ -38,7 +38,6 @@ SESSION_DEFAULTS = {
     "spark.app.name": "clickodds",
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One stage of a feature set generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column slows down the building of wide plans.

@@ -4,7 +4,7 @@ import json
 import uuid
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class SharedPath:
@@ -69,3 +69,15 @@ class TemporaryFolder(SharedPath):
     def remove(self) -> None:
         self._files.delete(self._path, True)
         self._files.cancelDeleteOnExit(self._path)
+
+
+class Checkpoint(SharedPath):
+    """The folder that Spark makes for a new checkpoint of a table, and that checkpointed table."""
+
+    def __init__(self, table: DataFrame):
+        self.table = table.checkpoint()
+        saved = self.table._jdf.queryExecution().analyzed().rdd()
+        super().__init__(table.sparkSession, saved.getCheckpointFile().get())
+
+    def remove(self) -> None:
+        self._files.delete(self._path, True)

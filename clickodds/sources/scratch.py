@@ -9,7 +9,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from clickodds.sources.parquet import write_table
-from clickodds.sources.paths import TemporaryFolder
+from clickodds.sources.paths import Checkpoint, TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -28,10 +28,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def checkpoint(table: DataFrame) -> DataFrame:
-    """Cut a table's lineage in the shared folder, keeping its partitions and their row order."""
+@contextmanager
+def checkpointed(table: DataFrame) -> Iterator[DataFrame]:
+    """A table without its lineage for the length of a block, with its partitions and row order."""
     checkpoint_root(table.sparkSession)
-    return table.checkpoint()
+    checkpoint = Checkpoint(table)
+    try:
+        yield checkpoint.table
+    finally:
+        checkpoint.remove()
 
 
 def scratch_folder(spark: SparkSession) -> str:

@@ -27,6 +27,6 @@ def _ranges(table: DataFrame, column: str, count: int) -> list[Column]:
     """Conditions that cut the table into about equal parts, each row meeting exactly one."""
     shares = [number / count for number in range(1, count)]
     found = table.agg(F.percentile_approx(column, shares, 100)).first()[0] if shares else None
-    at_most = [F.col(column) <= cut for cut in sorted(set(found or []))]
+    at_most = [F.col(column).isNull() | (F.col(column) <= cut) for cut in sorted(set(found or []))]
     bounds = [F.lit(False), *at_most, F.lit(True)]
     return [~lower & upper for lower, upper in pairwise(bounds)]

@@ -148,7 +148,7 @@ def write_awkward_tables(folder: Path) -> None:
     def write(name: str, types: dict[str, str], rows: list[tuple]) -> None:
         schema = pa.schema({column: ARROW_TYPES[kind] for column, kind in types.items()})
         table = pa.Table.from_pylist([dict(zip(types, row)) for row in rows], schema)
-        pq.write_table(table, folder / f"{name}.parquet")
+        pq.write_table(table, folder / f"{name}.parquet", row_group_size=len(rows) // 5 + 1)
 
     write("train_clicks", LABELLED_LOG, random_clicks(700, 1, first_id=-300, odd=True))
     write("holdout_clicks", LABELLED_LOG, random_clicks(150, 2, odd=True))

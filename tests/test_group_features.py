@@ -3,6 +3,7 @@ from datetime import datetime
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from clickodds.operators.feature_sets import (
     BASIC,
@@ -23,6 +24,7 @@ from clickodds.operators.features import (
     Skewness,
     Variance,
 )
+from clickodds.operators.group_features import add_features
 from clickodds.operators.roles import ClickLogs
 from clickodds.plans.featurizing import export_features, featurize_by_specs
 from clickodds.schema import MissingColumnsError, ddl
@@ -104,6 +106,15 @@ def test_every_kind_of_feature_agrees_with_pandas(spark, any_size, keys):
     )
 
 
+def test_a_constant_group_has_no_spread_however_its_rows_are_divided(spark):
+    """Merging the running means of several tasks leaves rounding noise that must not show."""
+    app = F.pmod(F.hash("row_id"), F.lit(200))
+    clicks = spark.range(0, 40_000, 1, 7).toDF("row_id").withColumns({"app": app, "os": app % 23})
+    moments = [Variance("spread", ("app",), "os"), Skewness("lean", ("app",), "os")]
+    featured = add_features(clicks, moments, ["row_id"])
+    assert rows(featured.select("spread", "lean").distinct()) == [(0.0, 0.0)]
+
+
 @pytest.mark.parametrize("feature_set", [BASIC, EXTENDED, GAPS], ids=lambda each: each.name)
 def test_a_feature_set_shuffles_the_clicks_once_and_once_more_per_shift(spark, feature_set):
     plan = physical_plan(feature_set.add_to(click_logs(spark).pooled()))

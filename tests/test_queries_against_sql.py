@@ -79,6 +79,13 @@ SQL_OF = {
 # Their route for huge data takes a shuffle per 128 of the 20,475 candidates. It is compared with
 # brute force on a smaller grid in test_blend_search.py.
 WHOLE_GRID = (blends.blend_grid_auc, blends.grid_search_submission)
+# Every scan and shuffle keeps several tasks, and the session's zone is not UTC.
+UNFRIENDLY_SESSION = {
+    "spark.sql.files.openCostInBytes": "1",
+    "spark.sql.files.minPartitionNum": "4",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.session.timeZone": "America/New_York",
+}
 
 each_query = pytest.mark.parametrize("query", SQL_OF, ids=lambda query: query.__name__)
 
@@ -91,7 +98,7 @@ def on_typical_data(spark):
 @pytest.fixture(scope="module")
 def on_awkward_data(spark, awkward_dir):
     results = run_all(spark, WHOLE_GRID, awkward_dir)
-    with settings(spark, {**AS_IF_HUGE, "spark.sql.session.timeZone": "America/New_York"}):
+    with settings(spark, AS_IF_HUGE | UNFRIENDLY_SESSION):
         return results | run_all(spark, [q for q in SQL_OF if q not in results], awkward_dir)
 
 

@@ -1,3 +1,4 @@
+import pytest
 from pyspark.sql import functions as F
 
 from clickodds.operators.skew import attach, fits_broadcast, hot_key_test
@@ -24,9 +25,10 @@ def test_the_broadcast_check_counts_the_length_of_text(spark):
         assert not fits_broadcast(spark.range(10).withColumn("text", F.lit("x" * 100)))
 
 
-def test_attaching_neither_loses_nor_repeats_rows(spark, any_size):
+@pytest.mark.parametrize("key_type", ["bigint", "int"])
+def test_attaching_neither_loses_nor_repeats_rows(spark, any_size, key_type):
     table = skewed(spark, 600)
-    lookup = table.where("id < 300").groupBy("key").count()
+    lookup = table.where("id < 300").groupBy(F.col("key").cast(key_type)).count()
     expected = table.join(lookup, "key", "left")
     assert rows(attach(table, {("key",): lookup}), "id", "count") == rows(expected, "id", "count")
 

@@ -16,7 +16,7 @@ from clickodds.session import run_together, small_table
 from clickodds.sources.batch_tables import AppendTable, KeyedTable
 from clickodds.sources.folders import OutputFolder
 from clickodds.sources.prediction_store import STORED, PredictionStore
-from clickodds.sources.scratch import materialize, scratch_folder, scratch_scope
+from clickodds.sources.scratch import checkpointed, materialize, scratch_folder, scratch_scope
 from tests.samples import NAN, labelled_log, prediction_table, random_clicks
 from tests.support import physical_plan, published, rows
 
@@ -35,6 +35,15 @@ def test_a_scope_frees_only_the_scratch_folders_made_in_it(spark):
     assert outside.exists() and not inside.exists()
 
 
+def test_a_checkpoint_is_removed_with_its_block(spark):
+    root = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    before = set(root.iterdir())
+    with checkpointed(spark.range(3)) as table:
+        assert table.count() == 3
+        assert set(root.iterdir()) > before
+    assert set(root.iterdir()) == before
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = Mock(**{"conf.get.return_value": None, "sparkContext.master": "yarn"})
     cluster.sparkContext.getCheckpointDir.return_value = None

@@ -44,10 +44,11 @@ class OutputFolder:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._seen: list[int] = []
 
     def newest_first(self) -> Iterator[Version]:
         """The finished versions."""
-        for number in sorted(self._numbers(), reverse=True):
+        for number in reversed(self._numbers()):
             marker = SharedPath(self.spark, f"{self._path_of(number)}/{FINISHED_MARKER}")
             if marker.exists():
                 yield Version(self._path_of(number), marker.read_json())
@@ -94,8 +95,15 @@ class OutputFolder:
         return read_stored(self.spark, version / "rows", version.note["schema"], partition_by)
 
     def _numbers(self) -> list[int]:
-        names = SharedPath(self.spark, self.root).child_names()
-        return [int(match[1]) for match in map(VERSION_NAME.fullmatch, names) if match]
+        """The version numbers, rising. A stream asks every batch, so they are listed only once."""
+        numbers = list(self._seen)
+        if not numbers:
+            names = SharedPath(self.spark, self.root).child_names()
+            numbers = sorted(int(match[1]) for match in map(VERSION_NAME.fullmatch, names) if match)
+        while numbers and SharedPath(self.spark, self._path_of(numbers[-1] + 1)).exists():
+            numbers.append(numbers[-1] + 1)
+        self._seen = numbers
+        return numbers
 
     def _path_of(self, number: int) -> str:
         return f"{self.root}/v{number:06d}"

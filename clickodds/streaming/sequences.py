@@ -8,7 +8,7 @@ group carries over what earlier batches contribute. That history never expires.
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickodds.functions.times import epoch_seconds, within_day
@@ -22,37 +22,50 @@ from clickodds.sources.scratch import materialize
 from clickodds.streaming.base import AppendJob
 
 
+class GroupHistory:
+    """What all batches so far contribute to features with the same keys, in a row per group."""
+
+    def __init__(self, table: KeyedTable, features: Sequence[LookBack]):
+        self.table = table
+        self.features = features
+
+    def advance(self, clicks: DataFrame, batch: int) -> DataFrame:
+        """Fold a batch in, and return what its groups had before it.
+
+        The table keeps those earlier values too, so a batch that is run again finds them intact.
+        """
+        table, features = self.table, self.features
+        if not table.has(batch):
+            summaries = (each.summary(F.col("row_id")).alias(each.name) for each in features)
+            arrived = materialize(clicks.groupBy(*table.keys).agg(*summaries))
+            known = arrived.where(F.lit(False)) if table.is_empty() else table.read(only=arrived)
+            earlier = (F.col(each.name).alias(_before(each)) for each in features)
+            both = arrived.join(known.select(*table.keys, *earlier), table.keys, "left")
+            table.upsert(both.withColumns(_continued(features)), batch)
+        return table.last_written().select(*table.keys, *map(_before, features))
+
+
 class LookBackJob(AppendJob):
     """Computes ``features`` as if all batches so far were one log."""
 
     features: tuple[LookBack, ...]
 
+    def __init__(self, spark: SparkSession, output: str):
+        super().__init__(spark, output)
+        self._histories = {
+            keys: GroupHistory(KeyedTable(spark, f"{output}/history/{'_'.join(keys)}", keys), group)
+            for keys, group in by_keys(self.features).items()
+        }
+
     def _with_features(self, rows: DataFrame, batch: int) -> DataFrame:
         clicks = known_clicks(rows).withColumn("seconds", epoch_seconds(F.col("click_time")))
-        groups = by_keys(self.features)
         in_batch, *carried = run_together(
             rows.sparkSession,
             partial(add_features, clicks, self.features, ["row_id"]),
-            *(partial(self._advance, clicks, keys, group, batch) for keys, group in groups.items()),
+            *(partial(history.advance, clicks, batch) for history in self._histories.values()),
         )
-        return attach(in_batch, dict(zip(groups, carried))).withColumns(_continued(self.features))
-
-    def _advance(
-        self, clicks: DataFrame, keys: tuple[str, ...], features: list[LookBack], batch: int
-    ) -> DataFrame:
-        """Fold the batch into the stored history, and return what its groups had before it.
-
-        The history keeps those earlier values too, so a batch that is run again finds them intact.
-        """
-        history = KeyedTable(clicks.sparkSession, f"{self.output}/history/{'_'.join(keys)}", keys)
-        earlier = [F.col(feature.name).alias(_before(feature)) for feature in features]
-        if not history.has(batch):
-            summaries = (each.summary(F.col("row_id")).alias(each.name) for each in features)
-            arrived = materialize(clicks.groupBy(*keys).agg(*summaries))
-            known = arrived.where(F.lit(False)) if history.is_empty() else history.read(arrived)
-            both = arrived.join(known.select(*keys, *earlier), list(keys), "left")
-            history.upsert(both.withColumns(_continued(features)), batch)
-        return history.last_written().select(*keys, *map(_before, features))
+        with_past = attach(in_batch, dict(zip(self._histories, carried)), skewed_like=clicks)
+        return with_past.withColumns(_continued(self.features))
 
 
 class ClickHistory(LookBackJob):

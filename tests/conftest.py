@@ -2,7 +2,7 @@ import pytest
 
 from clickodds.session import build_session
 from tests.samples import write_awkward_tables
-from tests.support import AS_IF_HUGE, settings
+from tests.support import AS_IF_HUGE, data_dir, settings
 
 # For many tiny jobs: few partitions, a short history, and a heap that is reused, not grown.
 SMALL_MACHINE = {
@@ -40,6 +40,12 @@ def awkward_dir(tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="session", params=["typical", "awkward"])
+def any_data(request, awkward_dir):
+    """Runs a test once on a folder of typical tables and once on the awkward ones."""
+    return awkward_dir if request.param == "awkward" else data_dir("sf0.01")
+
+
 @pytest.fixture
 def output(tmp_path):
     return str(tmp_path / "output")

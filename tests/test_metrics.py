@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clickodds.operators.metrics import approx_roc_auc, auc_of_ranges, roc_auc
 from clickodds.queries import evaluation
 from clickodds.session import small_table
-from tests.support import data_dir, pair_auc, rows, run_sql
+from tests.support import pair_auc, rows, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -61,8 +61,7 @@ def test_pair_counts_may_outgrow_64_bits(spark):
     assert auc_of_ranges(small_table(spark, ranges, schema), [], "range").first().auc == 0.75
 
 
-def test_estimated_auc_per_fold(spark):
-    folder = data_dir("sf0.01")
-    exact = run_sql(f"{evaluation.FOLD_AUC_SQL} ORDER BY model, fold", folder).to_pandas()
-    estimated = evaluation.approx_auc_per_fold(spark, folder).orderBy("model", "fold").toPandas()
+def test_estimated_auc_per_fold(spark, any_data):
+    exact = run_sql(f"{evaluation.FOLD_AUC_SQL} ORDER BY model, fold", any_data).to_pandas()
+    estimated = evaluation.approx_auc_per_fold(spark, any_data).orderBy("model", "fold").toPandas()
     pd.testing.assert_frame_equal(estimated, exact, rtol=0, atol=0.001)

@@ -14,7 +14,7 @@ from clickodds.queries.shared_sql import POOLED_LOGS
 from clickodds.session import small_table
 from clickodds.sources.folders import OutputFolder
 from tests.samples import click_logs
-from tests.support import data_dir, known_log, rows, run_sql
+from tests.support import known_log, rows, run_sql
 
 
 def test_scaling_never_magnifies_and_counts_nulls_as_zero(spark):
@@ -65,16 +65,15 @@ def test_sketches_stay_close_for_large_sets_and_give_zero_for_none(spark):
     assert none == 0
 
 
-def test_estimated_variety_of_apps(spark):
-    folder = data_dir("sf0.01")
+def test_estimated_variety_of_apps(spark, any_data):
     exact = f"""
         WITH {POOLED_LOGS}
         SELECT app, count(*) AS click_count, count(DISTINCT channel) AS channels,
             count(DISTINCT ip) AS ips,
             count(DISTINCT [ip, device, os]) FILTER (device + os IS NOT NULL) AS handsets
         FROM pooled GROUP BY app ORDER BY app"""
-    expected = run_sql(exact, folder).to_pandas()
-    error = (approx_distinct_counts(spark, folder).orderBy("app").toPandas() - expected).abs()
+    expected = run_sql(exact, any_data).to_pandas()
+    error = (approx_distinct_counts(spark, any_data).orderBy("app").toPandas() - expected).abs()
     assert (error[["app", "click_count"]] == 0).all(axis=None)
     assert (error <= (0.05 * expected).clip(lower=2)).all(axis=None)
 

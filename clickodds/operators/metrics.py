@@ -56,7 +56,7 @@ def approx_roc_auc(scores: DataFrame, by: Sequence[str], tolerance: float = 0.00
     """ROC AUC of the probabilities ``pred`` per group, proven to lie within ``tolerance``.
 
     Scores are counted into log-odds bins, so the shuffle does not grow with the rows. Only pairs of
-    different scores inside one bin can be misjudged, which bounds the error; the rare group whose
+    different scores inside one bin can be misranked, which bounds the error; the rare group whose
     bound is too wide is measured exactly instead.
     """
     bins = scores.groupBy(*by, F.floor(logit(F.col("pred")) * BINS_PER_LOGIT).alias("_bin")).agg(

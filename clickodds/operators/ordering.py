@@ -113,7 +113,7 @@ class TableOrder:
         )
         cuts = F.filter(
             F.sort_array(F.collect_list(self.key)),
-            lambda _, index: (index + 1) % SAMPLES_PER_SLICE == 0,
+            lambda _, index: index % SAMPLES_PER_SLICE == 0,
         )
         return json.loads(sample.agg(F.to_json(cuts, EXACT_JSON)).first()[0])
 

@@ -33,7 +33,7 @@ def with_role(log: DataFrame, role: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class ClickLogs:
-    """Clicks to learn from, labelled clicks to judge by, and unlabelled clicks to score."""
+    """Clicks to learn from, labelled clicks to measure by, and unlabelled clicks to score."""
 
     train: DataFrame
     holdout: DataFrame

@@ -19,7 +19,7 @@ MAX_HOLDOUT_ROWS = 25_000_000
 def split_sizes(row_count: int, chunks: int, holdout_rows: int | None = None) -> dict[str, int]:
     """The rows of each equal chunk and of the holdout, which also takes the remainder.
 
-    The holdout defaults to an eighth of the rows, but no more than it takes to judge a model.
+    The holdout defaults to an eighth of the rows, but no more than it takes to rate a model.
     """
     if holdout_rows is None:
         holdout_rows = min(MAX_HOLDOUT_ROWS, row_count // 8)

@@ -1,4 +1,4 @@
-"""Queries that judge stored predictions."""
+"""Queries that evaluate stored predictions."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -1,7 +1,7 @@
 """Finding keys that are too busy for one task, and joining in spite of them."""
 
 from collections.abc import Mapping, Sequence
-from functools import cache, partial
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,46 +45,66 @@ def hot_key_test(table: DataFrame, keys: Sequence[str], row_count: int) -> Colum
     return key_hash.isin([row.key_hash for row in hot]) if hot else None
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Measure a table of numbers and strings against the broadcast limit."""
+def measured_bytes(table: DataFrame) -> int:
+    """The size in memory of a table of numbers, strings and arrays of numbers."""
     row_bytes = F.lit(BYTES_PER_FIELD * (len(table.columns) + 1)).cast("bigint")
     for name, kind in table.dtypes:
-        if kind == "string":
+        if kind in ("string", "binary"):
             row_bytes += F.coalesce(F.octet_length(name), F.lit(0))
-    total = table.agg(F.sum(row_bytes)).first()[0] or 0
-    return total <= BROADCAST_BYTES.get(table.sparkSession)
+        elif kind.startswith("array"):
+            row_bytes += BYTES_PER_FIELD * F.coalesce(F.array_size(name) + 2, F.lit(0))
+    return table.agg(F.sum(row_bytes)).first()[0] or 0
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Measure a table against the broadcast limit."""
+    return measured_bytes(table) <= BROADCAST_BYTES.get(table.sparkSession)
 
 
 def attach(rows: DataFrame, lookups: Lookups, skewed_like: DataFrame | None = None) -> DataFrame:
     """Left-join tables with one row per key onto rows whose keys may be badly skewed.
 
-    A lookup that measures small is broadcast. Otherwise both sides are shuffled, with the rows of
-    each hot key salted over all partitions and its one lookup row copied to each. Null keys match
-    nothing.
+    The smallest lookups are broadcast, for as long as their measured sizes together stay within
+    the limit. The others go through ``join_skewed``. Null keys match nothing.
 
     Measuring scans the inputs, so pass stored lookups. If ``rows`` is costly to compute, pass a
     cheap table with the same keys as ``skewed_like``.
     """
+    spark = rows.sparkSession
     probe = rows if skewed_like is None else skewed_like
-    row_count = cache(probe.count)
-    small = run_together(rows.sparkSession, *(partial(fits_broadcast, t) for t in lookups.values()))
-    for (keys, lookup), is_small in zip(lookups.items(), small):
-        if is_small:
+    sizes = run_together(spark, *(partial(measured_bytes, table) for table in lookups.values()))
+    room, small = BROADCAST_BYTES.get(spark), set()
+    for size, keys in sorted(zip(sizes, lookups)):
+        if (room := room - size) >= 0:
+            small.add(keys)
+    for keys, lookup in lookups.items():
+        if keys in small:
             rows = rows.join(F.broadcast(lookup), list(keys), "left")
-        elif (is_hot := hot_key_test(probe, keys, row_count())) is None:
-            rows = rows.join(lookup, list(keys), "left")
         else:
-            rows = _salted_join(rows, lookup, keys, is_hot)
+            rows = join_skewed(rows, lookup, keys, "left", probe)
     return rows
 
 
-def _salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], is_hot: Column
+def join_skewed(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    skewed_like: DataFrame | None = None,
 ) -> DataFrame:
-    """The salt comes from the row's values, so a task that is run again routes rows alike."""
+    """Join a table with few rows per key onto rows whose keys may be badly skewed.
+
+    The rows of each hot key are salted over all partitions, and its lookup rows are copied to
+    each. The salt comes from the row's values, so a task that is run again routes rows alike.
+    Hot keys are looked for in ``skewed_like``, or else in ``rows``, which should be cheap to scan.
+    """
+    probe = rows if skewed_like is None else skewed_like
+    is_hot = hot_key_test(probe, keys, probe.count())
+    if is_hot is None:
+        return rows.join(lookup, list(keys), how)
     # Hot keys are told by their hash, which is the same on both sides only if the types are.
     lookup = lookup.withColumns({k: F.col(k).try_cast(rows.schema[k].dataType) for k in keys})
     salts = F.when(is_hot, shuffle_partitions(rows.sparkSession)).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copied, [*keys, "_salt"], "left").drop("_salt")
+    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")

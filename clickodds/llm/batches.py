@@ -46,11 +46,13 @@ def map_tasks(
 
 
 def bounded(batch: pa.RecordBatch, batch_bytes: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
-    """Slices of a batch whose texts exceed ``batch_bytes`` by one row at most."""
+    """Slices of a batch whose texts and arrays exceed ``batch_bytes`` by one row at most."""
     sizes = np.zeros(batch.num_rows, np.int64)
     for column in batch.columns:
         if column.type in VARIABLE_WIDTH:
             sizes += pc.binary_length(column).fill_null(0).to_numpy()
+        elif pa.types.is_list(column.type):
+            sizes += 8 * pc.list_value_length(column).fill_null(0).to_numpy()
     starts = np.flatnonzero(run_starts(offsets_of(sizes)[:-1] // batch_bytes))
     for start, stop in pairwise([*starts, batch.num_rows]):
         yield batch.slice(start, stop - start)
@@ -78,6 +80,15 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return marks
 
 
+def repeats(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Marks all but one of every group of equal keys, and marks all keys of such groups."""
+    order = np.argsort(keys)
+    follows_equal = ~run_starts(keys[order])
+    is_extra, is_repeated = np.empty((2, len(keys)), bool)
+    is_extra[order], is_repeated[order] = follows_equal, follows_equal | np.roll(follows_equal, -1)
+    return is_extra, is_repeated
+
+
 def covered(starts: np.ndarray, stops: np.ndarray, length: int) -> np.ndarray:
     """Marks the places below ``length`` that lie in at least one half-open range."""
     edges = np.bincount(starts, minlength=length + 1) - np.bincount(stops, minlength=length + 1)

@@ -12,7 +12,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickodds.llm.batches import Columns, count_between, expand, map_batches, offsets_of, to_lists
@@ -74,13 +74,16 @@ def recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> Dat
 
 
 def drop_recurring_lines(
-    docs: DataFrame, tree: TemplateTree = TemplateTree(), keep_first: bool = True
+    docs: DataFrame,
+    tree: TemplateTree = TemplateTree(),
+    keep_first: bool = True,
+    drop_emptied: bool = False,
 ) -> DataFrame:
     """``docs`` with the ``recurring_lines`` taken out of their texts.
 
     With ``keep_first``, a template stays in its first text, so nothing leaves the corpus wholly.
-    Every row stays, with an empty text if it loses all lines. Other texts, null and empty ones
-    included, are not touched.
+    A row that loses all its words stays, unless ``drop_emptied`` is set. Texts without such lines,
+    null and empty ones included, are not touched.
     """
     found = recurring_lines(docs, tree)
     dropped = as_lookup(
@@ -94,14 +97,17 @@ def drop_recurring_lines(
         F.xxhash64(text) == F.col("dropped.text_key")
     )
 
-    def without_dropped(lines):
+    def without_dropped(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), doomed)
         return F.array_join(F.transform(kept, lambda line: F.get(lines, line)), "\n")
 
     # As the argument of a lambda, the text is split once and not once for each of its lines.
     cleaned = F.transform(F.array(F.split(text, "\n")), without_dropped)[0]
     row = F.col("doc.row").withField("text", F.when(doomed.isNull(), text).otherwise(cleaned))
-    return rows.join(dropped, is_same, "left").select(row.alias("row")).select("row.*")
+    rows = rows.join(dropped, is_same, "left").select(row.alias("row"), doomed)
+    if drop_emptied:
+        rows = rows.where(F.col("lines").isNull() | F.col("row.text").rlike(r"\S"))
+    return rows.select("row.*")
 
 
 def _parse(tree: TemplateTree, batch: pa.RecordBatch) -> Columns:

@@ -8,8 +8,13 @@ from pyspark.sql import functions as F
 
 from clickodds.llm.corpus import texts_of
 from clickodds.llm.decontamination import contamination_report, find_leaks
+from clickodds.llm.licenses import scan_licenses
+from clickodds.llm.likelihood import train_masked_model
 from clickodds.llm.line_templates import drop_recurring_lines
+from clickodds.llm.near_duplicates import Similarity, near_duplicate_classes
 from clickodds.llm.packing import assign_sequences, cut_pieces
+from clickodds.llm.page_templates import extract_main_text
+from clickodds.llm.quality import fit_quality_model, rule_statistics
 from clickodds.llm.substrings import remove_repeated_passages
 from clickodds.llm.token_files import read_token_files, write_token_files
 from clickodds.llm.tokenizer import vocabulary_path
@@ -55,6 +60,12 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every page, without what its host's template puts around it."""
+    articles = extract_main_text(read_table(spark, data_dir, "pages"))
+    return articles.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
 def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the 50-word passages of earlier documents."""
     cleaned = remove_repeated_passages(read_table(spark, data_dir, "documents"), window=50)
@@ -76,5 +87,30 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of every document, where 80% similarity of four-word shingles makes a link."""
+    docs = read_table(spark, data_dir, "documents")
+    return near_duplicate_classes(docs, Similarity(shingle_words=4))
+
+
+def pseudo_likelihood_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How usual every document is to a masked word model of the whole corpus."""
+    docs = read_table(spark, data_dir, "documents")
+    return train_masked_model(docs).score(docs)
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rule statistics of every document, and whether the rules and the forest keep it."""
+    statistics = rule_statistics(read_table(spark, data_dir, "documents"))
+    model = fit_quality_model(statistics, read_table(spark, data_dir, "labels"))
+    counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
+    return model.judge(statistics).select("doc_id", *counts, "base_failed", "kept", "anomaly_score")
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence family that every document states, if any."""
+    return scan_licenses(read_table(spark, data_dir, "documents"))
+
+
 def _single_spaced(text: str) -> Column:
     return F.trim(F.regexp_replace(text, r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+", " "))

@@ -15,16 +15,25 @@ Plan = Counter[tuple[int, ...]]
 # The fit ends when no pattern would take up this much of a document more.
 TOLERANCE = 1e-3
 STEPS_PER_LENGTH = 4
+# Up to these shares of a sequence, pieces may be spared for the leftovers.
+SPARED_SHARES = (0, 1 / 12, 1 / 6, 1 / 4, 1 / 3)
 
 
 def plan_sequences(histogram: np.ndarray) -> Plan:
     """Place ``histogram[n]`` pieces of every length ``n`` into sequences as long as the last bin.
 
     Repeat counts of the patterns that fill a sequence exactly are fitted to the histogram and
-    rounded down, as far as pieces remain. What is left over is packed by best fit.
+    rounded down, and what is left over is packed by best fit. Triples can use up short pieces that
+    would have filled the gaps of long leftovers for free, so those with the shortest pieces are
+    rounded to zero where that saves sequences.
     """
     patterns = exact_patterns(histogram)
-    repeats = fit_repeats(patterns, histogram)
+    repeats, shortest = fit_repeats(patterns, histogram), patterns[:, -1]
+    kept = ((shortest == 0) | (shortest > share * len(histogram)) for share in SPARED_SHARES)
+    return min((_rounded(patterns, repeats * own, histogram) for own in kept), key=Counter.total)
+
+
+def _rounded(patterns: np.ndarray, repeats: np.ndarray, histogram: np.ndarray) -> Plan:
     plan, left = Plan(), histogram.copy()
     for index in np.argsort(-repeats, kind="stable")[: np.count_nonzero(repeats)]:
         lengths = Counter(patterns[index][patterns[index] > 0].tolist())

@@ -87,7 +87,8 @@ def find_notices(docs: DataFrame, settings: ScanSettings = ScanSettings()) -> Da
     """The paragraphs that state a licence: ``doc_id``, ``paragraph`` (from 0), ``license``, the
     classifier's ``confidence`` and the ``similarity`` to the predicted family's nearest template.
 
-    The licence is unknown if the classifier says so, is unsure, or is not confirmed by a template.
+    The licence is unknown if the classifier says so, is unsure, or is not confirmed by a template;
+    such a paragraph counts only if it has a word for a licence.
     Rows that repeat an id are one document, whose paragraphs are matched by their number.
     """
     spark = docs.sparkSession
@@ -110,6 +111,7 @@ def find_notices(docs: DataFrame, settings: ScanSettings = ScanSettings()) -> Da
         classifier.predict(paragraphs)
         .where(F.col("predicted") != NO_LICENSE)
         .join(F.broadcast(templates), "predicted", "left")
+        .where(stands | _speaks_of_licence())
         .select(
             *PLACE,
             F.when(stands, F.col("predicted")).otherwise(UNKNOWN_LICENSE).alias("license"),
@@ -166,6 +168,10 @@ def _features(paragraphs: DataFrame, vocabulary: list[str] | None = None) -> Dat
     return found.groupBy(*keys).agg(F.sort_array(F.collect_set("feature")).alias("features"))
 
 
+def _speaks_of_licence() -> Column:
+    return F.exists("features", lambda feature: feature.contains("licens"))
+
+
 def _is_one_of(column: str, values: set[str]) -> Column:
     """One SQL list is built much faster than a literal per value. Features hold no quotes."""
     return F.expr(f"""{column} IN ('{"', '".join(sorted(values))}')""")
@@ -188,37 +194,36 @@ def _sentences(spark: SparkSession) -> DataFrame:
 
 
 def _examples(sentences: DataFrame, paragraphs: DataFrame, settings: ScanSettings) -> DataFrame:
-    """Sentences with a tenth of their features left out and stray words put in, and corpus text."""
+    """Varied sentences, their words torn apart, and corpus paragraphs; the last two are no notices.
+
+    A variant lacks a tenth of its sentence's features and has some stray words instead.
+    """
     ordinary = sorted({word for text in notices.NEAR_MISSES for word in text.split() if word.islower()})
 
-    def chance(feature: Column) -> Column:
-        return F.pmod(F.xxhash64("example", feature), F.lit(100))
+    def drawn(features: Column, percent: int) -> Column:
+        return F.filter(features, lambda each: F.pmod(F.xxhash64("example", each), F.lit(100)) < percent)
 
+    pairs = F.filter("features", lambda feature: feature.contains(" "))
+    strays = drawn(F.array_except(F.lit(ordinary), "features"), 4)
     varied = (
         sentences.where("variants > 0")
         .withColumn("variant", F.explode(F.sequence(F.lit(1), "variants")))
         .withColumn("example", F.xxhash64("sentence", "variant", F.lit(settings.seed)))
-        .select(
-            "example",
-            "family",
-            F.array_union(
-                F.filter("features", lambda feature: chance(feature) >= 10),
-                F.filter(F.lit(ordinary), lambda word: chance(word) >= 96),
-            ).alias("features"),
-        )
     )
-    pairs = F.filter("features", lambda feature: feature.contains(" "))
-    speaks_of_licence = F.exists("features", lambda feature: feature.contains("licens"))
+    whole = varied.select("example", "family", F.concat(drawn(F.col("features"), 90), strays))
+    torn = varied.where("variant % 3 = 0").select(
+        "example", F.lit(NO_LICENSE), drawn(F.array_except("features", pairs), 60)
+    )
     plain = (
-        paragraphs.where(~speaks_of_licence & (F.size(pairs) * 4 < F.size("features")))
+        paragraphs.where(~_speaks_of_licence() & (F.size(pairs) * 4 < F.size("features")))
         .select(F.xxhash64(*PLACE, F.lit(settings.seed)).alias("example"), F.lit(NO_LICENSE), "features")
         .orderBy("example")
         .limit(settings.max_corpus_examples)
     )
     label = F.array_position(F.lit(list(CLASSES)), F.col("family")).cast("int") - 1
-    labelled = varied.union(plain).withColumn("label", label)
+    labelled = whole.union(torn).union(plain).toDF("example", "family", "features")
     # A few thousand rows at most, which one task fits faster than many.
-    return materialize(labelled.repartition(1).sortWithinPartitions("example"))
+    return materialize(labelled.withColumn("label", label).repartition(1).sortWithinPartitions("example", "label"))
 
 
 def _train(examples: DataFrame, settings: ScanSettings) -> LicenseClassifier:

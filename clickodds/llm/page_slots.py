@@ -43,6 +43,9 @@ def main_blocks(page: Page, template_slots: Mapping[int, Slot], fixed: Set[int])
     slots = {**_own_slots(page, blocks), **template_slots}
     regions, records = _regions(page, slots)
     headline = next((block for block in blocks if block.element.tag == "h1"), None)
+    if headline and (article := _article_around(headline.element)):
+        within = _descendants(page, {article})
+        blocks = [block for block in blocks if block.element in within]
     following = blocks[blocks.index(headline) + 1 :] if headline else []
 
     weights: dict[Element, dict[int, float]] = defaultdict(dict)
@@ -51,15 +54,10 @@ def main_blocks(page: Page, template_slots: Mapping[int, Slot], fixed: Set[int])
             weight = RECORD_WEIGHT if element in records else 1
             weights[regions[element]][element.path] = weight * slot.prose
     if not weights:
-        return []
+        return [headline] if following else []
     share = SHARE_AFTER_HEADLINE if following else SHARE_WITHOUT_HEADLINE
     enough = share * max(sum(paths.values()) for paths in weights.values())
-    titled = _article_around(headline.element) if headline else None
-    region = next(
-        region
-        for region, paths in weights.items()
-        if sum(paths.values()) >= enough or region is titled
-    )
+    region = next(region for region, paths in weights.items() if sum(paths.values()) >= enough)
     body = max(weights[region], key=weights[region].get)
     inside = _descendants(page, {_article_around(region) or region})
 

@@ -12,9 +12,10 @@ from clickodds.llm.decontamination import drop_contaminated
 from clickodds.llm.line_templates import drop_recurring_lines
 from clickodds.llm.near_duplicates import drop_near_duplicates
 from clickodds.llm.quality import drop_low_quality
-from clickodds.llm.queries import packing_layout, read_table
+from clickodds.llm.queries import packing_layout
 from clickodds.sources.parquet import write_table
 from clickodds.sources.scratch import scratch_folder, scratch_scope
+from clickodds.sources.tables import read_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

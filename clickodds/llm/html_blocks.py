@@ -11,7 +11,8 @@ from xxhash import xxh64_intdigest
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 MARKUP = re.compile(
     r"<(?:!--.*?(?:-->|\Z)|[!?][^>]*+>?"
-    rf"|(script|style|title|textarea|noscript|iframe)(?=[\s>]){_ATTRIBUTES}(?<!/)>.*?(?:</\1\s*>|\Z)"
+    r"|(script|style|title|textarea|noscript|iframe)(?=[\s>])"
+    rf"{_ATTRIBUTES}(?<!/)>.*?(?:</\1\s*>|\Z)"
     r"|(svg|button|select|template|object)(?=[\s>])(?:(?!<\2[\s>]).)*?</\2\s*>"
     rf"|(/?)([a-z][^\s/>]*+)({_ATTRIBUTES})>?)",
     re.DOTALL | re.IGNORECASE,
@@ -48,7 +49,7 @@ NAME_QUALIFIERS = frozenset("has with no without".split())
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """A block element. ``path`` hashes its tag and names and those of its ancestors, and is even."""
+    """A block element. ``path`` is an even hash of its own and its ancestors' tags and names."""
 
     tag: str
     path: int
@@ -84,7 +85,7 @@ class Page:
         self.elements, self.blocks, self.tokens = [self._open], [], [0]
         self._depths, self._pieces = Counter(), []
         self._link_chars, self._in_link, self._after_break = 0, False, False
-        self._hidden: list[str] = []
+        self._hidden_spans = 0
 
         parts = MARKUP.split(markup or "")
         self._text(parts[0])
@@ -98,26 +99,29 @@ class Page:
 
     def _start(self, tag: str, attributes: str) -> None:
         if tag in BLOCK_TAGS:
-            self._flush()
-            while self._open.tag == "p" or self._open.tag in IMPLIED_ENDS.get(tag, ()):
-                self._close()
-            names = [NAME_PART.findall(name) for name in " ".join(NAMING.findall(attributes)).split()]
-            # Paragraphs of one article often differ in their classes, but have the same role.
-            path = _hash(tag if tag == "p" else f"{tag}{sorted(names)}", self._open.path)
-            is_furniture = tag in FURNITURE_TAGS or bool(attributes) and _is_marked(names, attributes)
-            self._open = Element(tag, path, self._open, is_furniture)
-            self._depths[tag] += 1
-            self.elements.append(self._open)
-            self.tokens.append(path)
-        elif tag == "hr" or tag == "br" and self._after_break:
+            self._open_block(tag, attributes)
+        elif tag == "hr" or (tag == "br" and self._after_break):
             self._flush()
         elif tag == "br":
             self._pieces.append(" ")
             self._after_break = True
         elif tag == "a":
             self._in_link = "href" in attributes.lower()
-        elif tag == "span" and (self._hidden or HIDDEN.search(attributes)):
-            self._hidden.append(tag)
+        elif tag == "span" and (self._hidden_spans or HIDDEN.search(attributes)):
+            self._hidden_spans += 1
+
+    def _open_block(self, tag: str, attributes: str) -> None:
+        self._flush()
+        while self._open.tag == "p" or self._open.tag in IMPLIED_ENDS.get(tag, ()):
+            self._close()
+        names = list(map(NAME_PART.findall, " ".join(NAMING.findall(attributes)).split()))
+        # Paragraphs of one article often differ in their classes, but have the same role.
+        path = _hash(tag if tag == "p" else f"{tag}{sorted(names)}", self._open.path)
+        is_furniture = tag in FURNITURE_TAGS or (attributes != "" and _is_marked(names, attributes))
+        self._open = Element(tag, path, self._open, is_furniture)
+        self._depths[tag] += 1
+        self.elements.append(self._open)
+        self.tokens.append(path)
 
     def _end(self, tag: str, _: str) -> None:
         if tag in HEADINGS and self._open.tag in HEADINGS:
@@ -127,19 +131,19 @@ class Page:
                 pass
         elif tag == "a":
             self._in_link = False
-        elif tag in self._hidden[-1:]:
-            self._hidden.pop()
+        elif tag == "span" and self._hidden_spans:
+            self._hidden_spans -= 1
 
     def _close(self) -> Element:
         self._flush()
         closed, self._open = self._open, self._open.parent
         self._depths[closed.tag] -= 1
         self.tokens.append(closed.path + 1)
-        self._hidden.clear()
+        self._hidden_spans = 0
         return closed
 
     def _text(self, text: str) -> None:
-        if not self._hidden:
+        if not self._hidden_spans:
             self._pieces.append(text := html.unescape(text))
             self._link_chars += len(text.strip()) if self._in_link else 0
             self._after_break &= text.isspace()

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from clickodds.llm.html_blocks import CONTAINERS, HEADINGS, Block, Element, Page
 
 # Repeated elements of these kinds that hold further blocks are records, such as reader comments.
-RECORD_TAGS = frozenset("div li article tr".split())
+RECORD_TAGS = frozenset({"div", "li", "article"})
 RECORD_WEIGHT = 0.25
 MAX_LINK_SHARE = 0.6
 # The article is the first region with this share of the richest one's prose, after the headline
@@ -22,13 +22,14 @@ ROTATING_VARIETY = 0.4
 class Slot:
     """What the elements of one path hold, over the pages that have them.
 
-    ``prose`` counts the characters of distinct texts outside links, per page. ``variety`` is the
-    share of all its characters that belong to distinct texts.
+    A page has from ``fewest`` to ``most`` of them. ``prose`` counts the characters of distinct
+    texts outside links, per page, and ``variety`` is the share of all characters that belong to
+    distinct texts.
     """
 
-    is_repeated: bool
+    fewest: int
+    most: int
     prose: float
-    link_share: float
     variety: float
 
 
@@ -40,37 +41,87 @@ def main_blocks(page: Page, template_slots: Mapping[int, Slot], fixed: Set[int])
     """
     blocks = _outside_furniture(page)
     blocks = [block for block in blocks if block.token not in fixed] or blocks
-    slots = {**_own_slots(page, blocks), **template_slots}
-    regions, records = _regions(page, slots)
-    headline = next((block for block in blocks if block.element.tag == "h1"), None)
+    headline = _headline(page, blocks)
     if headline and (article := _article_around(headline.element)):
         within = _descendants(page, {article})
         blocks = [block for block in blocks if block.element in within]
-    following = blocks[blocks.index(headline) + 1 :] if headline else []
+    layout = _Layout(page, blocks, template_slots, headline)
 
-    weights: dict[Element, dict[int, float]] = defaultdict(dict)
-    for element in (block.element for block in following or blocks):
-        if (slot := slots[element.path]).link_share <= MAX_LINK_SHARE:
-            weight = RECORD_WEIGHT if element in records else 1
-            weights[regions[element]][element.path] = weight * slot.prose
-    if not weights:
+    following = blocks[blocks.index(headline) + 1 :] if headline else []
+    if not (weights := layout.weights(following or blocks)):
         return [headline] if following else []
     share = SHARE_AFTER_HEADLINE if following else SHARE_WITHOUT_HEADLINE
-    enough = share * max(sum(paths.values()) for paths in weights.values())
-    region = next(region for region, paths in weights.items() if sum(paths.values()) >= enough)
+    enough = share * max(paths.total() for paths in weights.values())
+    region = next(region for region, paths in weights.items() if paths.total() >= enough)
     body = max(weights[region], key=weights[region].get)
     inside = _descendants(page, {_article_around(region) or region})
-
-    def belongs(element: Element) -> bool:
-        slot = slots[element.path]
-        if element.path == body or element.tag in HEADINGS and regions[element] is region:
-            return True
-        is_box = regions[element] is not region or element.tag in CONTAINERS
-        rotates = slot.variety < ROTATING_VARIETY * slots[body].variety
-        is_extra = is_box and (rotates or element in records)
-        return element in inside and slot.link_share <= MAX_LINK_SHARE and not is_extra
-
-    return [block for block in blocks if block is headline or belongs(block.element)]
+    return [
+        block
+        for block in blocks
+        if block is headline
+        or (block.element in inside and not layout.is_insert(block.element, region, body))
+    ]
+
+
+class _Layout:
+    """A page as regions: the containers that its layout, and not its content, puts there."""
+
+    def __init__(
+        self, page: Page, blocks: list[Block], template: Mapping[int, Slot], headline: Block | None
+    ):
+        self._own_prose = Counter()
+        for block in blocks:
+            self._own_prose[block.element.path] += len(block.text) - block.link_chars
+        self.slots = {
+            path: template.get(path) or Slot(1, count, self._own_prose[path], 1.0)
+            for path, count in Counter(element.path for element in page.elements).items()
+        }
+
+        root, *elements = page.elements
+        sizes = _totals(page, Counter(block.element for block in blocks))
+        titled = set(headline.element.lineage()) if headline else set()
+        self.regions, self.records = {root: root}, set()
+        for element in elements:
+            parent, slot = element.parent, self.slots[element.path]
+            # Boxes of one path have different roles if every page has the same number of them.
+            is_column = slot.fewest == slot.most or element.tag == "td" or element in titled
+            is_part = is_column and sizes[element] > 1 and element.tag != "section"
+            is_region = element.tag in CONTAINERS and (slot.most == 1 or is_part)
+            self.regions[element] = element if is_region else self.regions[parent]
+            is_listed = parent.tag in RECORD_TAGS and self._repeats(parent) and parent not in titled
+            if parent in self.records or (is_listed and element.tag not in ("ul", "ol")):
+                self.records.add(element)
+
+        self._link_surplus = Counter()
+        for block in blocks:
+            surplus = block.link_chars - MAX_LINK_SHARE * len(block.text)
+            self._link_surplus[self.regions[block.element], block.element.path] += surplus
+
+    def weights(self, blocks: list[Block]) -> dict[Element, Counter]:
+        """Per region, in page order: how much prose each of its paths usually has."""
+        weights = defaultdict(Counter)
+        for block in blocks:
+            element, path = block.element, block.element.path
+            if not self._is_menu(element):
+                share = (len(block.text) - block.link_chars) / self._own_prose[path]
+                weight = RECORD_WEIGHT if element in self.records else 1
+                weights[self.regions[element]][path] += weight * share * self.slots[path].prose
+        return weights
+
+    def is_insert(self, element: Element, region: Element, body: int) -> bool:
+        """Whether an element amid the article is a menu, a rotating box or part of a record."""
+        is_boxed = self.regions[element] is not region
+        if element.path == body or (element.tag in HEADINGS and not is_boxed):
+            return False
+        rotates = self.slots[element.path].variety < ROTATING_VARIETY * self.slots[body].variety
+        is_foreign = rotates or element in self.records
+        return self._is_menu(element) or (is_foreign and (is_boxed or element.tag == "div"))
+
+    def _is_menu(self, element: Element) -> bool:
+        return self._link_surplus[self.regions[element], element.path] > 0
+
+    def _repeats(self, element: Element) -> bool:
+        return self.slots[element.path].most > self.slots[element.parent.path].most
 
 
 def _outside_furniture(page: Page) -> list[Block]:
@@ -79,16 +130,14 @@ def _outside_furniture(page: Page) -> list[Block]:
     A mark does not count on a wrapper around the headline and most of the text, nor does it hide
     the headline of an article.
     """
-    chars, titled = Counter(), set()
-    for block in page.blocks:
-        chars[block.element] += len(block.text)
-    for element in reversed(page.elements[1:]):
-        chars[element.parent] += chars[element]
-        if element.tag in ("h1", "main") or element in titled:
-            titled.add(element.parent)
-    half = chars[page.elements[0]] / 2
-    wrappers = {e for e in titled if e.tag in CONTAINERS and chars[e] > half}
-    hidden = _descendants(page, {e for e in page.elements if e.is_furniture} - wrappers)
+    chars = _characters(page, page.blocks)
+    landmarks = _totals(page, Counter(e for e in page.elements if e.tag in ("h1", "main")))
+
+    def is_wrapper(element: Element) -> bool:
+        is_large = 2 * chars[element] > chars[page.elements[0]]
+        return element.tag in CONTAINERS and landmarks[element] > 0 and is_large
+
+    hidden = _descendants(page, {e for e in page.elements if e.is_furniture and not is_wrapper(e)})
 
     def is_article_headline(element: Element) -> bool:
         article = _article_around(element) if element.tag == "h1" else None
@@ -97,29 +146,30 @@ def _outside_furniture(page: Page) -> list[Block]:
     return [b for b in page.blocks if b.element not in hidden or is_article_headline(b.element)]
 
 
-def _own_slots(page: Page, blocks: list[Block]) -> dict[int, Slot]:
-    chars, links = Counter(), Counter()
+def _headline(page: Page, blocks: list[Block]) -> Block | None:
+    """The top heading with the most text around it; a site's name has little, and is a link."""
+    chars = _characters(page, blocks)
+
+    def standing(block: Block) -> tuple:
+        element = block.element
+        return chars[_article_around(element)], not block.link_chars, chars[element.parent]
+
+    return max((block for block in blocks if block.element.tag == "h1"), key=standing, default=None)
+
+
+def _characters(page: Page, blocks: list[Block]) -> Counter:
+    own = Counter()
     for block in blocks:
-        chars[block.element.path] += len(block.text)
-        links[block.element.path] += block.link_chars
-    return {
-        path: Slot(count > 1, chars[path] - links[path], links[path] / max(chars[path], 1), 1.0)
-        for path, count in Counter(element.path for element in page.elements).items()
-    }
-
-
-def _regions(page: Page, slots: Mapping[int, Slot]) -> tuple[dict[Element, Element], set[Element]]:
-    """Each element's nearest container that occurs once a page, and the elements within records."""
-    root, *elements = page.elements
-    regions, records = {root: root}, set()
-    for element in elements:
-        parent = element.parent
-        is_region = element.tag in CONTAINERS and not slots[element.path].is_repeated
-        regions[element] = element if is_region else regions[parent]
-        in_record = parent.tag in RECORD_TAGS and slots[parent.path].is_repeated
-        if parent in records or in_record and element.tag not in ("td", "th", "ul", "ol"):
-            records.add(element)
-    return regions, records
+        own[block.element] += len(block.text)
+    return _totals(page, own)
+
+
+def _totals(page: Page, amounts: Counter) -> Counter:
+    """Add each element's amount to those of all elements around it."""
+    for element in reversed(page.elements[1:]):
+        if amounts[element]:
+            amounts[element.parent] += amounts[element]
+    return amounts
 
 
 def _article_around(element: Element) -> Element | None:

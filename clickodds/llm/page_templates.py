@@ -24,8 +24,11 @@ from clickodds.operators.skew import attach, join_skewed
 from clickodds.sources.scratch import materialize
 
 HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
-SLOT_FIELDS = ("is_repeated", "prose", "link_share", "variety")
-TOKEN_FIELDS = "token: bigint, path: bigint, count: int, chars: int, link_chars: int"
+SLOT_FIELDS = ("fewest", "most", "prose", "variety")
+PARSED_SCHEMA = (
+    "host string, page_id bigint, order array<bigint>, "
+    "tokens array<struct<token: bigint, count: int, path: bigint, chars: int, link_chars: int>>"
+)
 
 
 @dataclass(frozen=True)
@@ -40,7 +43,7 @@ class Support:
 
 
 def extract_main_text(pages: DataFrame, support: Support = Support()) -> DataFrame:
-    """``page_id``, ``url`` and the article's ``text`` for rows of ``page_id``, ``url`` and ``html``.
+    """``page_id``, ``url`` and the ``text`` of the article in each row's ``html``.
 
     Character references are decoded, white space in a block becomes one space, and blocks are
     joined by an empty line. A page without an article, or with null or empty ``html``, gets an
@@ -54,14 +57,9 @@ def extract_main_text(pages: DataFrame, support: Support = Support()) -> DataFra
 
 
 def deduce_templates(pages: DataFrame, support: Support = Support()) -> DataFrame:
-    """Per ``host``: its ``fixed`` text tokens, its slots' ``paths``, and an array per slot field."""
-    parsed = materialize(
-        map_batches(
-            _with_hosts(pages).where("host IS NOT NULL").drop("url"),
-            _token_rows,
-            f"host string, page_id bigint, order array<bigint>, tokens array<struct<{TOKEN_FIELDS}>>",
-        )
-    )
+    """Per ``host``: its ``fixed`` text tokens, its slots' ``paths`` and their other fields."""
+    hosted = _with_hosts(pages).where("host IS NOT NULL").drop("url")
+    parsed = materialize(map_batches(hosted, _token_rows, PARSED_SCHEMA))
     on_page = "page_id", "count"
     tokens = materialize(
         parsed.select("host", "page_id", F.inline("tokens"))
@@ -70,6 +68,8 @@ def deduce_templates(pages: DataFrame, support: Support = Support()) -> DataFram
             F.xxhash64(F.sum(F.hash(*on_page)), F.bit_xor(F.xxhash64(*on_page))).alias("class"),
             F.count("*").alias("pages"),
             F.sum("count").alias("total"),
+            F.min("count").alias("fewest"),
+            F.max("count").alias("most"),
             F.max("chars").alias("chars"),
             F.max("link_chars").alias("link_chars"),
         )
@@ -84,9 +84,9 @@ def deduce_templates(pages: DataFrame, support: Support = Support()) -> DataFram
     )
     slot = F.struct(
         "path",
-        (F.col("total") > F.col("pages")).alias("is_repeated"),
+        "fewest",
+        "most",
         ((F.col("distinct_chars") - F.col("linked_chars")) / F.col("pages")).alias("prose"),
-        (F.col("linked_chars") / F.greatest("distinct_chars", F.lit(1))).alias("link_share"),
         (F.col("distinct_chars") / F.greatest("all_chars", F.lit(1))).alias("variety"),
     )
     is_element = F.col("token") == F.col("path")
@@ -183,7 +183,7 @@ def _token_rows(batch: pa.RecordBatch) -> Columns:
         facts = {element.path: (element.path, 0, 0) for element in page.elements}
         facts |= {b.token: (b.element.path, len(b.text), b.link_chars) for b in page.blocks}
         orders.append(page.tokens)
-        tokens.append([(token, path, counts[token], *sizes) for token, (path, *sizes) in facts.items()])
+        tokens.append([(token, counts[token], *rest) for token, rest in facts.items()])
     return {"host": batch["host"], "page_id": batch["page_id"], "order": orders, "tokens": tokens}
 
 

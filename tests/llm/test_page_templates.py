@@ -30,16 +30,17 @@ def links(seed):
 def anonymous_page(number):
     """A made-up site whose markup names nothing, so that only its template tells what is what."""
     title, *body = article(number)
-    comments = (
-        f'<div class="k"><div class="u">{prose(1, n)}</div><p>{prose(40, 7000 + 9 * number + n)}</div>'
+    comments = "".join(
+        f'<div class="k"><div class="u">{prose(1, n)}</div><p>{prose(40, 9 * number + n)}!</div>'
         for n in range(number % 5)
     )
     return (
-        f'<div class="a"><h1>The Example Times</h1>{links(0)}</div><div class="b">{prose(90, 1)}</div>'
+        f'<div class="a"><h1>The Example Times</h1>{links(0)}</div>'
+        f'<div class="b">{prose(90, 1)}</div>'
         f'<div class="c"><div class="d" id="p{number}"><h1>{title}</h1>{paragraphs(body[:1])}'
         f'<div class="e">{prose(12, 500 + number % 2)}</div>{paragraphs(body[1:])}'
         f"<p>Thanks for reading, and do come again.</p>{links(900 + 3 * number)}</div>"
-        f'<div class="f">{"".join(comments)}</div><div class="g">{prose(6, 300 + number)}</div></div>'
+        f'<div class="f">{comments}</div><div class="g">{prose(6, 300 + number)}</div></div>'
     )
 
 
@@ -49,11 +50,19 @@ def semantic_page(number):
         f"<form><header><h1>Site</h1></header><div class='cookie-bar'>{prose(99, number)}</div>"
         f"<main class='has-sidebar'><article><header><h1>{title}</h1><p>By Someone</p></header>"
         f"<div>{paragraphs(body)}<aside>{prose(9, number)}</aside></div>"
-        f"<section id=comments><article><p>{prose(200, 50 + number)}</article></section></article></main>"
-        f"</form><form><p>{prose(30, 70 + number)}</form><footer>{prose(30, number)}</footer>"
+        f"<section id=comments><article><p>{prose(200, 50 + number)}</article></section>"
+        f"</article></main></form><form><p>{prose(30, 70 + number)}</form>"
+        f"<footer>{prose(30, number)}</footer>"
     )
 
 
+def columns_page(number, tag, heading):
+    """Boxes of one and the same path, of which only the second is the article."""
+    title, *body = article(number)
+    side = paragraphs([prose(7, 600 + number), prose(7, 700 + number)])
+    return paragraphs([links(0), paragraphs([title], heading) + paragraphs(body), side], tag)
+
+
 def alone(markup):
     return [block.text for block in main_blocks(Page(markup), {}, set())]
 
@@ -61,16 +70,20 @@ def alone(markup):
 @pytest.mark.parametrize(
     ("markup", "expected"),
     [
-        ("<P>a &amp;amp; <b>b</b>c&#x21; &lt;p&gt;\n  1 < 2<br>d<p>e", ["a &amp; bc! <p> 1 < 2 d", "e"]),
+        ("<P>&amp;amp; <b>b</b>c&#x21; &lt;p&gt;\n 1 < 2<br>d<p>e", ["&amp; bc! <p> 1 < 2 d", "e"]),
         ('<title>t</title><script>"</p>"</SCRIPT><!-- <p>x --><p title="a>b">c<style>p{}', ["c"]),
-        ("one<br> <br>two<svg><text>icon</text></svg><span hidden>x<span>y</span></span>", ["one", "two"]),
-        ("<article><h1>T</h1><p>a<ul><li>b<li>c</ul><table><tr><td>d<tr><td>e</table>", list("Tabcde")),
-        ("<article><h1>T</h1><section><h2>A</h2><p>a</section><section><p>b</section>", list("TAab")),
-        ("<nav>menu</nav><article><h1>Only a title</h1></article><div>elsewhere</div>", ["Only a title"]),
+        ("a<br> <br>b<svg><text>icon</text></svg><span hidden>x<span>y</span></span>", ["a", "b"]),
+        ("<article><h1>T</h1><ul><li>a<li>b</ul><table><tr><td>c<tr><td>d</table>", list("Tabcd")),
+        ("<div><h1>T</h1><section><h2>A</h2><p>a</section><section><p>b</section>", list("TAab")),
+        ("<div id=x><h1>T</h1><div>one</div><div>two</div></div><p>no", ["T", "one", "two"]),
+        ("<div id=x><h1>T</h1><div><p>a<p>b</div><div><h2>C</h2><p>d</div></div>", list("TabCd")),
+        (f"<table><tr>{columns_page(1, 'td', 'h2')}</table>", article(1)),
+        (columns_page(1, "div", "h1"), article(1)),
+        ("<nav>menu</nav><article><h1>A title</h1></article><div>elsewhere</div>", ["A title"]),
         ('<nav>menu</nav><div class="ad">buy</div><div><a href="/">home</a></div>', []),
         ("<div>" * 20_000 + "deep</b></table>" + "<a " * 20_000, ["deep"]),
     ],
-    ids=range(8),
+    ids=range(12),
 )
 def test_a_page_without_a_template(markup, expected):
     assert alone(markup) == expected
@@ -90,6 +103,7 @@ def test_a_template_finds_the_article_where_one_page_alone_does_not(spark, any_s
     records = [(n, f"https://Plain.example.org:80/{n}", anonymous_page(n)) for n in range(1, 13)]
     records += [(n, f"http://plain.example.org/?{n}", semantic_page(n)) for n in range(13, 19)]
     records += [(n, f"http://site{n}.example.org", semantic_page(n)) for n in range(19, 21)]
+    records += [(n, "//bare.example.org", columns_page(n, "div", "h2")) for n in range(21, 27)]
     found = rows(extract_main_text(small_table(spark, records, PAGES).repartition(3)))
     assert found == [(n, url, "\n\n".join(article(n))) for n, url, _ in records]
     assert alone(anonymous_page(1)) != article(1)
@@ -97,7 +111,7 @@ def test_a_template_finds_the_article_where_one_page_alone_does_not(spark, any_s
 
 def test_odd_rows_and_a_host_of_copies_keep_their_text(spark):
     long = [prose(20, n) for n in range(5000)]
-    records = [(1, None, None), (2, "", ""), (3, "no url", "bare text"), (4, None, paragraphs(long))]
+    records = [(1, None, None), (2, "", ""), (3, "/", "bare text"), (4, None, paragraphs(long))]
     records += [(5, "http://copies.example.org", semantic_page(5))] * 6 + [(None, "x", "x")]
     pages = small_table(spark, records, PAGES)
     pages = pages.withColumns(dict.fromkeys([*CLASHING, "text"], pages["url"]))

@@ -89,12 +89,14 @@ def contamination_report(docs: DataFrame, leaks: Leaks) -> DataFrame:
     verbatim = leaks.matches.where("is_verbatim")
     places = F.explode(F.sequence("start", F.col("start") + F.col("length") - 1))
     hit_words = verbatim.select("doc_id", places.alias("place")).groupBy("doc_id")
-    items = join_skewed(verbatim.select("doc_id", "probe"), leaks.items, ["probe"]).groupBy("doc_id")
+    probes = verbatim.select("doc_id", "probe")
+    items = join_skewed(probes.distinct(), leaks.items, ["probe"], skewed_like=probes)
+    item_ids = F.sort_array(F.collect_set("item_id")).alias("item_ids")
     findings = (
         leaks.matches.groupBy("doc_id")
         .agg(F.max("containment").alias("containment"))
         .join(hit_words.agg(F.count_distinct("place").alias("n_hit")), "doc_id", "left")
-        .join(items.agg(F.sort_array(F.collect_set("item_id")).alias("item_ids")), "doc_id", "left")
+        .join(items.groupBy("doc_id").agg(item_ids), "doc_id", "left")
     )
     sizes = map_batches(texts_of(docs), _word_counts, "doc_id bigint, n_words bigint")
     return sizes.join(findings, "doc_id", "left").select(

@@ -2,13 +2,14 @@
 
 import math
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 
 
 @dataclass(frozen=True)
 class IsolationForest:
-    """Complete binary trees as arrays of trees by nodes, where node ``n`` leads to ``2n``, ``2n + 1``.
+    """Complete binary trees, one per line. Node ``n`` leads to the nodes ``2n`` and ``2n + 1``.
 
     A node cuts ``feature`` at ``cut``, and its sample spanned ``low`` to ``high`` there. ``cost``
     is what passing the node adds to a path: 1 for a cut, the expected rest of the way for a leaf,
@@ -23,12 +24,13 @@ class IsolationForest:
     usual_length: float
 
     @classmethod
-    def fit(cls, points: np.ndarray, trees: int, rows_per_tree: int, seed: int) -> "IsolationForest":
+    def fit(cls, points: np.ndarray, trees: int, rows_per_tree: int, seed: int) -> Self:
         random = np.random.default_rng(seed)
         rows = min(rows_per_tree, len(points))
         first_leaf = 2 ** math.ceil(math.log2(max(rows, 2)))
         feature = np.zeros((trees, 2 * first_leaf), np.intp)
-        cut, low, high, cost = (np.full(feature.shape, fill) for fill in (np.inf, -np.inf, np.inf, 0.0))
+        cut, low, high = (np.full(feature.shape, sign * np.inf) for sign in (1, -1, 1))
+        cost = np.zeros(feature.shape)
         for tree in range(trees):
             pending = [(1, points[random.choice(len(points), rows, replace=False)])]
             while pending:
@@ -54,7 +56,8 @@ class IsolationForest:
         """
         total, rows = np.zeros(len(points)), np.arange(len(points))
         depth = self.cost.shape[1].bit_length() - 1
-        for feature, cut, low, high, cost in zip(self.feature, self.cut, self.low, self.high, self.cost):
+        trees = zip(self.feature, self.cut, self.low, self.high, self.cost)
+        for feature, cut, low, high, cost in trees:
             node, goes_on = np.ones(len(points), np.intp), np.ones(len(points))
             for _ in range(depth):
                 total += goes_on * cost[node]

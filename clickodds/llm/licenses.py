@@ -1,9 +1,9 @@
 """Finding licence notices with a paragraph classifier, all within the JVM.
 
-A paragraph's features are those of its words and word pairs that notices use. A multinomial logistic
-regression, fitted by MLlib on varied notices, names a family, an unknown licence or none. Its
-probabilities are calibrated on held-out examples, and a family only stands if the paragraph also
-contains one of that family's templates. Scanning uses nothing but DataFrame functions.
+A paragraph's features are those of its words and word pairs that notices use. A multinomial
+logistic regression, fitted by MLlib on varied notices, names a family, an unknown licence or none.
+Its probabilities are calibrated on held-out examples, and a family only stands if the paragraph
+also contains one of that family's templates. Scanning uses nothing but DataFrame functions.
 """
 
 import json
@@ -61,7 +61,8 @@ class LicenseClassifier:
     def logits(self, paragraphs: DataFrame) -> DataFrame:
         """Add the array ``logits`` to rows with a ``PLACE`` and ``features``."""
         rows = [{"feature": feature, "weights": row} for feature, row in self.weights.items()]
-        weights = _constants(paragraphs.sparkSession, rows, "feature: string, weights: array<double>")
+        fields = "feature: string, weights: array<double>"
+        weights = _constants(paragraphs.sparkSession, rows, fields)
         sums = [
             F.coalesce(F.sum(F.col("weights")[index]), F.lit(0.0)) + intercept
             for index, intercept in enumerate(self.intercepts)
@@ -76,9 +77,10 @@ class LicenseClassifier:
     def predict(self, paragraphs: DataFrame) -> DataFrame:
         """Add the likeliest class as ``predicted``, and its probability as ``confidence``."""
         top = F.array_max("logits")
+        winner = F.array_position("logits", top).cast("int")
         return self.logits(paragraphs).select(
             *paragraphs.columns,
-            F.get(F.lit(list(CLASSES)), F.array_position("logits", top).cast("int") - 1).alias("predicted"),
+            F.element_at(F.lit(list(CLASSES)), winner).alias("predicted"),
             F.exp(_log_chance(top, self.temperature)).alias("confidence"),
         )
 
@@ -88,8 +90,8 @@ def find_notices(docs: DataFrame, settings: ScanSettings = ScanSettings()) -> Da
     classifier's ``confidence`` and the ``similarity`` to the predicted family's nearest template.
 
     The licence is unknown if the classifier says so, is unsure, or is not confirmed by a template;
-    such a paragraph counts only if it has a word for a licence.
-    Rows that repeat an id are one document, whose paragraphs are matched by their number.
+    such a paragraph counts only if it has a word for a licence. Rows that repeat an id are one
+    document, whose paragraphs are matched by their number.
     """
     spark = docs.sparkSession
     sentences = _sentences(spark)
@@ -103,10 +105,11 @@ def find_notices(docs: DataFrame, settings: ScanSettings = ScanSettings()) -> Da
         .agg(F.collect_list("features").alias("templates"))
     )
     shares = F.transform(
-        "templates", lambda template: F.size(F.array_intersect(template, "features")) / F.size(template)
+        "templates", lambda own: F.size(F.array_intersect(own, "features")) / F.size(own)
     )
     similarity = F.coalesce(F.array_max(shares), F.lit(0.0))
-    stands = (F.col("confidence") >= classifier.min_confidence) & (similarity >= settings.min_similarity)
+    is_sure = F.col("confidence") >= classifier.min_confidence
+    stands = is_sure & (similarity >= settings.min_similarity)
     return (
         classifier.predict(paragraphs)
         .where(F.col("predicted") != NO_LICENSE)
@@ -150,7 +153,7 @@ def _paragraphs(docs: DataFrame) -> DataFrame:
 
 
 def _features(paragraphs: DataFrame, vocabulary: list[str] | None = None) -> DataFrame:
-    """Replace ``text`` by its sorted ``features``. A row without any is left out: it is no notice."""
+    """Replace ``text`` by its sorted ``features``. A row without any is no notice, and goes."""
     spelled = F.replace(F.lower("text"), F.lit("licenc"), F.lit("licens"))
     keys = [name for name in paragraphs.columns if name != "text"]
     words = paragraphs.select(*keys, F.split(spelled, SEPARATORS).alias("words"))
@@ -198,10 +201,10 @@ def _examples(sentences: DataFrame, paragraphs: DataFrame, settings: ScanSetting
 
     A variant lacks a tenth of its sentence's features and has some stray words instead.
     """
-    ordinary = sorted({word for text in notices.NEAR_MISSES for word in text.split() if word.islower()})
+    ordinary = sorted(set(filter(str.islower, " ".join(notices.NEAR_MISSES).split())))
 
     def drawn(features: Column, percent: int) -> Column:
-        return F.filter(features, lambda each: F.pmod(F.xxhash64("example", each), F.lit(100)) < percent)
+        return F.filter(features, lambda each: F.abs(F.xxhash64("example", each) % 100) < percent)
 
     pairs = F.filter("features", lambda feature: feature.contains(" "))
     strays = drawn(F.array_except(F.lit(ordinary), "features"), 4)
@@ -216,14 +219,16 @@ def _examples(sentences: DataFrame, paragraphs: DataFrame, settings: ScanSetting
     )
     plain = (
         paragraphs.where(~_speaks_of_licence() & (F.size(pairs) * 4 < F.size("features")))
-        .select(F.xxhash64(*PLACE, F.lit(settings.seed)).alias("example"), F.lit(NO_LICENSE), "features")
+        .withColumn("example", F.xxhash64(*PLACE, F.lit(settings.seed)))
+        .select("example", F.lit(NO_LICENSE), "features")
         .orderBy("example")
         .limit(settings.max_corpus_examples)
     )
     label = F.array_position(F.lit(list(CLASSES)), F.col("family")).cast("int") - 1
     labelled = whole.union(torn).union(plain).toDF("example", "family", "features")
     # A few thousand rows at most, which one task fits faster than many.
-    return materialize(labelled.withColumn("label", label).repartition(1).sortWithinPartitions("example", "label"))
+    together = labelled.withColumn("label", label).repartition(1)
+    return materialize(together.sortWithinPartitions("example", "label"))
 
 
 def _train(examples: DataFrame, settings: ScanSettings) -> LicenseClassifier:
@@ -254,13 +259,14 @@ def _train(examples: DataFrame, settings: ScanSettings) -> LicenseClassifier:
         .agg(F.percentile(false_confidence, 1 - settings.max_false_rate))
         .first()
     )
-    return replace(fitted, temperature=temperature, min_confidence=max(needed, fitted.min_confidence))
+    min_confidence = max(needed, fitted.min_confidence)
+    return replace(fitted, temperature=temperature, min_confidence=min_confidence)
 
 
 def _log_chance(logit: Column, temperature: float) -> Column:
     """The log of the softmax probability of one of the ``logits``."""
-    odds = F.aggregate("logits", F.lit(0.0), lambda total, x: total + F.exp((x - logit) / temperature))
-    return -F.log(odds)
+    odds = F.transform("logits", lambda other: F.exp((other - logit) / temperature))
+    return -F.log(F.aggregate(odds, F.lit(0.0), lambda total, term: total + term))
 
 
 def _constants(spark: SparkSession, rows: list[dict], fields: str) -> DataFrame:

@@ -158,7 +158,7 @@ def train_masked_model(docs: DataFrame, training: Training = Training()) -> Mask
 
 
 def _word_keys(words: Words, shapes: int) -> np.ndarray:
-    """Positive word hashes, whose remainder by ``shapes`` depends on the first and last two bytes."""
+    """Positive word hashes, whose remainder by ``shapes`` hashes the first and last two bytes."""
     data = np.frombuffer(words.raw, np.uint8)
     ends = np.zeros((len(words), 8), np.uint8)
     ends[:, 0], ends[:, 1] = data[words.starts], data[words.stops - 1]

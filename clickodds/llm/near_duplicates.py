@@ -154,7 +154,7 @@ def _pair_with_pivots(members: DataFrame, count: int) -> tuple[DataFrame, DataFr
     ranked = crowded.withColumn("nth", F.row_number().over(order))
     chosen = materialize(ranked.where(F.col("nth") <= count).drop("nth"))
     pivots = members.where(F.col("n_members") <= max(SMALL_GROUP, count)).union(chosen)
-    pivots = pivots.select("group", F.struct("doc_id", "size", "reach", "component_id").alias("pivot"))
+    pivots = pivots.selectExpr("group", "struct(doc_id, size, reach, component_id) AS pivot")
     pairs = (
         join_skewed(members, pivots, ["group"])
         .where("component_id != pivot.component_id AND size <= pivot.reach AND pivot.size <= reach")
@@ -214,7 +214,8 @@ def _sketch_rows(similarity: Similarity, batch: pa.RecordBatch) -> Columns:
     shingles, owners, sizes = _shingle_sets(batch["text"], similarity.shingle_words)
     sketches = fast_sketches(shingles, owners, len(sizes), bands * width)
     band = np.arange(len(sizes) * bands)
-    buckets = tagged(hash_runs(mix(sketches.ravel()), band * width, (band + 1) * width), band % bands)
+    contents = hash_runs(mix(sketches.ravel()), band * width, (band + 1) * width)
+    buckets = tagged(contents, band % bands)
     return {
         "doc_id": batch["doc_id"],
         "digest": batch["digest"],

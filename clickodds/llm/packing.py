@@ -54,7 +54,8 @@ def assign_sequences(pieces: DataFrame, capacity: int) -> DataFrame:
         histogram[size] = count
 
     ranked = TableOrder(stored, ["length", "doc_id", "piece"]).numbered("sequence_id")
-    placed = ranked.withColumn("sequence_id", _sequence_at(plan_sequences(histogram), "sequence_id"))
+    plan = plan_sequences(histogram)
+    placed = ranked.withColumn("sequence_id", _sequence_at(plan, rank="sequence_id"))
     earlier = (
         Window.partitionBy("sequence_id")
         .orderBy("doc_id", "piece", "length")
@@ -64,8 +65,9 @@ def assign_sequences(pieces: DataFrame, capacity: int) -> DataFrame:
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """One row per sequence: its ``ids`` and ``length``, and its pieces' ``doc_ids`` and ``offsets``."""
+    """Per sequence: its ``ids`` and ``length``, and its pieces' ``doc_ids`` and ``offsets``."""
     members = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
+    joined = F.aggregate("members.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     return (
         placed.groupBy("sequence_id")
         .agg(members.alias("members"), F.sum("length").alias("length"))
@@ -74,7 +76,7 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
             "length",
             F.col("members.doc_id").alias("doc_ids"),
             F.col("members.offset").alias("offsets"),
-            F.aggregate("members.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            joined.alias("ids"),
         )
     )
 

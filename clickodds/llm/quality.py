@@ -144,7 +144,8 @@ def fit_quality_model(
     ``labels`` has ``doc_id`` and ``quality``, 1 for good and 0 for bad. Other values and nulls are
     no label, and a document with both labels is bad.
     """
-    verdicts = labels.where("quality IN (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("good"))
+    by_document = labels.where("quality IN (0, 1)").groupBy("doc_id")
+    verdicts = by_document.agg(F.min("quality").alias("good"))
     passing = statistics.where("NOT base_failed")
     labelled = materialize(passing.join(verdicts, "doc_id"))
     sample = _sample(labelled.where("good = 1"), settings) or _sample(passing, settings)

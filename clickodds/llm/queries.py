@@ -1,6 +1,6 @@
 """The corpus operators with their standard settings, as functions of a session and a data folder.
 
-Each returns checkable figures and digests of the operator's real output, for every row of its table.
+Each returns its operator's output, or figures and digests of it, for every row of its table.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession

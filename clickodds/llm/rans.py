@@ -82,9 +82,8 @@ def encode(ids: np.ndarray) -> CodedRun:
         quotient, remainder = np.divmod(np.where(is_full, states >> WORD_BITS, states), frequency)
         states = (quotient << PRECISION) + remainder + first_slot[symbol]
     word_offsets = offsets_of(written.sum(axis=(1, 2)))[:-1]
-    return CodedRun(
-        len(ids), symbols, frequencies, states.ravel(), word_offsets, _checksums(ids), words[written]
-    )
+    table, checkpoints = (symbols, frequencies), (states.ravel(), word_offsets)
+    return CodedRun(len(ids), *table, *checkpoints, _checksums(ids), words[written])
 
 
 def decode(run: CodedRun, start: int, stop: int) -> np.ndarray:

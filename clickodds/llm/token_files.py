@@ -100,7 +100,7 @@ def _segment(documents: list[tuple[int, np.ndarray]], part_offset: int) -> Colum
         "last_doc_id": [documents[-1][0]],
         "documents": [listing],
         "documents_crc32": [zlib.crc32(listing)],
-        **{name: [getattr(run, name).astype(kind).tobytes()] for name, kind in STORED_TYPES.items()},
+        **{key: [getattr(run, key).astype(kind).tobytes()] for key, kind in STORED_TYPES.items()},
     }
 
 

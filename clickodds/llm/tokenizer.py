@@ -68,7 +68,8 @@ class TextEncoder:
 
         def spelled(text: str) -> str:
             text = normalizer.normalize_str(text) if normalizer else text
-            return "".join(part for part, _ in splitter.pre_tokenize_str(text)) if splitter else text
+            parts = splitter.pre_tokenize_str(text) if splitter else [(text, None)]
+            return "".join(part for part, _ in parts)
 
         letters = filter(LATIN_WORD.fullmatch, map(chr, range(256)))
         space = spelled(" a").removesuffix(spelled("a"))
@@ -82,7 +83,8 @@ class TextEncoder:
         data, text_bytes = from_binaries(texts, np.uint8)
         at = 1 + np.flatnonzero(np.frombuffer(data[1:-1].tobytes().translate(MAY_END_WORD), bool))
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[at] = np.where(data[at] == SPACE, OPENS_WORD[data[at + 1]], ASCII_LETTER[data[at - 1]])
+        before_word, after_word = OPENS_WORD[data[at + 1]], ASCII_LETTER[data[at - 1]]
+        is_cut[at] = np.where(data[at] == SPACE, before_word, after_word)
         is_cut[text_bytes] = True
         cuts = np.flatnonzero(is_cut)
         words = to_binaries(data, cuts).view(pa.large_string()).dictionary_encode()

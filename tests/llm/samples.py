@@ -30,7 +30,8 @@ LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 def words(count: int, seed: int) -> list[str]:
     chooser = random.Random(seed)
-    return ["".join(chooser.choices("aeioubdgklmnprst", k=chooser.randint(2, 9))) for _ in range(count)]
+    lengths = (chooser.randint(2, 9) for _ in range(count))
+    return ["".join(chooser.choices("aeioubdgklmnprst", k=length)) for length in lengths]
 
 
 def prose(count: int, seed: int) -> str:

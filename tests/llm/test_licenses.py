@@ -10,7 +10,8 @@ from tests.support import data_dir, physical_plan, rows
 HELD_OUT = {
     "Our code is offered to everyone under the MIT licence.": "MIT",
     "// Permission is hereby granted, free of charge, to any person obtaining\n// a copy of this "
-    'software and associated documentation files (the\n// "Software"), to deal in the Software.': "MIT",
+    'software and associated documentation files (the\n// "Software"), '
+    "to deal in the Software.": "MIT",
     "The toolkit ships under the Apache License Version 2.0, see LICENSE.": "Apache",
     "You may share it according to the GNU General Public License.": "GPL",
     "# SPDX-License-Identifier: GPL-2.0-or-later": "GPL",

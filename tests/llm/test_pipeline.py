@@ -25,9 +25,11 @@ def folder(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("corpus")
     texts = {n: f"{text}\n{FOOTER}" if n < 10 else text for n, text in enumerate(CLEAN)}
     docs = documents(spark, texts | PLANTED | dict(enumerate(ODD_TEXTS[:4] + ODD_TEXTS[5:], 50)))
+    docs = awkward(docs.union(docs.where("doc_id = 3")))
+    labels = [(number, int(number < 40)) for number in range(41)]
     tables = {
-        "documents": awkward(docs.union(docs.where("doc_id = 3"))).withColumn("n_chars", F.length("text")),
-        "labels": small_table(spark, [(n, int(n < 40)) for n in range(41)], "doc_id bigint, quality int"),
+        "documents": docs.withColumn("n_chars", F.length("text")),
+        "labels": small_table(spark, labels, "doc_id bigint, quality int"),
         "benchmark": small_table(spark, [(1, ITEM)], "item_id bigint, text string"),
     }
     for name, table in tables.items():

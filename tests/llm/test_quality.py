@@ -6,7 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickodds.llm.isolation_forest import IsolationForest, usual_path_length
-from clickodds.llm.quality import ForestSettings, drop_low_quality, fit_quality_model, rule_statistics
+from clickodds.llm.quality import (
+    ForestSettings,
+    drop_low_quality,
+    fit_quality_model,
+    rule_statistics,
+)
 from clickodds.llm.queries import quality_verdicts
 from clickodds.session import small_table
 from clickodds.sources.tables import read_table
@@ -55,7 +60,8 @@ def test_paths_are_short_for_outliers_and_of_the_usual_length_otherwise():
 
 def test_kinds_of_junk_that_nobody_labelled_are_rejected_too(spark):
     # The junk is made up for the test.
-    junk = [" | ".join(words(200, 1)), "### ".join(words(200, 2)), "!! ".join(words(200, 3)).upper()]
+    shouting = "!! ".join(words(200, 3)).upper()
+    junk = [" | ".join(words(200, 1)), "### ".join(words(200, 2)), shouting]
     docs = documents(spark, [*CLEAN, *junk, None, "too short"])
     docs = awkward(docs.union(docs.where("doc_id = 0")))
     verdicts = [*((n, 1) for n in range(50)), (60, 0), (60, 1), (61, None), (None, 0), (999, 0)]

@@ -72,7 +72,8 @@ def test_damage_is_found_in_its_own_block_and_spares_the_others():
     damaged = replace(run, words=words)
     with pytest.raises(rans.DamagedData, match="block 1"):
         rans.decode(damaged, 0, len(ids))
-    assert np.array_equal(rans.decode(damaged, 2 * rans.BLOCK_IDS, len(ids)), ids[-rans.BLOCK_IDS :])
+    last = 2 * rans.BLOCK_IDS
+    assert np.array_equal(rans.decode(damaged, last, len(ids)), ids[last:])
 
 
 def test_files_give_back_every_document_in_order(spark, output):
@@ -85,7 +86,7 @@ def test_files_give_back_every_document_in_order(spark, output):
     tokenizer, order = Tokenizer.from_file(vocabulary), sorted([*by_id, 0])
     ids = [np.array(library_ids(tokenizer, by_id[doc_id], 1), "<u4") for doc_id in order]
     starts = accumulate(map(len, ids), initial=0)
-    expected = [(key, start, len(own), own.tobytes()) for key, start, own in zip(order, starts, ids)]
+    expected = [(key, at, len(own), own.tobytes()) for key, at, own in zip(order, starts, ids)]
     assert rows(read_token_files(spark, output)) == expected
     assert rows(read_token_files(spark, output, (order[7] - 1, order[9]))) == expected[7:10]
 

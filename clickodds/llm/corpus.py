@@ -20,12 +20,6 @@ def texts_of(docs: DataFrame) -> DataFrame:
     )
 
 
-def as_lookup(verdicts: DataFrame) -> DataFrame:
-    """Store verdicts, and broadcast them if they measure small, so that no text has to move."""
-    stored = materialize(verdicts)
-    return F.broadcast(stored) if fits_broadcast(stored) else stored
-
-
 def keep_documents(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``doc_id`` is in ``chosen``."""
     return _filter_by_id(docs, chosen, "left_semi")
@@ -37,5 +31,7 @@ def drop_documents(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def _filter_by_id(docs: DataFrame, listed: DataFrame, how: str) -> DataFrame:
-    ids = as_lookup(listed.select("doc_id").distinct())
+    """The ids are broadcast if they measure small, so that no text has to move."""
+    ids = materialize(listed.select("doc_id").distinct())
+    ids = F.broadcast(ids) if fits_broadcast(ids) else ids
     return docs.join(ids, docs["doc_id"] == ids["doc_id"], how)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickodds.llm.batches import Columns, count_between, expand, map_batches, offsets_of, to_lists
-from clickodds.llm.corpus import as_lookup, identified, texts_of
+from clickodds.llm.corpus import identified, texts_of
 from clickodds.llm.words import Words, byte_class, hash_runs, mix, tagged
 from clickodds.operators.skew import join_skewed
 from clickodds.sources.scratch import materialize
@@ -86,7 +86,7 @@ def drop_recurring_lines(
     null and empty ones included, are not touched.
     """
     found = recurring_lines(docs, tree)
-    dropped = as_lookup(
+    dropped = (
         (found.where(~F.col("is_first")) if keep_first else found)
         .groupBy("doc_id", "text_key")
         .agg(F.collect_set("line").alias("lines"))
@@ -144,8 +144,8 @@ def _parse(tree: TemplateTree, batch: pa.RecordBatch) -> Columns:
 
 
 def _generalize(lines: DataFrame, min_variants: int) -> DataFrame:
-    """The ``template`` of each ``shape`` that has enough recurring fields to be an instance of one."""
-    lines = lines.where(F.col("needed") < F.size("fields")).select("leaf", "shape", "needed", "fields")
+    """The ``template`` of each ``shape`` that has enough recurring fields."""
+    lines = lines.where("needed < size(fields)").select("leaf", "shape", "needed", "fields")
     leaves = lines.groupBy("leaf").agg(F.count_distinct("shape").alias("variants"))
     busy = materialize(leaves.where(F.col("variants") >= min_variants).select("leaf"))
     shapes = materialize(join_skewed(lines, busy, ["leaf"]).distinct())

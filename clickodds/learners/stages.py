@@ -15,7 +15,7 @@ from pyspark.ml.util import (
     MLReader,
     MLWritable,
 )
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickodds.operators.preparation import missing_filler
@@ -32,22 +32,19 @@ def numeric_vector(columns: Sequence[str]) -> list[Transformer]:
 
 
 def fit_category_indexer(
-    rows: DataFrame, columns: Sequence[str], max_levels: int, min_rows: int
+    rows: DataFrame, columns: Sequence[str], min_rows: int
 ) -> StringIndexerModel:
-    """A stage that turns each category into ``<column>_level``, a number below ``max_levels``.
+    """A stage that turns each category into a number, ``<column>_level``.
 
-    The most common values get a level each. Values with fewer than ``min_rows`` rows would only be
-    memorized, so they share the last level with the values that training never saw.
+    Every value with ``min_rows`` rows gets a level of its own, however many there are. Rarer values
+    would only be memorized, so they share the last level with those that training never saw.
     """
-    by_frequency = Window.partitionBy("input").orderBy(F.desc("count"), "value")
     common = (
         rows.select(*(F.col(name).cast("string") for name in columns))
         .unpivot([], list(columns), "input", "value")
         .groupBy("input", "value")
         .count()
         .where(F.col("value").isNotNull() & (F.col("count") >= min_rows))
-        .withColumn("rank", F.row_number().over(by_frequency))
-        .where(F.col("rank") < max_levels)
         .select(*(F.when(F.col("input") == name, F.col("value")).alias(name) for name in columns))
     )
     return StringIndexer(

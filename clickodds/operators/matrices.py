@@ -4,15 +4,18 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-MAX_ROWS_PER_TASK = 2_000_000
+FEW_TASKS = 8
+MAX_ROWS_PER_TASK = 250_000
 
 
-def task_count(spark: SparkSession, row_count: int, min_rows_per_task: int) -> int:
-    """One task per core, unless that would make the tasks too small to pay off or too large."""
-    cores = spark.sparkContext.defaultParallelism
-    return max(2, min(cores, row_count // min_rows_per_task), row_count // MAX_ROWS_PER_TASK)
+def task_count(row_count: int, min_rows_per_task: int) -> int:
+    """A few tasks for a small table, and beyond that tasks of a fixed size.
+
+    The count follows from the rows alone, so a seeded model is the same on any cluster.
+    """
+    return max(2, min(FEW_TASKS, row_count // min_rows_per_task), row_count // MAX_ROWS_PER_TASK)
 
 
 def spread(table: DataFrame, row_count: int, min_rows_per_task: int) -> DataFrame:
@@ -20,7 +23,7 @@ def spread(table: DataFrame, row_count: int, min_rows_per_task: int) -> DataFram
 
     The layout depends on the ids alone, so seeded sampling repeats from run to run and on retries.
     """
-    tasks = task_count(table.sparkSession, row_count, min_rows_per_task)
+    tasks = task_count(row_count, min_rows_per_task)
     return table.repartition(tasks, "id").sortWithinPartitions("id")
 
 

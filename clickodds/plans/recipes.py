@@ -56,20 +56,19 @@ SHALLOW_TREES = BoostedTrees(
     column_sample=0.9,
     max_rounds=4000,
     patience=30,
-    trees_per_pass=10,
 )
 # MLlib grows trees level by level and has no L1 penalty. Depth 10, with up to 1024 leaves, stands
-# in for a cap of 1400 leaves, and a least leaf weight of 4 for an L1 penalty of 4.
+# in for a cap of 1400 leaves. An L1 penalty of 4 silences a leaf whose residuals sum to less, as
+# those of 40 clicks at a chance of a tenth do.
 DEEP_TREES = BoostedTrees(
     positive_weight=200,
     rate=0.3,
     depth=10,
-    min_leaf_weight=4.0,
+    min_leaf_rows=40,
     row_sample=0.9,
     column_sample=0.7,
     max_rounds=200,
     patience=25,
-    trees_per_pass=3,
     seed=99,
 )
 

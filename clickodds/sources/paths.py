@@ -4,7 +4,7 @@ import json
 import uuid
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 
 class SharedPath:
@@ -42,7 +42,15 @@ class SharedPath:
             stream.write(content)
         finally:
             stream.close()
-        if not self._files.rename(draft, self._path):
+        self._take(draft)
+
+    def take_over(self, draft: "SharedPath") -> None:
+        """Give this new name to a file that the same run has written."""
+        self._files.mkdirs(self._path.getParent())
+        self._take(draft._path)
+
+    def _take(self, draft: Any) -> None:
+        if self.exists() or not self._files.rename(draft, self._path):
             raise OSError(f"could not create {self._path.toString()}")
 
     def read_json(self) -> Any:
@@ -69,15 +77,3 @@ class TemporaryFolder(SharedPath):
     def remove(self) -> None:
         self._files.delete(self._path, True)
         self._files.cancelDeleteOnExit(self._path)
-
-
-class Checkpoint(SharedPath):
-    """The folder that Spark makes for a new checkpoint of a table, and that checkpointed table."""
-
-    def __init__(self, table: DataFrame):
-        self.table = table.checkpoint()
-        saved = self.table._jdf.queryExecution().analyzed().rdd()
-        super().__init__(table.sparkSession, saved.getCheckpointFile().get())
-
-    def remove(self) -> None:
-        self._files.delete(self._path, True)

@@ -9,7 +9,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from clickodds.sources.parquet import write_table
-from clickodds.sources.paths import Checkpoint, TemporaryFolder
+from clickodds.sources.paths import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -24,21 +24,11 @@ def checkpoint_root(spark: SparkSession) -> str:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="clickodds-")
+    if context.getCheckpointDir() is None:
         context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
-@contextmanager
-def checkpointed(table: DataFrame) -> Iterator[DataFrame]:
-    """A table without its lineage for the length of a block, with its partitions and row order."""
-    checkpoint_root(table.sparkSession)
-    checkpoint = Checkpoint(table)
-    try:
-        yield checkpoint.table
-    finally:
-        checkpoint.remove()
-
-
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder that lasts as long as the ``scratch_scope``, or else the application."""
     folder = TemporaryFolder(spark, checkpoint_root(spark))

@@ -1,16 +1,18 @@
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml.regression import DecisionTreeRegressor
+from pyspark import SparkContext
+from pyspark.ml.classification import GBTClassifier
 
 from clickodds.learners.base import Model
-from clickodds.learners.boosting import BoostedTrees, EarlyStopping, tree_sum
+from clickodds.learners.boosting import BoostedTrees, EarlyStopping, auc_by_round, tree_sum
 from clickodds.learners.forest import Forest
 from clickodds.learners.linear import CategoryLogistic, Logistic, NaiveBayes
 from clickodds.learners.network import EmbeddingNetwork
 from clickodds.learners.network_layers import Adam, Layers
-from clickodds.learners.stages import numeric_vector, through
+from clickodds.learners.stages import fit_category_indexer, numeric_vector, through
 from clickodds.learners.svm import KernelSvm
+from clickodds.operators.matrices import spread
 from clickodds.operators.preparation import Predictors
 from clickodds.operators.splits import split_at_random
 from tests.support import exact_logistic, pair_auc
@@ -18,7 +20,7 @@ from tests.support import exact_logistic, pair_auc
 NUMBERS = Predictors(("x", "y"))
 CATEGORIES = Predictors(("kind", "noise"), ("kind", "noise"))
 MIXED = Predictors(("x", "kind"), ("kind",))
-SMALL_BOOSTER = {"rate": 0.2, "depth": 3, "patience": 6, "max_rounds": 14, "trees_per_pass": 4}
+SMALL_BOOSTER = {"rate": 0.2, "depth": 3, "patience": 6, "max_rounds": 14}
 LEARNERS = {
     "boosting": (BoostedTrees(**SMALL_BOOSTER, row_sample=0.7), MIXED),
     "forest": (Forest(trees=5, depth=5), NUMBERS),
@@ -69,7 +71,8 @@ def test_a_loaded_model_scores_alike_even_unseen_and_missing_values(spark, fitte
     assert (loaded.predictors, loaded.report) == (model.predictors, model.report)
 
 
-def test_a_fit_does_not_depend_on_the_layout_of_its_rows(spark, fitted):
+def test_a_fit_depends_on_neither_the_cores_nor_the_layout_of_rows(spark, fitted, monkeypatch):
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 40)
     learner, model = fitted
     jumbled = spark.createDataFrame(ring(1200, seed=1).sample(frac=1, random_state=0))
     again = learner.fit(jumbled.repartition(5), model.predictors)
@@ -115,26 +118,70 @@ def test_boosting_keeps_exactly_the_trees_up_to_its_best_round(spark):
 
 
 def test_boosting_survives_the_loss_of_all_cached_rows(spark, monkeypatch):
-    table, observe = spark.createDataFrame(ring(600, seed=4)), EarlyStopping.observe
+    table, fit = spark.createDataFrame(ring(600, seed=4)), GBTClassifier.fit
     learner = BoostedTrees(**SMALL_BOOSTER, row_sample=0.7)
     undisturbed = learner.fit(table, NUMBERS).report
 
-    def observe_and_lose_the_cache(stopping, aucs):
-        observe(stopping, aucs)
+    def lose_the_cache():
         for blocks in spark.sparkContext._jsc.getPersistentRDDs().values():
             blocks.unpersist(True)
 
-    monkeypatch.setattr(EarlyStopping, "observe", observe_and_lose_the_cache)
-    monkeypatch.setattr("clickodds.learners.boosting.PASSES_PER_CHECKPOINT", 2)
+    def fit_between_losses(grower, rows):
+        lose_the_cache()
+        booster = fit(grower, rows)
+        lose_the_cache()
+        return booster
+
+    monkeypatch.setattr(GBTClassifier, "fit", fit_between_losses)
     assert learner.fit(table, NUMBERS).report == undisturbed
 
 
-def test_a_thousand_trees_make_one_stage(spark):
-    table = through(numeric_vector(["x"]), spark.createDataFrame(ring(50, seed=1)))
-    tree = DecisionTreeRegressor(maxDepth=2).fit(table)
-    models = (tree, tree_sum(spark, [tree] * 1000, 1 / 1000))
-    alone, summed = (model.transform(table).agg({"prediction": "max"}).first() for model in models)
-    assert summed == pytest.approx(alone)
+def test_each_tree_is_fitted_at_the_rate_to_the_gradients_left_before_it(spark, monkeypatch):
+    """With one binary predictor, a leaf's margin follows a recursion that is easily worked out."""
+    monkeypatch.setattr(EarlyStopping, "best_round", property(lambda stopping: len(stopping.aucs)))
+    table = ring(800, seed=5).assign(x=lambda rows: (rows["kind"] < 3).astype(float))
+    learner = BoostedTrees(rate=0.05, depth=1, max_rounds=4, patience=9, positive_weight=3)
+    model = learner.fit(spark.createDataFrame(table), Predictors(("x",)))
+    scored = model.score(split_at_random(spark.createDataFrame(table), key="id")).toPandas()
+    for _, leaf in scored[scored["split"] == "fit"].groupby("x"):
+        sign, weights = 2 * leaf["label"] - 1, 1 + 2 * leaf["label"]
+        margin = np.average(sign, weights=weights)
+        for _ in range(3):
+            margin += 0.05 * np.average(4 * sign / (1 + np.exp(2 * sign * margin)), weights=weights)
+        assert leaf["pred"].to_numpy() == pytest.approx(1 / (1 + np.exp(-2 * margin)), abs=1e-12)
+
+
+def test_boosting_goes_on_until_its_patience_runs_out(spark, monkeypatch):
+    monkeypatch.setattr("clickodds.learners.boosting.SETTLING_DISTANCE", 0)
+    learner = BoostedTrees(rate=0.1, depth=1, max_rounds=200, patience=2)
+    report = learner.fit(spark.createDataFrame(ring(3000, seed=4)), NUMBERS).report
+    assert len(report["valid_aucs"]) == report["best_round"] + 2 > 6
+
+
+def test_the_auc_of_every_round_is_that_of_the_trees_so_far(spark, monkeypatch):
+    monkeypatch.setattr("clickodds.learners.boosting.ROUNDS_PER_MEASUREMENT", 2)
+    table = through(numeric_vector(["x", "y"]), spark.createDataFrame(ring(300, seed=1)))
+    booster = GBTClassifier(maxIter=5, maxDepth=2).fit(table)
+    prefixes = (tree_sum(booster, 0, rounds).transform(table) for rounds in range(1, 6))
+    scored = (prefix.select("label", "prediction").toPandas() for prefix in prefixes)
+    expected = [pair_auc(rows["label"], rows["prediction"].round(12)) for rows in scored]
+    assert np.concatenate(list(auc_by_round(booster, table, 5))) == pytest.approx(expected)
+
+
+def test_every_frequent_category_gets_a_level_however_many_there_are(spark):
+    kinds = np.r_[np.arange(12_000) % 160, 999]
+    table = pd.DataFrame({"id": range(len(kinds)), "kind": kinds, "label": kinds % 2})
+    indexer = fit_category_indexer(spark.createDataFrame(table), ["kind"], min_rows=10)
+    assert sorted(map(int, indexer.labelsArray[0])) == list(range(160))
+    learner = BoostedTrees(rate=0.2, depth=1, patience=1, max_rounds=2)
+    model = learner.fit(spark.createDataFrame(table), Predictors(("kind",), ("kind",)))
+    assert pair_auc(table["label"][:160], scores(spark, model, table[:160])) == 1
+
+
+def test_the_number_of_tasks_follows_from_the_rows_alone(spark, monkeypatch):
+    for cores in (1, 400):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        assert spread(spark.range(90), 90, min_rows_per_task=15).rdd.getNumPartitions() == 6
 
 
 def test_boosting_tells_a_missing_value_from_zero(spark):

@@ -32,6 +32,14 @@ class Version:
     path: str
     note: dict[str, Any]
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
+    @property
+    def number(self) -> int:
+        return int(VERSION_NAME.fullmatch(self.name)[1])
+
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
@@ -49,9 +57,9 @@ class OutputFolder:
     def newest_first(self) -> Iterator[Version]:
         """The finished versions."""
         for number in reversed(self._numbers()):
-            marker = SharedPath(self.spark, f"{self._path_of(number)}/{FINISHED_MARKER}")
+            marker = SharedPath(self.spark, f"{self.path_of(number)}/{FINISHED_MARKER}")
             if marker.exists():
-                yield Version(self._path_of(number), marker.read_json())
+                yield Version(self.path_of(number), marker.read_json())
 
     def latest(self) -> Version:
         for version in self.newest_first():
@@ -62,7 +70,7 @@ class OutputFolder:
     def publish(self, **note: Any) -> Iterator[Version]:
         """Open the next version for writing; it counts only if the block ends without error."""
         with self._numbering:
-            version = Version(self._path_of(max(self._numbers(), default=0) + 1), note)
+            version = Version(self.path_of(max(self._numbers(), default=0) + 1), note)
             SharedPath(self.spark, version.path).create_folder()
         with scratch_scope():
             yield version
@@ -100,12 +108,12 @@ class OutputFolder:
         if not numbers:
             names = SharedPath(self.spark, self.root).child_names()
             numbers = sorted(int(match[1]) for match in map(VERSION_NAME.fullmatch, names) if match)
-        while numbers and SharedPath(self.spark, self._path_of(numbers[-1] + 1)).exists():
+        while numbers and SharedPath(self.spark, self.path_of(numbers[-1] + 1)).exists():
             numbers.append(numbers[-1] + 1)
         self._seen = numbers
         return numbers
 
-    def _path_of(self, number: int) -> str:
+    def path_of(self, number: int) -> str:
         return f"{self.root}/v{number:06d}"
 
 

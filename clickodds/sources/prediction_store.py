@@ -1,7 +1,7 @@
 """One store for the predictions of all models, laid out by model, fold and role."""
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
@@ -37,7 +37,8 @@ class StoredFile:
 class PredictionStore:
     """Each write is a version of whole files, and a file's newest finished version is in force.
 
-    Replacing a fold therefore rewrites no other fold and cannot be seen half done.
+    Replacing a fold therefore rewrites no other fold and cannot be seen half done. A version whose
+    note says ``staged`` waits until ``adopt`` puts it in force, together with its sister folds.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -64,13 +65,29 @@ class PredictionStore:
         with self.writing(predictions, **note) as version:
             return version
 
+    def find(self, signature: str) -> Version | None:
+        """The newest version written under a signature, whether or not it is in force."""
+        versions = self.folder.newest_first()
+        return next((each for each in versions if each.note.get("signature") == signature), None)
+
+    def adopt(self, model: str, versions: Sequence[Version]) -> None:
+        """In one step, make these versions all that is in force of a model."""
+        names = sorted(version.name for version in versions)
+        held = [stored for file, stored in self.contents().items() if file.model == model]
+        if {stored.version.name for stored in held} != set(names):
+            with self.folder.publish(files=[], adopted={model: names}):
+                pass
+
     def contents(self) -> dict[PredictionFile, StoredFile]:
         """The files in force, from the versions' notes alone."""
-        files = {}
+        files, adopted = {}, {}
         for version in self.folder.newest_first():
+            adopted = version.note.get("adopted", {}) | adopted
             for entry in version.note["files"]:
                 file = PredictionFile(entry["model"], entry["fold"], entry["role"])
-                files.setdefault(file, StoredFile(version, entry["run_no"]))
+                chosen = adopted.get(file.model)
+                if not version.note.get("staged") if chosen is None else version.name in chosen:
+                    files.setdefault(file, StoredFile(version, entry["run_no"]))
         return files
 
     def read(self) -> DataFrame:

@@ -1,7 +1,7 @@
 """Group statistics kept on disk, so that new clicks need no second look at old logs."""
 
 from collections.abc import Sequence
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,20 +10,25 @@ from clickodds.functions.logic import all_known
 from clickodds.functions.times import time_parts
 from clickodds.operators.features import Statistic
 from clickodds.operators.group_features import by_keys, group_table
-from clickodds.operators.skew import attach
-from clickodds.session import run_together
+from clickodds.operators.skew import attach, measured_bytes
+from clickodds.session import BROADCAST_BYTES, run_together
 from clickodds.sources.batch_tables import KeyedTable
+from clickodds.sources.buckets import BUCKET, in_buckets, rows_with_keys
 from clickodds.sources.folders import OutputFolder
 from clickodds.sources.parquet import write_table
 from clickodds.sources.scratch import materialize
 
 
 class StoredGroupStats:
-    """One table per set of keys, computed from one log and looked up for later clicks."""
+    """One bucketed table per set of keys, computed from one log and looked up for later clicks."""
 
     def __init__(self, tables: dict[tuple[str, ...], DataFrame]):
         self.tables = tables
 
+    @cached_property
+    def _bytes(self) -> int:
+        return sum(map(measured_bytes, self.tables.values()))
+
     @classmethod
     def save(
         cls, clicks: DataFrame, statistics: Sequence[Statistic], output: str
@@ -33,7 +38,8 @@ class StoredGroupStats:
         with OutputFolder(spark, output).publish(keys=list(groups)) as version:
 
             def store(keys: tuple[str, ...]) -> DataFrame:
-                table = write_table(group_table(clicks, groups[keys]), version / _table_name(keys))
+                bucketed = in_buckets(group_table(clicks, groups[keys]), keys)
+                table = write_table(bucketed, version / _table_name(keys))
                 require_unique_keys(table, keys)
                 return table
 
@@ -47,8 +53,21 @@ class StoredGroupStats:
         return cls({keys: spark.read.parquet(version / _table_name(keys)) for keys in key_sets})
 
     def attach_to(self, clicks: DataFrame) -> DataFrame:
-        """The clicks with their calendar fields and each statistic, null for an unknown group."""
-        return attach(clicks.withColumns(time_parts()), self.tables)
+        """The clicks with their calendar fields and each statistic, null for an unknown group.
+
+        The tables are measured once. If they are too large to broadcast, only the rows that these
+        clicks ask for are taken from them, so a small batch moves little.
+        """
+        clicks = clicks.withColumns(time_parts())
+        if self._bytes <= BROADCAST_BYTES.get(clicks.sparkSession):
+            for keys, table in self.tables.items():
+                clicks = clicks.join(F.broadcast(table.drop(BUCKET)), list(keys), "left")
+            return clicks
+        asked_for = {}
+        for keys, table in self.tables.items():
+            wanted = clicks.select(*keys).distinct()
+            asked_for[keys] = materialize(rows_with_keys(table, wanted, keys).drop(BUCKET))
+        return attach(clicks, asked_for)
 
 
 def require_unique_keys(table: DataFrame, keys: Sequence[str]) -> None:

@@ -1,13 +1,17 @@
-"""Parquet tables that grow batch by batch, in which a batch that is delivered twice counts once."""
+"""Parquet tables that grow batch by batch, in which a batch that is delivered twice counts once.
+
+The newest version's note says which folders make up the table, so a reader opens no other note.
+"""
 
 from collections.abc import Sequence
 from functools import reduce
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from clickodds.operators.skew import fits_broadcast
+from clickodds.sources.buckets import BUCKET, in_buckets, rows_with_keys
 from clickodds.sources.folders import OutputFolder, Version
 
 BatchName = int | str
@@ -20,87 +24,87 @@ class BatchTable:
         self.spark = spark
         self.folder = OutputFolder(spark, root)
 
+    def last_note(self) -> dict[str, Any]:
+        """What was noted with the newest batch; nothing if there is none."""
+        return next((version.note for version in self.folder.newest_first()), {})
+
     def is_empty(self) -> bool:
-        return next(self.folder.newest_first(), None) is None
+        return not self.last_note()
 
     def has(self, batch: BatchName) -> bool:
         applied = (version.note["batch"] for version in self.folder.newest_first())
         return next(applied, -1) >= batch if isinstance(batch, int) else batch in applied
 
-    def last_written(self) -> DataFrame:
-        """The rows that the newest batch wrote."""
-        return self._scan([self.folder.latest()])
-
-    def _write(self, rows: DataFrame, batch: BatchName, **note: bool) -> None:
+    def _write(self, rows: DataFrame, batch: BatchName, **note: Any) -> None:
         with self.folder.publish(batch=batch, schema=rows.schema.jsonValue(), **note) as version:
             rows.write.parquet(version / "rows")
+            version.note["parts"] = self._parts_with(version, self.last_note().get("parts", []))
+
+    def _parts_with(self, version: Version, parts: list) -> list:
+        """What the table consists of once a new version has joined its earlier ``parts``."""
+        raise NotImplementedError
 
-    def _scan(self, versions: Sequence[Version]) -> DataFrame:
-        if not versions:
-            raise FileNotFoundError(f"no batch has been stored in {self.folder.root}")
-        reader = self.spark.read.schema(StructType.fromJson(versions[0].note["schema"]))
-        return reader.parquet(*(version / "rows" for version in versions))
+    def _scan(self, *paths: str) -> DataFrame:
+        schema = StructType.fromJson(self.folder.latest().note["schema"])
+        return self.spark.read.schema(schema).parquet(*paths)
 
 
 class AppendTable(BatchTable):
-    """The rows of all batches."""
+    """The rows of all batches. Its parts are ranges of versions, which only a stop interrupts."""
 
-    def append(self, rows: DataFrame, batch: BatchName) -> None:
+    def append(self, rows: DataFrame, batch: BatchName, **note: Any) -> None:
         if not self.has(batch):
-            self._write(rows, batch)
+            self._write(rows, batch, **note)
 
     def read(self) -> DataFrame:
-        return self._scan(list(self.folder.newest_first()))
+        numbers = (n for span in self.folder.latest().note["parts"] for n in range(*span))
+        return self._scan(*(f"{self.folder.path_of(number)}/rows" for number in numbers))
+
+    def _parts_with(self, version, parts):
+        start = parts.pop()[0] if parts and parts[-1][1] == version.number else version.number
+        return [*parts, [start, version.number + 1]]
 
 
 class KeyedTable(BatchTable):
-    """The newest row of each key.
+    """The newest row of each key. Its parts are folders with a level each, the newest first.
 
-    A batch writes only the rows that it changes. Every ``compact_every`` batches the whole table is
-    written once, so that a reader never has to merge more versions than that.
+    A batch writes only the rows that it changes. When ``compact_every`` parts have the same level,
+    they are merged into one of the next. So both the number of parts and the number of times that
+    a row is written again grow only with the logarithm of the number of batches.
     """
 
-    def __init__(
-        self, spark: SparkSession, root: str, keys: Sequence[str], compact_every: int = 16
-    ):
+    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], compact_every: int = 8):
         super().__init__(spark, root)
         self.keys = list(keys)
         self.compact_every = compact_every
 
     def upsert(self, changes: DataFrame, batch: BatchName) -> None:
         """Replace the rows of known keys and add the others; ``changes`` has each key once."""
-        if self.has(batch):
-            return
-        live = self._live_versions()
-        compact = len(live) >= self.compact_every
-        if compact:
-            changes = self._newest([changes, *(self._scan([version]) for version in live)])
-        self._write(changes, batch, whole=compact or not live)
+        if not self.has(batch):
+            self._write(in_buckets(changes, self.keys), batch)
+
+    def last_written(self) -> DataFrame:
+        """The rows that the newest batch changed."""
+        return self._scan(self.folder.latest() / "rows").drop(BUCKET)
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The table, or just the rows of the keys in ``only``, which are picked before merging."""
-        parts = [self._scan([version]) for version in self._live_versions()] or [self._scan([])]
-        if only is not None:
-            only = only.select(*self.keys)
-            only = F.broadcast(only) if fits_broadcast(only) else only
-            parts = [part.join(only, self.keys, "left_semi") for part in parts]
-        return self._newest(parts)
-
-    def _live_versions(self) -> list[Version]:
-        live = []
-        for version in self.folder.newest_first():
-            live.append(version)
-            if version.note["whole"]:
-                break
-        return live
-
-    def _newest(self, newest_first: Sequence[DataFrame]) -> DataFrame:
-        if len(newest_first) == 1:
-            return newest_first[0]
-        aged = (part.withColumn("_age", F.lit(age)) for age, part in enumerate(newest_first))
-        values = [name for name in newest_first[0].columns if name not in self.keys]
-        return (
-            reduce(DataFrame.unionByName, aged)
-            .groupBy(*self.keys)
-            .agg(*(F.min_by(name, "_age").alias(name) for name in values))
-        )
+        return self._merged(self.folder.latest().note["parts"], only)
+
+    def _parts_with(self, version, parts):
+        full = self.compact_every
+        while len(parts) >= full and (level := parts[0][1]) == parts[full - 1][1]:
+            name = f"level_{level + 1}"
+            in_buckets(self._merged(parts[:full]), self.keys).write.parquet(version / name)
+            parts = [[f"{version.name}/{name}", level + 1], *parts[full:]]
+        return [[f"{version.name}/rows", 0], *parts]
+
+    def _merged(self, parts: list, only: DataFrame | None = None) -> DataFrame:
+        scans = [self._scan(f"{self.folder.root}/{name}") for name, _ in parts]
+        aged = (scan.withColumn("_age", F.lit(age)) for age, scan in enumerate(scans))
+        rows = reduce(DataFrame.unionByName, aged)
+        rows = rows if only is None else rows_with_keys(rows, only, self.keys)
+        values = [name for name in scans[0].columns if name not in (*self.keys, BUCKET)]
+        if len(parts) == 1:
+            return rows.select(*self.keys, *values)
+        return rows.groupBy(*self.keys).agg(*(F.min_by(n, "_age").alias(n) for n in values))

@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -10,6 +11,17 @@ from clickodds.schema import LABELLED_LOG, ddl
 from clickodds.sources.batch_tables import AppendTable, KeyedTable
 from clickodds.sources.scratch import scratch_scope
 
+# Small enough for the keys of a batch to be broadcast to the stored state.
+BATCH_BYTES = 2**24
+# State never expires, so it is kept out of the heap, unless the session has chosen otherwise.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 class StreamJob(ABC):
     """A job that can be stopped and started again without losing or repeating a row."""
@@ -20,13 +32,21 @@ class StreamJob(ABC):
         self.spark = spark
         self.output = output
 
-    def watch(self, inbox: str) -> DataFrame:
-        """The Parquet files that arrive below a folder, as a stream with the declared schema."""
+    def watch(self, inbox: str, batch_bytes: int | None = BATCH_BYTES) -> DataFrame:
+        """The Parquet files that arrive below a folder, as a stream with the declared schema.
+
+        A backlog is taken oldest first, in batches of ``batch_bytes``, or at once if that is None.
+        """
         reader = self.spark.readStream.schema(ddl(self.input_types))
+        if batch_bytes is not None:
+            reader = reader.option("maxBytesPerTrigger", batch_bytes)
         return reader.parquet(inbox, recursiveFileLookup=True)
 
     def start(self, stream: DataFrame, **trigger) -> list[StreamingQuery]:
         """Start the job with a trigger such as ``processingTime="1 minute"``."""
+        for key, value in STATE_ON_DISK.items():
+            if self.spark.conf.get(key, None) is None:
+                self.spark.conf.set(key, value)
         return [
             writer.option("checkpointLocation", f"{self.output}/progress/{name}")
             .trigger(**trigger)
@@ -102,7 +122,7 @@ class AppendJob(StreamJob):
     def _writers(self, stream):
         return {"table": stream.writeStream.foreachBatch(self._append)}
 
-    def _append(self, rows: DataFrame, batch: int) -> None:
+    def _append(self, rows: DataFrame, batch: int, **note: Any) -> None:
         if not self.table.has(batch):
             with scratch_scope():
-                self.table.append(self._derive(rows, batch), batch)
+                self.table.append(self._derive(rows, batch), batch, **note)

@@ -8,25 +8,30 @@ from pyspark.sql import functions as F
 from clickodds.schema import conform
 from clickodds.streaming.base import StreamJob
 
+MIN_DELIVERIES = 3
+ROWS_PER_DELIVERY = 100_000_000
 
-def replay(job: StreamJob, table: DataFrame, order_by: str, deliveries: int = 3) -> DataFrame:
+
+def replay(job: StreamJob, table: DataFrame, order_by: str) -> DataFrame:
     """Deliver a whole table to a new job's ``inbox`` in rising ranges of a column.
 
-    The job is started for each delivery and stops after it, as a scheduled job would. Returns its
-    result; files that reach the inbox later continue from there.
+    The job is started for each delivery and stops after it, as a scheduled job would. A delivery
+    is one batch, because its files have no order among themselves. Returns the job's result; files
+    that reach the inbox later continue from there.
     """
     table = conform(table, job.input_types, "the replayed table")
     inbox = f"{job.output}/inbox"
+    deliveries = max(MIN_DELIVERIES, table.count() // ROWS_PER_DELIVERY)
     for number, in_range in enumerate(_ranges(table, order_by, deliveries), start=1):
         table.where(in_range).write.parquet(f"{inbox}/delivery_{number}")
-        job.catch_up(job.watch(inbox))
+        job.catch_up(job.watch(inbox, batch_bytes=None))
     return job.result()
 
 
 def _ranges(table: DataFrame, column: str, count: int) -> list[Column]:
     """Conditions that cut the table into about equal parts, each row meeting exactly one."""
     shares = [number / count for number in range(1, count)]
-    found = table.agg(F.percentile_approx(column, shares, 100)).first()[0] if shares else None
+    found = table.agg(F.percentile_approx(column, shares, 30 * count)).first()[0]
     at_most = [F.col(column).isNull() | (F.col(column) <= cut) for cut in sorted(set(found or []))]
     bounds = [F.lit(False), *at_most, F.lit(True)]
     return [~lower & upper for lower, upper in pairwise(bounds)]

@@ -17,7 +17,7 @@ from clickodds.operators.group_features import add_features, by_keys
 from clickodds.operators.roles import known_clicks
 from clickodds.operators.skew import attach
 from clickodds.session import run_together
-from clickodds.sources.batch_tables import KeyedTable
+from clickodds.sources.batch_tables import AppendTable, KeyedTable
 from clickodds.sources.scratch import materialize
 from clickodds.streaming.base import AppendJob
 
@@ -46,17 +46,34 @@ class GroupHistory:
 
 
 class LookBackJob(AppendJob):
-    """Computes ``features`` as if all batches so far were one log."""
+    """Computes ``features`` as if all batches so far were one log.
+
+    A click whose row_id is not above those of all earlier batches would make features that are
+    already out wrong. It goes to the table ``late`` and changes nothing else.
+    """
 
     features: tuple[LookBack, ...]
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
+        self.late = AppendTable(spark, f"{output}/late")
         self._histories = {
             keys: GroupHistory(KeyedTable(spark, f"{output}/history/{'_'.join(keys)}", keys), group)
             for keys, group in by_keys(self.features).items()
         }
 
+    def _append(self, rows, batch, **note):
+        if self.table.has(batch):
+            return
+        seen = self.table.last_note().get("highest_row_id")
+        so_far = F.greatest(F.max("row_id"), F.lit(seen))
+        lowest, highest = rows.agg(F.min("row_id"), so_far).first()
+        if None not in (lowest, seen) and lowest <= seen:
+            is_late = F.coalesce(F.col("row_id") <= seen, F.lit(False))
+            self.late.append(rows.where(is_late), batch)
+            rows = rows.where(~is_late)
+        super()._append(rows, batch, highest_row_id=highest, **note)
+
     def _with_features(self, rows: DataFrame, batch: int) -> DataFrame:
         clicks = known_clicks(rows).withColumn("seconds", epoch_seconds(F.col("click_time")))
         in_batch, *carried = run_together(

@@ -51,6 +51,17 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def shuffle_meter(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that holds, after the block, the bytes that each of its stages shuffled."""
+    context, written = spark.sparkContext._jsc.sc(), []
+    first = context.dagScheduler().nextStageId()
+    yield written
+    context.listenerBus().waitUntilEmpty()
+    for stage in range(first, context.dagScheduler().nextStageId()):
+        written.append(context.statusStore().lastStageAttempt(stage).shuffleWriteBytes())
+
+
 def run_all(
     spark: SparkSession, queries: Iterable[Callable], folder: str
 ) -> dict[Callable, Future]:
@@ -63,10 +74,10 @@ def run_all(
         return {query: pool.submit(run, query) for query in queries}
 
 
-def run_sql(sql: str, folder: str) -> pa.Table:
+def run_sql(sql: str, folder: str, tables: Iterable[str] = TABLES) -> pa.Table:
     """Run DuckDB SQL with the tables of a data folder as views."""
     with duckdb.connect() as connection:
-        for name in TABLES:
+        for name in tables:
             connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
         return pa.table(connection.sql(sql))
 

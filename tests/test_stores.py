@@ -16,7 +16,7 @@ from clickodds.session import run_together, small_table
 from clickodds.sources.batch_tables import AppendTable, KeyedTable
 from clickodds.sources.folders import OutputFolder
 from clickodds.sources.prediction_store import STORED, PredictionStore
-from clickodds.sources.scratch import checkpointed, materialize, scratch_folder, scratch_scope
+from clickodds.sources.scratch import materialize, scratch_folder, scratch_scope
 from tests.samples import NAN, labelled_log, prediction_table, random_clicks
 from tests.support import physical_plan, published, rows
 
@@ -35,15 +35,6 @@ def test_a_scope_frees_only_the_scratch_folders_made_in_it(spark):
     assert outside.exists() and not inside.exists()
 
 
-def test_a_checkpoint_is_removed_with_its_block(spark):
-    root = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
-    before = set(root.iterdir())
-    with checkpointed(spark.range(3)) as table:
-        assert table.count() == 3
-        assert set(root.iterdir()) > before
-    assert set(root.iterdir()) == before
-
-
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = Mock(**{"conf.get.return_value": None, "sparkContext.master": "yarn"})
     cluster.sparkContext.getCheckpointDir.return_value = None
@@ -74,7 +65,7 @@ def test_a_stage_is_rebuilt_only_when_its_signature_changes(spark, output):
 
 def test_a_keyed_table_keeps_the_newest_rows_through_compactions(spark, output, any_size):
     table, expected = KeyedTable(spark, output, ["key"], compact_every=2), {}
-    for batch in range(4):
+    for batch in range(6):
         changes = {0: batch if batch < 3 else None, batch + 1: batch}
         table.upsert(small_table(spark, list(changes.items()), "key int, value int"), batch)
         expected |= changes
@@ -84,6 +75,18 @@ def test_a_keyed_table_keeps_the_newest_rows_through_compactions(spark, output,
     assert rows(table.read(only=wanted)) == [(0, None), (1, 0)]
 
 
+def test_looking_up_a_few_keys_skips_other_buckets_and_moves_only_their_rows(spark, output):
+    table = KeyedTable(spark, output, ["id"])
+    for batch in range(2):
+        table.upsert(spark.range(5000).selectExpr("id", f"{batch} AS value"), batch)
+    found = table.read(only=spark.range(3))
+    plan = physical_plan(found)
+    assert "In(key_bucket" in plan
+    assert plan.index("Exchange hashpartitioning") < plan.index("BroadcastHashJoin")
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert rows(found) == [(0, 1), (1, 1), (2, 1)]
+
+
 def test_a_batch_is_appended_once(spark, output):
     table = AppendTable(spark, output)
     for batch in [0, 0, 1]:

@@ -14,7 +14,7 @@ from clickodds.streaming.replay import replay
 from clickodds.streaming.scoring import ClickScores
 from clickodds.streaming.sequences import ClickHistory, NextClicks
 from tests.samples import NAN, labelled_log, random_clicks
-from tests.support import rows
+from tests.support import rows, settings, shuffle_meter
 
 CLICKS = sorted(random_clicks(300, seed=1, odd=True))
 
@@ -58,6 +58,40 @@ def test_a_stop_inside_a_batch_loses_and_repeats_nothing(spark, tmp_path, monkey
     assert rows(resumed.result()) == rows(at_once.result())
 
 
+def test_a_late_file_is_set_aside_and_changes_no_gap(spark, tmp_path):
+    disturbed, orderly = (NextClicks(spark, str(tmp_path / name)) for name in "ab")
+    for records in (CLICKS[100:200], CLICKS[:100] + CLICKS[200:]):
+        deliver(disturbed, records)
+    deliver(orderly, CLICKS[100:])
+    assert rows(disturbed.result()) == rows(orderly.result())
+    assert rows(disturbed.late.read(), *LABELLED_LOG) == CLICKS[:100]
+
+
+def test_a_batch_shuffles_no_more_after_a_long_history(spark, tmp_path):
+    def clicks(ids):
+        return [(number, number, *CLICKS[0][2:3], 1, 1, *CLICKS[0][5:]) for number in ids]
+
+    def shuffled_after(history):
+        job = NextClicks(spark, str(tmp_path / str(history)))
+        deliver(job, clicks(range(history // 2)))
+        deliver(job, clicks(range(history // 2, history)))
+        with shuffle_meter(spark) as written:
+            deliver(job, clicks(range(10**6, 10**6 + 100)))
+        return sum(written)
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert 0 < shuffled_after(40_000) < 1.2 * shuffled_after(200)
+
+
+def test_a_backlog_is_taken_in_batches_with_its_state_on_disk(spark, output):
+    job, inbox = HourlyIpCounts(spark, output), f"{output}/inbox"
+    labelled_log(spark, CLICKS).repartition(2).write.parquet(inbox)
+    job.catch_up(job.watch(inbox, batch_bytes=1))
+    assert job.table.last_note()["batch"] == 1
+    assert job.result().agg({"qty": "sum"}).first()[0] == len(CLICKS)
+    assert any(Path(output).glob("progress/table/state/0/*/*.changelog"))
+
+
 def test_a_batch_that_spark_runs_again_is_not_logged_twice(spark, output):
     job = DatedClickLog(spark, output)
     deliver(job, CLICKS[150:])
@@ -76,7 +110,7 @@ def test_a_score_that_comes_again_in_a_later_batch_counts_once(spark, output):
     assert rows(job.result()) == [("m", 1, 2, 0.75, pytest.approx(0.786061))]
 
 
-def test_streamed_scores_equal_those_of_one_batch(spark, tmp_path, output):
+def test_streamed_scores_equal_those_of_one_batch(spark, tmp_path, output, any_size):
     log, saved = labelled_log(spark, CLICKS), str(tmp_path / "scorer")
     scorer = Scorer.train(log, CategoryLogistic(), saved, STANDARD_COUNTS)
     fresh = labelled_log(spark, random_clicks(400, seed=2, odd=True))

@@ -64,11 +64,16 @@ class TableOrder:
     def between(self, start: int, stop: int, name: str) -> DataFrame:
         """The numbered rows from position ``start`` up to ``stop``; other slices are not sorted."""
         first, last = self._slice_at(start), self._slice_at(stop - 1)
-        rows = self.table
+        # A scan cannot skip rows by the whole key, but it can by plain bounds on its first column.
+        rows, lead = self.table, self.columns[0]
         if first > 0:
-            rows = rows.where(self.key > self._one_key(self._cuts[first - 1]))
+            lowest = self._one_key(self._cuts[first - 1])
+            rows = rows.where(lowest[lead].isNull() | (F.col(lead) >= lowest[lead]))
+            rows = rows.where(self.key > lowest)
         if 0 <= last < len(self._cuts):
-            rows = rows.where(self.key <= self._one_key(self._cuts[last]))
+            highest = self._one_key(self._cuts[last])
+            rows = rows.where(F.col(lead).isNull() | (F.col(lead) <= highest[lead]))
+            rows = rows.where(self.key <= highest)
         return self._with_position(rows, name).where(F.col(name).between(start, stop - 1))
 
     def among_first(self, count: int) -> Column:

@@ -2,20 +2,22 @@
 
 ``source`` is a folder of CSV files or a table of their lines. Each run publishes a new version of
 ``output`` that holds ``lines/status=accepted`` and ``lines/status=quarantined``, so a rerun
-replaces the table and never adds to it.
+replaces the table and never adds to it. Every file of the source that gives no line to either is
+listed with a reason in ``skipped_files``.
 """
 
 from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickodds.schema import LABELLED_CLICK, UNLABELLED_LOG
 from clickodds.session import run_together
 from clickodds.sources import score_files
 from clickodds.sources.click_files import parse_clicks, unreadable_files
 from clickodds.sources.folders import OutputFolder
-from clickodds.sources.lines import read_lines
+from clickodds.sources.lines import read_lines, source_files
 from clickodds.sources.parquet import write_table
 from clickodds.sources.quarantine import sort_out
 
@@ -23,23 +25,24 @@ Source = DataFrame | str
 
 
 def ingest_labelled(spark: SparkSession, source: Source, output: str) -> DataFrame:
-    """Load the click files that have a label. The others are listed in ``skipped_files``."""
-    return _ingest_clicks(read_lines(spark, source), LABELLED_CLICK, output)
+    """Load the click files that have a label."""
+    return _ingest_clicks(spark, source, LABELLED_CLICK, output)
 
 
 def ingest_unlabelled(spark: SparkSession, source: Source, output: str) -> DataFrame:
-    """Load the click files that have a click_id. The others are listed in ``skipped_files``."""
-    return _ingest_clicks(read_lines(spark, source), UNLABELLED_LOG, output)
+    """Load the click files that have a click_id."""
+    return _ingest_clicks(spark, source, UNLABELLED_LOG, output)
 
 
 def ingest_fold_predictions(spark: SparkSession, source: Source, output: str) -> DataFrame:
     """Load the per-fold score files of earlier runs."""
-    return _publish(score_files.parse_fold_predictions(read_lines(spark, source)), output)
+    parsed = score_files.parse_fold_predictions(read_lines(spark, source))
+    return _publish_scores(parsed, source, output)
 
 
 def ingest_submissions(spark: SparkSession, source: Source, output: str) -> DataFrame:
     """Load finished submissions."""
-    return _publish(score_files.parse_submissions(read_lines(spark, source)), output)
+    return _publish_scores(score_files.parse_submissions(read_lines(spark, source)), source, output)
 
 
 def ingest_chosen_averages(
@@ -48,14 +51,34 @@ def ingest_chosen_averages(
     """Load each model's chosen average, and list in ``unmet_choices`` those without a file."""
     lines = read_lines(spark, source)
     unmet = score_files.choices_without_files(lines, choices)
-    return _publish(score_files.parse_chosen_averages(lines, choices), output, unmet_choices=unmet)
+    parsed = score_files.parse_chosen_averages(lines, choices)
+    return _publish_scores(parsed, source, output, unmet_choices=unmet)
 
 
-def _ingest_clicks(lines: DataFrame, types: Mapping[str, str], output: str) -> DataFrame:
+def _ingest_clicks(
+    spark: SparkSession, source: Source, types: Mapping[str, str], output: str
+) -> DataFrame:
+    lines = read_lines(spark, source)
     skipped = unreadable_files(lines, types)
+    if isinstance(source, str):
+        unread = _files_not_in(lines, source, "empty or no CSV file")
+        skipped = skipped.unionByName(unread, allowMissingColumns=True)
     return _publish(parse_clicks(lines, types), output, skipped_files=skipped)
 
 
+def _publish_scores(
+    parsed: DataFrame, source: Source, output: str, **reports: DataFrame
+) -> DataFrame:
+    skipped = _files_not_in(parsed, source, "not wanted by its path, or without data")
+    return _publish(parsed, output, skipped_files=skipped, **reports)
+
+
+def _files_not_in(lines: DataFrame, source: Source, reason: str) -> DataFrame:
+    read = lines.select("file_path").distinct()
+    others = source_files(lines.sparkSession, source).join(read, "file_path", "left_anti")
+    return others.withColumn("reason", F.lit(reason))
+
+
 def _publish(parsed: DataFrame, output: str, **reports: DataFrame) -> DataFrame:
     spark = parsed.sparkSession
     with OutputFolder(spark, output).publish() as version:

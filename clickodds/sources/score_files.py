@@ -24,6 +24,10 @@ SUBMISSION_FILE = fields.whole(r"[^/]+/data/([^/]+)\.csv")
 CHOICE = {"model": "string", "folder": "string"}
 
 
+def run_folder() -> Column:
+    return F.substring_index("file_path", "/", 1)
+
+
 def parse_fold_predictions(lines: DataFrame) -> DataFrame:
     """Per-fold scores. Holdout files have no key, so ``row_position`` counts bad lines too."""
     described = {

@@ -22,6 +22,7 @@ from clickodds.sources.csv_tables import read_csv, read_numbered_csv
 from clickodds.sources.folders import resolve_latest
 from clickodds.sources.paths import SharedPath
 from clickodds.sources.prediction_store import PredictionStore
+from clickodds.sources.score_files import run_folder
 from clickodds.sources.scratch import materialize
 
 
@@ -33,7 +34,7 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
     """
     path = resolve_latest(spark, path)
     names = SharedPath(spark, path).child_names()
-    if any(".csv" in PurePosixPath(name).suffixes for name in names):
+    if any(".csv" in PurePosixPath(name.lower()).suffixes for name in names):
         return _read_csv_log(spark, path)
     log = spark.read.parquet(path)
     if "line_no" in log.columns and not {"row_id", "click_id"} & set(log.columns):
@@ -46,17 +47,24 @@ def read_logs(spark: SparkSession, train: str, holdout: str, test: str) -> Click
     return ClickLogs(*(read_log(spark, path) for path in (train, holdout, test)))
 
 
-def read_predictions(spark: SparkSession, path: str) -> DataFrame:
+def read_predictions(spark: SparkSession, path: str, run: str | None = None) -> DataFrame:
     """The long prediction table in a prediction store, or in one run's ingested fold files.
 
-    Those files have no holdout key, so a holdout click's position in them serves as its id.
+    Those files have no holdout key, so a holdout click's position in them serves as its id. Runs,
+    their top folders, score different clicks; where there are several, ``run`` must name one.
     """
     path = resolve_latest(spark, path)
     store = PredictionStore(spark, path)
-    if store.contents():
+    if next(store.folder.newest_first(), None):
         return store.read()
     table = spark.read.parquet(path)
     if "row_position" in table.columns:
+        table = table if run is None else table.where(run_folder() == run)
+        first, last = table.agg(F.min(run_folder()), F.max(run_folder())).first()
+        if first != last:
+            raise ValueError(f"{path} holds several runs, from {first} to {last}; name one")
+        if first is None and run is not None:
+            raise ValueError(f"{path} holds no run {run}")
         table = table.withColumn("id", F.coalesce("click_id", "row_position"))
     return conform(table, PREDICTION, path)
 

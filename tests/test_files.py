@@ -1,3 +1,4 @@
+import gzip
 from pathlib import Path
 
 import pytest
@@ -107,3 +108,34 @@ def test_a_submission_is_sorted_headered_and_exact(spark, output):
     write_submission(small_table(spark, scores, "click_id double, is_attributed double"), output)
     (file,) = Path(output).glob("*.csv")
     assert file.read_text() == "click_id,is_attributed\n2,1.0\n3000000001,0.30000000000000004\n"
+
+
+def test_every_file_of_a_folder_is_loaded_or_listed(spark, tmp_path, output):
+    content = "\n".join(CLICK_FILES["drop_1/labelled.csv"][:2]).encode()
+    files = {"a.csv": content, "b.csv.gz": gzip.compress(content), "c.CSV": content}
+    (tmp_path / "raw").mkdir()
+    for name, data in (files | {"d 1%.txt": content, "e.csv": b""}).items():
+        (tmp_path / "raw" / name).write_bytes(data)
+    loaded = ingestion.ingest_labelled(spark, str(tmp_path / "raw"), output)
+    assert rows(loaded, "file_path") == [(name,) for name in files]
+    assert rows(published(spark, output, "skipped_files"), "file_path", "reason") == [
+        ("d 1%.txt", "empty or no CSV file"),
+        ("e.csv", "empty or no CSV file"),
+    ]
+
+
+def test_the_fold_files_of_two_runs_never_merge(spark, tmp_path, output):
+    files = {
+        f"run_{run}/output/m/fold_1/oof_pred.csv": ["is_attributed,pred", f"1,0.{run}"]
+        for run in (1, 2)
+    }
+    source = write_files(tmp_path / "runs", files | {"run_1/notes.csv": ["a", "b"]})
+    ingestion.ingest_fold_predictions(spark, source, output)
+    assert rows(published(spark, output, "skipped_files"), "file_path") == [("run_1/notes.csv",)]
+
+    accepted = f"{output}/latest/lines/status=accepted"
+    assert rows(read_predictions(spark, accepted, "run_2"), "id", "pred") == [(0, 0.2)]
+    with pytest.raises(ValueError, match="several runs"):
+        read_predictions(spark, accepted)
+    with pytest.raises(ValueError, match="no run run_3"):
+        read_predictions(spark, accepted, "run_3")

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from clickodds.operators.ordering import SLICE, TableOrder
 from clickodds.session import small_table
-from tests.support import rows
+from clickodds.sources.scratch import materialize
+from tests.support import physical_plan, rows, settings
 
 
 @pytest.fixture(scope="module", params=[0, 1, 40, 3000])
@@ -52,3 +53,12 @@ def test_slices_are_even_although_one_value_leads_a_third_of_the_keys(spark):
     table = spark.range(60_000).withColumn("time", F.when(F.col("id") % 3 > 0, F.col("id")))
     sizes = TableOrder(table, ["time", "id"]).sliced(table).groupBy(SLICE).count()
     assert sizes.agg(F.max("count")).first()[0] < 60_000 / 12
+
+
+def test_a_range_of_positions_pushes_its_bounds_into_the_scan(spark):
+    table = materialize(spark.range(9000).toDF("row_id"))
+    stretch = TableOrder(table, ["row_id"]).between(4000, 4003, "position")
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        pushed = physical_plan(stretch).partition("PushedFilters")[2]
+    assert "GreaterThanOrEqual(row_id" in pushed and "LessThanOrEqual(row_id" in pushed
+    assert rows(stretch) == [(position, position) for position in range(4000, 4003)]

@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 
 from clickodds.functions.numbers import rounded
 from clickodds.functions.times import within_day
+from clickodds.schema import CODE_COLUMNS
+
+# Columns with 65,536 different values at most.
+FEW_VALUED = (*CODE_COLUMNS, "hour", "day", "month", "wday")
 
 Scope = Callable[[Column], Column]
 
@@ -97,11 +101,13 @@ class DistinctCount(Statistic):
         return scope(F.count_distinct(self.value))
 
     def sort_key(self, order):
-        return (*self.keys, self.value)
+        return self.keys if self.value in FEW_VALUED else (*self.keys, self.value)
 
     def over_group(self, order):
-        """Windows cannot count distinct values, but their highest dense rank is that count."""
+        """Windows cannot count distinct values, but they can gather a few of them, or rank many."""
         group = Window.partitionBy(*self.keys)
+        if self.value in FEW_VALUED:
+            return F.size(F.collect_set(self.value).over(group)).cast("bigint")
         ranks = F.max(F.dense_rank().over(group.orderBy(self.value))).over(group)
         has_null = F.max(F.col(self.value).isNull()).over(group)
         return (ranks - has_null.cast("int")).cast("bigint")

@@ -2,18 +2,21 @@
 
 from argparse import ArgumentParser, Namespace
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from clickodds.cli.options import Job, add_job, named
 from clickodds.operators.averaging import AVERAGES, SIMPLE
-from clickodds.operators.neighbours import EXACT_REACH, QUICK_REACH, NeighbourSearch
+from clickodds.operators.neighbours import QUICK_RECALL, NeighbourSearch
 from clickodds.operators.predictions import check_alignment
 from clickodds.plans import blending, fold_averages
+from clickodds.plans.average_files import submit_average_files
+from clickodds.plans.export import export_predictions
 from clickodds.plans.stacking import SECOND_LEVEL, Stacking
+from clickodds.session import small_table
 from clickodds.sources.folders import publish_table
 from clickodds.sources.tables import read_predictions, read_submissions
 
-NEIGHBOUR_REACH = {"neighbours": EXACT_REACH, "quick_neighbours": QUICK_REACH}
+NEIGHBOUR_RECALL = {"neighbours": None, "quick_neighbours": QUICK_RECALL}
 
 
 def add_jobs(jobs) -> None:
@@ -38,10 +41,17 @@ def add_jobs(jobs) -> None:
     _add_label_file(parser)
 
     parser = _add_prediction_job(jobs, stack)
-    parser.add_argument("method", choices=[*SECOND_LEVEL, *NEIGHBOUR_REACH])
+    parser.add_argument("method", choices=[*SECOND_LEVEL, *NEIGHBOUR_RECALL])
     parser.add_argument("--models", nargs="+", required=True)
     parser.add_argument("--folds", type=int, default=9)
 
+    _add_label_file(_add_prediction_job(jobs, export))
+
+    parser = add_job(jobs, blend_average_files)
+    parser.add_argument("choices", nargs="+", type=named(str), metavar="MODEL=FOLDER")
+    parser.add_argument("--source", required=True, help="folder with a folder of files per run")
+    parser.add_argument("--step", type=float, default=0.04)
+
     parser = add_job(jobs, blend)
     parser.add_argument("weights", nargs="+", type=named(float), metavar="SUBMISSION=WEIGHT")
     parser.add_argument("--log-odds", action="store_true", help="blend log-odds, not chances")
@@ -53,42 +63,53 @@ def add_jobs(jobs) -> None:
 
 def check(spark: SparkSession, options: Namespace) -> None:
     """Report which prediction files repeat, lack or mislabel clicks."""
-    predictions = read_predictions(spark, options.predictions)
+    predictions = _predictions(spark, options)
     publish_table(check_alignment(predictions, options.labels), options.output)
 
 
 def average(spark: SparkSession, options: Namespace) -> None:
     """Average every model's folds and measure the averages on the holdout."""
-    predictions = read_predictions(spark, options.predictions)
+    predictions = _predictions(spark, options)
     fold_averages.publish_averages(predictions, options.kind, options.output, options.labels)
 
 
 def submit_model(spark: SparkSession, options: Namespace) -> None:
     """Write the average of one model's folds as a submission."""
-    predictions, folds = read_predictions(spark, options.predictions), _folds(options)
+    predictions, folds = _predictions(spark, options), _folds(options)
     fold_averages.submit_model(predictions, options.model, options.output, folds, options.kind)
 
 
 def weigh_folds(spark: SparkSession, options: Namespace) -> None:
     """Submit one model's folds with the weights that rank the holdout best."""
-    predictions, folds = read_predictions(spark, options.predictions), _folds(options)
+    predictions, folds = _predictions(spark, options), _folds(options)
     fold_averages.submit_weighted_folds(predictions, options.model, options.output, folds)
 
 
 def search_blend(spark: SparkSession, options: Namespace) -> None:
     """Submit the blend of averaged models with the best holdout AUC."""
-    predictions, members = read_predictions(spark, options.predictions), dict(options.members)
+    predictions, members = _predictions(spark, options), dict(options.members)
     blending.submit_best_blend(predictions, members, options.output, options.step, options.labels)
 
 
 def stack(spark: SparkSession, options: Namespace) -> None:
     """Submit a second-level model of the folds' scores."""
-    predictions = read_predictions(spark, options.predictions)
+    predictions = _predictions(spark, options)
     stacking = Stacking(predictions, options.models, options.output, _folds(options))
     if options.method in SECOND_LEVEL:
         stacking.by_learner(SECOND_LEVEL[options.method])
     else:
-        stacking.by_neighbours(NeighbourSearch(reach=NEIGHBOUR_REACH[options.method]))
+        stacking.by_neighbours(NeighbourSearch(recall=NEIGHBOUR_RECALL[options.method]))
+
+
+def export(spark: SparkSession, options: Namespace) -> None:
+    """Write every fold's scores and both averages as CSV files whose lines match by position."""
+    export_predictions(_predictions(spark, options), options.output, options.labels)
+
+
+def blend_average_files(spark: SparkSession, options: Namespace) -> None:
+    """Submit, for each run, the best blend of the chosen average file of each model."""
+    choices = small_table(spark, options.choices, "model string, folder string")
+    submit_average_files(spark, options.source, choices, options.output, options.step)
 
 
 def blend(spark: SparkSession, options: Namespace) -> None:
@@ -107,9 +128,14 @@ def merge(spark: SparkSession, options: Namespace) -> None:
 def _add_prediction_job(jobs, run: Job) -> ArgumentParser:
     parser = add_job(jobs, run)
     parser.add_argument("--predictions", required=True, help="a prediction store or table")
+    parser.add_argument("--from-run", help="the top folder to use, of ingested files with several")
     return parser
 
 
+def _predictions(spark: SparkSession, options: Namespace) -> DataFrame:
+    return read_predictions(spark, options.predictions, options.from_run)
+
+
 def _add_label_file(parser: ArgumentParser) -> None:
     parser.add_argument(
         "--labels", type=named(int), metavar="MODEL=FOLD", help="the file whose labels count"

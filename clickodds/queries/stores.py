@@ -1,11 +1,12 @@
-"""Queries that fill and update a prediction store."""
+"""Queries that fill and update a prediction store, or export scores as files."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickodds.operators.predictions import unlabelled_predictions
+from clickodds.plans.export import export_predictions
 from clickodds.plans.store_upkeep import apply_reruns, inventory, store_as_delivered, store_usable
-from clickodds.queries.shared_sql import SCORES
+from clickodds.queries.shared_sql import AVERAGES, SCORES, auc_sql
 from clickodds.sources.prediction_store import PredictionStore
 from clickodds.sources.scratch import scratch_folder
 from clickodds.sources.tables import read_scores, read_table, read_test_scores
@@ -40,3 +41,31 @@ def replace_rerun_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     reruns = read_table(spark, data_dir, "rerun_scores")
     apply_reruns(store, unlabelled_predictions(reruns, run_no="int"))
     return store.read().select("model", "fold", F.col("id").alias("click_id"), "run_no", "pred")
+
+
+EXPORTED_LINES_SQL = f"""
+WITH {AVERAGES}, averaged AS (
+    SELECT model, 'simple_ave' AS source, role, id, label, simple_pred AS pred FROM averages
+    UNION ALL
+    SELECT model, 'exponential_ave', role, id, label, logit_pred FROM averages
+), entries AS (
+    FROM averaged
+    UNION ALL
+    SELECT model, 'fold_' || fold, role, id, label, if(pred BETWEEN 0 AND 1, pred, NULL) FROM scores
+), positions AS (
+    SELECT role, id, row_number() OVER (PARTITION BY role ORDER BY id) - 1 AS row_position
+    FROM (SELECT DISTINCT role, id FROM scores)
+)
+SELECT model, source, role, row_position, if(role = 'test', id, NULL) AS click_id, label, pred,
+    round(auc, 12) AS named_auc
+FROM (SELECT DISTINCT model, source, role FROM entries WHERE pred IS NOT NULL)
+JOIN positions USING (role)
+LEFT JOIN entries USING (model, source, role, id)
+LEFT JOIN ({auc_sql("averaged", "model, source, role", "round(pred, 12)")})
+    USING (model, source, role)
+"""
+
+
+def export_prediction_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line of the CSV files into which all folds and both averages were exported."""
+    return export_predictions(read_scores(spark, data_dir), scratch_folder(spark))

@@ -53,6 +53,7 @@ SQL_OF = {
     preparation.profile_feature_columns: preparation.COLUMN_PROFILE_SQL,
     stores.write_prediction_store: stores.STORE_INVENTORY_SQL,
     stores.replace_rerun_folds: stores.REPLACED_FOLDS_SQL,
+    stores.export_prediction_files: stores.EXPORTED_LINES_SQL,
     evaluation.auc_per_fold: evaluation.FOLD_AUC_SQL,
     evaluation.loss_and_accuracy: evaluation.LOSS_AND_ACCURACY_SQL,
     evaluation.model_disagreement: evaluation.DISAGREEMENT_SQL,

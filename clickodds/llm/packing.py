@@ -10,14 +10,13 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickodds.llm.batches import Columns, expand, map_batches, offsets_of, to_binaries
 from clickodds.llm.corpus import texts_of
 from clickodds.llm.packing_plan import Plan, plan_sequences
-from clickodds.llm.tokenizer import TOKENIZER_BATCH_BYTES, share_encoder
+from clickodds.llm.tokenizer import TOKENIZER_BATCH_BYTES, SharedEncoder
 from clickodds.operators.ordering import TableOrder
 from clickodds.sources.scratch import materialize
 
@@ -32,7 +31,7 @@ def cut_pieces(docs: DataFrame, vocabulary_file: str, end_id: int, capacity: int
     (the document's ids before it), ``length`` and ``ids``, as little-endian unsigned 32-bit
     integers. An empty or null text is one piece with the end id. A repeated row is cut again.
     """
-    cut = partial(_cut, share_encoder(docs.sparkSession, vocabulary_file), end_id, capacity)
+    cut = partial(_cut, SharedEncoder(docs.sparkSession, vocabulary_file), end_id, capacity)
     schema = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
     return map_batches(texts_of(docs), cut, schema, TOKENIZER_BATCH_BYTES)
 
@@ -81,8 +80,8 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
     )
 
 
-def _cut(encoder: Broadcast, end_id: int, capacity: int, batch: pa.RecordBatch) -> Columns:
-    ids, offsets = encoder.value.encode(batch["text"], end_id)
+def _cut(encoder: SharedEncoder, end_id: int, capacity: int, batch: pa.RecordBatch) -> Columns:
+    ids, offsets = encoder.encode(batch["text"], end_id)
     lengths = np.diff(offsets)
     text, piece = expand(-(-lengths // capacity))
     start = np.maximum(piece * capacity - (-lengths % capacity)[text], 0)

@@ -12,14 +12,14 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, TaskContext
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickodds.llm.batches import Columns, map_tasks, offsets_of, to_binaries
 from clickodds.llm.corpus import texts_of
 from clickodds.llm.rans import STORED_TYPES, CodedRun, DamagedData, decode, encode
-from clickodds.llm.tokenizer import TOKENIZER_BATCH_BYTES, share_encoder
+from clickodds.llm.tokenizer import TOKENIZER_BATCH_BYTES, SharedEncoder
 
 SEGMENT_IDS = 2**21
 ALL_IDS = (-(2**63), 2**63 - 1)
@@ -49,7 +49,7 @@ def write_token_files(
     An empty or null text is stored as the end id alone. A document is never split over segments.
     Rows that repeat an id are all written, in the order of their texts.
     """
-    encoder = share_encoder(docs.sparkSession, vocabulary_file)
+    encoder = SharedEncoder(docs.sparkSession, vocabulary_file)
     ordered = texts_of(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     write_part = partial(_write_part, encoder, end_id, segment_ids)
     segments = map_tasks(ordered, write_part, SEGMENT_SCHEMA, TOKENIZER_BATCH_BYTES)
@@ -74,11 +74,11 @@ def read_token_files(
 
 
 def _write_part(
-    encoder: Broadcast, end_id: int, segment_ids: int, batches: Iterable[pa.RecordBatch]
+    encoder: SharedEncoder, end_id: int, segment_ids: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[Columns]:
     documents, pending, written = [], 0, 0
     for batch in batches:
-        ids, offsets = encoder.value.encode(batch["text"], end_id)
+        ids, offsets = encoder.encode(batch["text"], end_id)
         for document in zip(batch["doc_id"].to_pylist(), np.split(ids, offsets[1:-1])):
             documents.append(document)
             pending += len(document[1])

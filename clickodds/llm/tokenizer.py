@@ -8,7 +8,6 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -109,9 +108,18 @@ class TextEncoder:
         return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
 
-def share_encoder(spark: SparkSession, vocabulary_file: str) -> Broadcast:
-    """Send a vocabulary to the executors, whose workers then keep their words between tasks."""
-    return spark.sparkContext.broadcast(TextEncoder(Path(vocabulary_file).read_text("utf-8")))
+class SharedEncoder:
+    """A ``TextEncoder`` for tasks. Each worker builds one, and keeps its words between tasks."""
+
+    def __init__(self, spark: SparkSession, vocabulary_file: str):
+        definition = Path(vocabulary_file).read_text("utf-8")
+        self._shared = spark.sparkContext.broadcast({"definition": definition})
+
+    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        held = self._shared.value
+        if "encoder" not in held:
+            held["encoder"] = TextEncoder(held["definition"])
+        return held["encoder"].encode(texts, end_id)
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:

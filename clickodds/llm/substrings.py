@@ -82,8 +82,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     if window < 1:
         raise ValueError("a window needs at least one word")
     anchoring = Anchoring(window)
-    texts = _one_text_per_id(texts_of(docs))
-    copies = _later_copies(texts)
+    texts, copies = _one_text_per_id(texts_of(docs)), _later_copies(texts_of(docs))
 
     anchors = map_batches(
         texts.join(copies, "doc_id", "left_anti"),
@@ -112,11 +111,19 @@ def _one_text_per_id(texts: DataFrame) -> DataFrame:
 
 
 def _later_copies(texts: DataFrame) -> DataFrame:
-    """Copies of an earlier text lose all their windows, so they need not be searched."""
-    digests = materialize(texts.select("doc_id", F.unhex(F.sha2("text", 256)).alias("digest")))
+    """Copies of an earlier text lose all their windows, so they need not be searched.
+
+    An id with several different texts takes no part in this short cut.
+    """
+    by_id = (
+        texts.select("doc_id", F.unhex(F.sha2("text", 256)).alias("own"))
+        .groupBy("doc_id")
+        .agg(F.min("own").alias("digest"), F.max("own").alias("last"))
+    )
+    digests = materialize(by_id.where("digest = last").drop("last"))
     groups = digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
     members = join_skewed(digests, materialize(groups.where("n > 1")), ["digest"])
-    return materialize(members.where("doc_id > first").select("doc_id", F.lit(True).alias("is_copy")))
+    return materialize(members.where("doc_id > first").selectExpr("doc_id", "true AS is_copy"))
 
 
 def _starts_by_document(rows: DataFrame) -> DataFrame:

@@ -17,8 +17,10 @@ MARKUP = re.compile(
     rf"|(/?)([a-z][^\s/>]*+)({_ATTRIBUTES})>?)",
     re.DOTALL | re.IGNORECASE,
 )
-NAMING = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
+NAMING = re.compile(r"""(?:^|\s)(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
 NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# Numbers that count pages or items, as in the id c17 or the class post-17, but not the class c17.
+ID_SERIAL, CLASS_SERIAL = re.compile("[0-9]+"), re.compile("[-_][0-9]+")
 HIDDEN = re.compile(r"""^(?:[^"']|"[^"]*"|'[^']*')*?\shidden\b|display:\s*none""", re.IGNORECASE)
 
 CONTAINERS = frozenset("article main section div td center form".split())
@@ -45,6 +47,8 @@ FURNITURE_NAMES = frozenset(
     "comment comments replies".split()
 )
 NAME_QUALIFIERS = frozenset("has with no without".split())
+# Words that place a box in a grid and say nothing of its role.
+GRID_NAMES = frozenset("row col column cell grid box container wrapper xs sm md lg xl".split())
 
 
 @dataclass(eq=False, slots=True)
@@ -54,7 +58,8 @@ class Element:
     tag: str
     path: int
     parent: "Element | None"
-    is_furniture: bool
+    is_furniture: bool = False
+    is_named: bool = False
 
     def lineage(self) -> Iterator["Element"]:
         element = self
@@ -81,7 +86,7 @@ class Page:
     """
 
     def __init__(self, markup: str | None):
-        self._open = Element("body", 0, None, False)
+        self._open = Element("body", 0, None)
         self.elements, self.blocks, self.tokens = [self._open], [], [0]
         self._depths, self._pieces = Counter(), []
         self._link_chars, self._in_link, self._after_break = 0, False, False
@@ -114,14 +119,10 @@ class Page:
         self._flush()
         while self._open.tag == "p" or self._open.tag in IMPLIED_ENDS.get(tag, ()):
             self._close()
-        names = list(map(NAME_PART.findall, " ".join(NAMING.findall(attributes)).split()))
-        # Paragraphs of one article often differ in their classes, but have the same role.
-        path = _hash(tag if tag == "p" else f"{tag}{sorted(names)}", self._open.path)
-        is_furniture = tag in FURNITURE_TAGS or (attributes != "" and _is_marked(names, attributes))
-        self._open = Element(tag, path, self._open, is_furniture)
+        self._open = _child(self._open, tag, attributes)
         self._depths[tag] += 1
         self.elements.append(self._open)
-        self.tokens.append(path)
+        self.tokens.append(self._open.path)
 
     def _end(self, tag: str, _: str) -> None:
         if tag in HEADINGS and self._open.tag in HEADINGS:
@@ -156,10 +157,19 @@ class Page:
         self._pieces, self._link_chars, self._after_break = [], 0, False
 
 
-def _is_marked(names: list[list[str]], attributes: str) -> bool:
-    words = ({part.lower() for part in name} for name in names)
-    is_named = any(parts & FURNITURE_NAMES and not parts & NAME_QUALIFIERS for parts in words)
-    return is_named or HIDDEN.search(attributes) is not None
+def _child(parent: Element, tag: str, attributes: str) -> Element:
+    if not attributes:
+        return Element(tag, _hash(tag, parent.path), parent, tag in FURNITURE_TAGS)
+    names = []
+    for kind, value in NAMING.findall(attributes):
+        serial = ID_SERIAL if kind.lower() == "id" else CLASS_SERIAL
+        names += serial.sub("", value.strip("\"'")).split()
+    words = [{part.lower() for part in NAME_PART.findall(name)} for name in names]
+    is_marked = any(own & FURNITURE_NAMES and not own & NAME_QUALIFIERS for own in words)
+    is_furniture = tag in FURNITURE_TAGS or is_marked or HIDDEN.search(attributes) is not None
+    # Paragraphs of one article often differ in their classes, but have the same role.
+    path = _hash(tag if tag == "p" else " ".join([tag, *sorted(names)]), parent.path)
+    return Element(tag, path, parent, is_furniture, any(own - GRID_NAMES for own in words))
 
 
 def _hash(text: str, seed: int) -> int:

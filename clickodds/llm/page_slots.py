@@ -39,10 +39,10 @@ def main_blocks(page: Page, template_slots: Mapping[int, Slot], fixed: Set[int])
     Paths outside the template are judged by this page alone. If the template explains all the text,
     the host's pages are copies of one article, and it is kept.
     """
-    blocks = _outside_furniture(page)
+    blocks = _outside_furniture(page, template_slots)
     blocks = [block for block in blocks if block.token not in fixed] or blocks
     headline = _headline(page, blocks)
-    if headline and (article := _article_around(headline.element)):
+    if article := _article_around(headline.element) if headline else _only_article(page, blocks):
         within = _descendants(page, {article})
         blocks = [block for block in blocks if block.element in within]
     layout = _Layout(page, blocks, template_slots, headline)
@@ -54,7 +54,10 @@ def main_blocks(page: Page, template_slots: Mapping[int, Slot], fixed: Set[int])
     enough = share * max(paths.total() for paths in weights.values())
     region = next(region for region, paths in weights.items() if paths.total() >= enough)
     body = max(weights[region], key=weights[region].get)
-    inside = _descendants(page, {_article_around(region) or region})
+    # A box that holds the headline and the body may hold further parts of the article.
+    titled = layout.regions[headline.element] if headline else region
+    scope = titled if titled.parent and titled in region.lineage() else region
+    inside = _descendants(page, {_article_around(region) or scope})
     return [
         block
         for block in blocks
@@ -83,8 +86,9 @@ class _Layout:
         self.regions, self.records = {root: root}, set()
         for element in elements:
             parent, slot = element.parent, self.slots[element.path]
-            # Boxes of one path have different roles if every page has the same number of them.
-            is_column = slot.fewest == slot.most or element.tag == "td" or element in titled
+            # Nameless boxes of one path have different roles if every page has as many of them.
+            is_fixed = slot.fewest == slot.most and not element.is_named
+            is_column = is_fixed or element.tag == "td" or element in titled
             is_part = is_column and sizes[element] > 1 and element.tag != "section"
             is_region = element.tag in CONTAINERS and (slot.most == 1 or is_part)
             self.regions[element] = element if is_region else self.regions[parent]
@@ -109,13 +113,14 @@ class _Layout:
         return weights
 
     def is_insert(self, element: Element, region: Element, body: int) -> bool:
-        """Whether an element amid the article is a menu, a rotating box or part of a record."""
+        """Whether an element amid the article is a menu, a rotating box or a record."""
         is_boxed = self.regions[element] is not region
         if element.path == body or (element.tag in HEADINGS and not is_boxed):
             return False
         rotates = self.slots[element.path].variety < ROTATING_VARIETY * self.slots[body].variety
-        is_foreign = rotates or element in self.records
-        return self._is_menu(element) or (is_foreign and (is_boxed or element.tag == "div"))
+        if element.tag == "div" and (rotates or self._repeats(element)):
+            return True
+        return self._is_menu(element) or (is_boxed and (rotates or element in self.records))
 
     def _is_menu(self, element: Element) -> bool:
         return self._link_surplus[self.regions[element], element.path] > 0
@@ -124,11 +129,11 @@ class _Layout:
         return self.slots[element.path].most > self.slots[element.parent.path].most
 
 
-def _outside_furniture(page: Page) -> list[Block]:
+def _outside_furniture(page: Page, template: Mapping[int, Slot]) -> list[Block]:
     """The blocks outside elements that are marked as menus, adverts and the like.
 
     A mark does not count on a wrapper around the headline and most of the text, nor does it hide
-    the headline of an article.
+    a top heading that is in an article or changes from page to page.
     """
     chars = _characters(page, page.blocks)
     landmarks = _totals(page, Counter(e for e in page.elements if e.tag in ("h1", "main")))
@@ -139,11 +144,12 @@ def _outside_furniture(page: Page) -> list[Block]:
 
     hidden = _descendants(page, {e for e in page.elements if e.is_furniture and not is_wrapper(e)})
 
-    def is_article_headline(element: Element) -> bool:
-        article = _article_around(element) if element.tag == "h1" else None
-        return article is not None and article not in hidden
+    def is_headline(element: Element) -> bool:
+        article, slot = _article_around(element), template.get(element.path)
+        return article not in hidden if article else bool(slot and slot.variety > ROTATING_VARIETY)
 
-    return [b for b in page.blocks if b.element not in hidden or is_article_headline(b.element)]
+    hidden -= {element for element in hidden if element.tag == "h1" and is_headline(element)}
+    return [block for block in page.blocks if block.element not in hidden]
 
 
 def _headline(page: Page, blocks: list[Block]) -> Block | None:
@@ -157,6 +163,11 @@ def _headline(page: Page, blocks: list[Block]) -> Block | None:
     return max((block for block in blocks if block.element.tag == "h1"), key=standing, default=None)
 
 
+def _only_article(page: Page, blocks: list[Block]) -> Element | None:
+    articles = [element for element in _characters(page, blocks) if element.tag == "article"]
+    return articles[0] if len(articles) == 1 else None
+
+
 def _characters(page: Page, blocks: list[Block]) -> Counter:
     own = Counter()
     for block in blocks:

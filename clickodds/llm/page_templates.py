@@ -4,6 +4,7 @@ Tokens are block tags and blocks of text, told apart by their path. Those that o
 on every page of a host form an equivalence class. A class is valid if it is frequent, has markup,
 keeps one order and nests with the others on every page. The valid classes are the template: their
 texts are the host's fixed wording, and their elements are slots that each page fills with its own.
+An invalid class falls apart into its elements, whose two tags are always a valid class.
 
 Occurrence vectors are compared by sums of hashes, and pages are checked one at a time, so the pages
 of a host never have to meet in one task.
@@ -75,7 +76,9 @@ def deduce_templates(pages: DataFrame, support: Support = Support()) -> DataFram
         )
     )
     frequent = _frequent_classes(tokens, parsed, support)
-    valid = frequent.join(_valid_classes(parsed, frequent), ["host", "class"])
+    is_element = F.col("token") == F.col("path")
+    checked = frequent.join(_valid_classes(parsed, frequent), ["host", "class"], "left")
+    valid = checked.where(F.col("is_valid") | is_element)
 
     filling = tokens.groupBy("host", "path").agg(
         F.sum("chars").alias("distinct_chars"),
@@ -89,7 +92,6 @@ def deduce_templates(pages: DataFrame, support: Support = Support()) -> DataFram
         ((F.col("distinct_chars") - F.col("linked_chars")) / F.col("pages")).alias("prose"),
         (F.col("distinct_chars") / F.greatest("all_chars", F.lit(1))).alias("variety"),
     )
-    is_element = F.col("token") == F.col("path")
     return materialize(
         valid.join(filling, ["host", "path"])
         .groupBy("host")
@@ -170,9 +172,7 @@ def _valid_classes(parsed: DataFrame, frequent: DataFrame) -> DataFrame:
     return (
         map_batches(pages, check, "host string, class bigint, cycle bigint")
         .groupBy("host", "class")
-        .agg(F.min("cycle").alias("least"), F.max("cycle").alias("most"))
-        .where("least = most AND least != 0")
-        .select("host", "class")
+        .agg(F.expr("min(cycle) = max(cycle) AND min(cycle) != 0").alias("is_valid"))
     )
 
 

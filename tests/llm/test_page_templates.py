@@ -63,6 +63,15 @@ def columns_page(number, tag, heading):
     return paragraphs([links(0), paragraphs([title], heading) + paragraphs(body), side], tag)
 
 
+def split_page(number):
+    """The headline is in the page's header, and a rotating box cuts the article in two."""
+    title, first, *rest = article(number)
+    return (
+        f'<header><p>Site</p><h1>{title}</h1></header><div id="w"><div class="t"><p>{first}</div>'
+        f'<div class="v"><p>{prose(30, number % 2)}</div><div class="t">{paragraphs(rest)}</div>'
+    )
+
+
 def alone(markup):
     return [block.text for block in main_blocks(Page(markup), {}, set())]
 
@@ -77,13 +86,15 @@ def alone(markup):
         ("<div><h1>T</h1><section><h2>A</h2><p>a</section><section><p>b</section>", list("TAab")),
         ("<div id=x><h1>T</h1><div>one</div><div>two</div></div><p>no", ["T", "one", "two"]),
         ("<div id=x><h1>T</h1><div><p>a<p>b</div><div><h2>C</h2><p>d</div></div>", list("TabCd")),
+        ("<div class=a1><h1>T</h1><div class=a2>a</div><div class=a3>b</div></div>c", list("Tab")),
+        ("<div>a long notice</div><article><h2>T</h2><p>a</article>", list("Ta")),
         (f"<table><tr>{columns_page(1, 'td', 'h2')}</table>", article(1)),
         (columns_page(1, "div", "h1"), article(1)),
         ("<nav>menu</nav><article><h1>A title</h1></article><div>elsewhere</div>", ["A title"]),
         ('<nav>menu</nav><div class="ad">buy</div><div><a href="/">home</a></div>', []),
         ("<div>" * 20_000 + "deep</b></table>" + "<a " * 20_000, ["deep"]),
     ],
-    ids=range(12),
+    ids=range(14),
 )
 def test_a_page_without_a_template(markup, expected):
     assert alone(markup) == expected
@@ -104,6 +115,7 @@ def test_a_template_finds_the_article_where_one_page_alone_does_not(spark, any_s
     records += [(n, f"http://plain.example.org/?{n}", semantic_page(n)) for n in range(13, 19)]
     records += [(n, f"http://site{n}.example.org", semantic_page(n)) for n in range(19, 21)]
     records += [(n, "//bare.example.org", columns_page(n, "div", "h2")) for n in range(21, 27)]
+    records += [(n, "split.example.org/a", split_page(n)) for n in range(27, 35)]
     found = rows(extract_main_text(small_table(spark, records, PAGES).repartition(3)))
     assert found == [(n, url, "\n\n".join(article(n))) for n, url, _ in records]
     assert alone(anonymous_page(1)) != article(1)

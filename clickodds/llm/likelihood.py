@@ -28,7 +28,7 @@ from clickodds.sources.scratch import materialize, scratch_folder
 UNIT = np.dtype("<u2")
 COUNTING_BATCH_BYTES = 2**22
 SCORING_WINDOWS = 4096
-REPLICAS_PER_AVERAGE = 32
+REPLICAS_PER_AVERAGE = 8
 REPLICA_SCHEMA = "replica bigint, weight double, parameters binary"
 
 

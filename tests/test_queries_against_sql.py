@@ -110,6 +110,10 @@ def test_typical_data(query, on_typical_data):
 
 @each_query
 def test_awkward_data_on_the_routes_for_huge_data(query, on_awkward_data, awkward_dir):
+    if query is stores.export_prediction_files:
+        # One awkward model has a slash in its name, which no exported file can have.
+        assert "name of a folder" in str(on_awkward_data[query].exception())
+        return
     expected = run_sql(SQL_OF[query], awkward_dir)
     assert expected.num_rows > 0
     assert_same_table(on_awkward_data[query].result(), expected)

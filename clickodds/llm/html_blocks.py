@@ -22,6 +22,8 @@ NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 # Numbers that count pages or items, as in the id c17 or the class post-17, but not the class c17.
 ID_SERIAL, CLASS_SERIAL = re.compile("[0-9]+"), re.compile("[-_][0-9]+")
 HIDDEN = re.compile(r"""^(?:[^"']|"[^"]*"|'[^']*')*?\shidden\b|display:\s*none""", re.IGNORECASE)
+# Python refuses to read thousands of digits, and eight already lie beyond every code point.
+OVERLONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 CONTAINERS = frozenset("article main section div td center form".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -58,9 +60,15 @@ class Element:
     tag: str
     path: int
     parent: "Element | None"
+    outer_article: "Element | None" = None
     is_furniture: bool = False
     is_named: bool = False
 
+    @property
+    def article(self) -> "Element | None":
+        """The innermost article element that is or holds this one."""
+        return self if self.tag == "article" else self.outer_article
+
     def lineage(self) -> Iterator["Element"]:
         element = self
         while element:
@@ -145,7 +153,7 @@ class Page:
 
     def _text(self, text: str) -> None:
         if not self._hidden_spans:
-            self._pieces.append(text := html.unescape(text))
+            self._pieces.append(text := _decoded(text))
             self._link_chars += len(text.strip()) if self._in_link else 0
             self._after_break &= text.isspace()
 
@@ -159,7 +167,7 @@ class Page:
 
 def _child(parent: Element, tag: str, attributes: str) -> Element:
     if not attributes:
-        return Element(tag, _hash(tag, parent.path), parent, tag in FURNITURE_TAGS)
+        return Element(tag, _hash(tag, parent.path), parent, parent.article, tag in FURNITURE_TAGS)
     names = []
     for kind, value in NAMING.findall(attributes):
         serial = ID_SERIAL if kind.lower() == "id" else CLASS_SERIAL
@@ -169,7 +177,12 @@ def _child(parent: Element, tag: str, attributes: str) -> Element:
     is_furniture = tag in FURNITURE_TAGS or is_marked or HIDDEN.search(attributes) is not None
     # Paragraphs of one article often differ in their classes, but have the same role.
     path = _hash(tag if tag == "p" else " ".join([tag, *sorted(names)]), parent.path)
-    return Element(tag, path, parent, is_furniture, any(own - GRID_NAMES for own in words))
+    is_named = any(own - GRID_NAMES for own in words)
+    return Element(tag, path, parent, parent.article, is_furniture, is_named)
+
+
+def _decoded(text: str) -> str:
+    return html.unescape(OVERLONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
 
 
 def _hash(text: str, seed: int) -> int:

@@ -42,7 +42,7 @@ def main_blocks(page: Page, template_slots: Mapping[int, Slot], fixed: Set[int])
     blocks = _outside_furniture(page, template_slots)
     blocks = [block for block in blocks if block.token not in fixed] or blocks
     headline = _headline(page, blocks)
-    if article := _article_around(headline.element) if headline else _only_article(page, blocks):
+    if article := headline.element.article if headline else _only_article(page, blocks):
         within = _descendants(page, {article})
         blocks = [block for block in blocks if block.element in within]
     layout = _Layout(page, blocks, template_slots, headline)
@@ -57,7 +57,7 @@ def main_blocks(page: Page, template_slots: Mapping[int, Slot], fixed: Set[int])
     # A box that holds the headline and the body may hold further parts of the article.
     titled = layout.regions[headline.element] if headline else region
     scope = titled if titled.parent and titled in region.lineage() else region
-    inside = _descendants(page, {_article_around(region) or scope})
+    inside = _descendants(page, {region.article or scope})
     return [
         block
         for block in blocks
@@ -145,7 +145,7 @@ def _outside_furniture(page: Page, template: Mapping[int, Slot]) -> list[Block]:
     hidden = _descendants(page, {e for e in page.elements if e.is_furniture and not is_wrapper(e)})
 
     def is_headline(element: Element) -> bool:
-        article, slot = _article_around(element), template.get(element.path)
+        article, slot = element.article, template.get(element.path)
         return article not in hidden if article else bool(slot and slot.variety > ROTATING_VARIETY)
 
     hidden -= {element for element in hidden if element.tag == "h1" and is_headline(element)}
@@ -158,7 +158,7 @@ def _headline(page: Page, blocks: list[Block]) -> Block | None:
 
     def standing(block: Block) -> tuple:
         element = block.element
-        return chars[_article_around(element)], not block.link_chars, chars[element.parent]
+        return chars[element.article], not block.link_chars, chars[element.parent]
 
     return max((block for block in blocks if block.element.tag == "h1"), key=standing, default=None)
 
@@ -183,10 +183,6 @@ def _totals(page: Page, amounts: Counter) -> Counter:
     return amounts
 
 
-def _article_around(element: Element) -> Element | None:
-    return next((outer for outer in element.lineage() if outer.tag == "article"), None)
-
-
 def _descendants(page: Page, roots: Set[Element]) -> set[Element]:
     found = set(roots)
     for element in page.elements:

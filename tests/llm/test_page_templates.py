@@ -3,7 +3,7 @@ import re
 
 import pytest
 
-from clickodds.llm.html_blocks import Page
+from clickodds.llm.html_blocks import Element, Page
 from clickodds.llm.page_slots import main_blocks
 from clickodds.llm.page_templates import check_classes, extract_main_text
 from clickodds.llm.queries import page_main_text
@@ -100,6 +100,22 @@ def test_a_page_without_a_template(markup, expected):
     assert alone(markup) == expected
 
 
+@pytest.mark.parametrize(
+    ("digits", "character"),
+    [("9" * 5000, "\ufffd"), ("0" * 5000, "\ufffd"), ("0" * 5000 + "233", "é"), ("128578", "🙂")],
+    ids=["huge", "zero", "padded", "usual"],
+)
+def test_a_numeric_reference_of_any_length_is_decoded(digits, character):
+    assert alone(f"<p>a&#{digits};b") == [f"a{character}b"]
+
+
+def test_headings_at_every_depth_need_no_walk_up_the_page(monkeypatch):
+    walks, lineage = [], Element.lineage
+    monkeypatch.setattr(Element, "lineage", lambda start: walks.append(start) or lineage(start))
+    assert alone("<article>" + "<div><h1>t</h1>" * 5000)[0] == "t"
+    assert len(walks) < 5
+
+
 def test_classes_must_keep_their_order_and_nest():
     def valid(order):
         class_of = {2: "outer", 4: "outer", 6: "inner", 8: "inner"}

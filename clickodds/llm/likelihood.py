@@ -1,13 +1,14 @@
 """Scoring documents by masked pseudo-likelihood (Salazar et al. 2020) under a model of the corpus.
 
 The vocabulary comes from the counts of all words. A frequent word is a unit of its own, and the
-others share units by their first and last letters. A ``WindowNetwork`` is then trained on all
-documents, in waves: replicas start from the same parameters, each learns from its own share of the
-wave, and their results are averaged.
+others share units by their first and last letters, each in proportion to its own count. A
+``WindowNetwork`` with room for all units is then trained on all documents, in waves: replicas start
+from the same parameters, each learns from its share of the wave, and their results are averaged.
 """
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 from itertools import product
 
 import numpy as np
@@ -16,16 +17,25 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickodds.learners.network_layers import Adam
-from clickodds.llm.batches import Columns, from_binaries, map_batches, to_binaries
+from clickodds.llm.batches import (
+    Columns,
+    from_binaries,
+    map_batches,
+    run_starts,
+    to_binaries,
+    to_lists,
+)
 from clickodds.llm.corpus import texts_of
-from clickodds.llm.window_network import WindowNetwork
+from clickodds.llm.window_network import RowAdam, WindowNetwork
 from clickodds.llm.words import Words, mix
+from clickodds.operators.skew import attach
 from clickodds.session import DEFAULT_SEED, shared
 from clickodds.sources.parquet import write_table
 from clickodds.sources.scratch import materialize, scratch_folder
 
-UNIT = np.dtype("<u2")
+UNIT = np.dtype("<u4")
+# What a word that the corpus lacks counts for within its unit.
+UNSEEN_COUNT = 0.5
 COUNTING_BATCH_BYTES = 2**22
 SCORING_WINDOWS = 4096
 REPLICAS_PER_AVERAGE = 8
@@ -38,6 +48,9 @@ class Training:
 
     Further epochs shift the tiles. The layout follows from the data alone, so a seed gives the same
     model on any cluster. More ``waves`` make better use of a very large corpus.
+
+    Every word seen ``min_count`` times is a unit of its own. ``network`` is the smallest one to be
+    trained, and gets as many more forks as these words need.
     """
 
     network: WindowNetwork = WindowNetwork()
@@ -47,37 +60,42 @@ class Training:
     batch_windows: int = 1024
     rate: float = 0.01
     seed: int = DEFAULT_SEED
+    min_count: int = 100
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Half of the units are word ``shapes``, and the others the frequent words in sorted ``keys``.
+    """The first units are word ``shapes``, and the next the frequent words in sorted ``keys``.
 
-    ``counts`` has the corpus count of each unit. ``log_shares`` has the log-probability of one
-    word given its unit, which is even among the unit's known words and one unknown.
+    ``counts`` has the corpus count of each unit, and the table ``pooled`` the ``key`` and count
+    ``n`` of every word that shares a shape. ``log_shares`` has the log-probability, given its unit,
+    of a frequent or an unseen word. A pooled word is ``n / UNSEEN_COUNT`` times as likely as that.
     """
 
+    shapes: int
     keys: np.ndarray
     counts: np.ndarray
     log_shares: np.ndarray
+    pooled: DataFrame
 
-    @property
-    def shapes(self) -> int:
-        return len(self.counts) // 2
+    def __getstate__(self) -> dict:
+        """Tasks get the arrays alone; the table stays in Spark."""
+        return {name: value for name, value in vars(self).items() if name != "pooled"}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The unit of every word, and the offsets of the texts."""
         words = Words(texts)
-        keys = _word_keys(words, self.shapes)
+        return self.units_of(_word_keys(words, self.shapes)), words.offsets
+
+    def units_of(self, keys: np.ndarray) -> np.ndarray:
         place = np.searchsorted(self.keys, keys)
         is_frequent = np.append(self.keys, -1)[place] == keys
-        units = np.where(is_frequent, self.shapes + place, keys % self.shapes)
-        return units.astype(UNIT), words.offsets
+        return np.where(is_frequent, self.shapes + place, keys % self.shapes).astype(UNIT)
 
 
 @dataclass(frozen=True)
 class MaskedModel:
-    """A trained network. Its size is fixed by its layers, whatever the corpus."""
+    """A trained network. Its size follows the number of frequent words in the corpus."""
 
     network: WindowNetwork
     vocabulary: Vocabulary
@@ -90,25 +108,37 @@ class MaskedModel:
         lower for more usual text. Words lie between ASCII white space. Without words, as for a null
         text, the sum is 0 and the perplexity null. Repeated rows are each scored.
         """
-        schema = "doc_id bigint, n_words bigint, log_likelihood double"
+        schema = (
+            "doc_id bigint, n_words bigint, base double, "
+            "pooled array<struct<key: bigint, times: bigint>>"
+        )
+        score_batch = partial(_score_batch, self.network, self.vocabulary, self.parameters)
+        scored = map_batches(texts_of(docs), score_batch, schema)
+        scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
+        uses = scored.select("row", F.inline("pooled"))
+        gains = (
+            attach(uses, {("key",): self.vocabulary.pooled})
+            .groupBy("row")
+            .agg(F.sum(F.col("times") * F.log(F.col("n") / UNSEEN_COUNT)).alias("gain"))
+        )
+        total = F.col("base") + F.coalesce("gain", F.lit(0.0))
         perplexity = F.exp(F.try_divide(-F.col("log_likelihood"), "n_words"))
-        scored = map_batches(texts_of(docs), self._score_batch, schema)
-        return scored.withColumn("pseudo_perplexity", perplexity)
-
-    def _score_batch(self, batch: pa.RecordBatch) -> Columns:
-        units, offsets = self.vocabulary.encode(batch["text"])
-        windows, rows = self.network.windows(units, offsets)
-        logs = self.vocabulary.log_shares[units]
-        for start in range(0, len(rows), SCORING_WINDOWS):
-            part = slice(start, start + SCORING_WINDOWS)
-            logs[part] += self.network.log_chances(self.parameters, windows[rows[part]])
-        counts = np.diff(offsets)
-        sums = np.bincount(np.repeat(np.arange(len(counts)), counts), logs, len(counts))
-        return {"doc_id": batch["doc_id"], "n_words": counts, "log_likelihood": sums}
-
-
-def count_vocabulary(docs: DataFrame, units: int) -> Vocabulary:
-    """Count all words of all documents. Only the units' totals and keys are collected."""
+        return (
+            scored.join(gains, "row", "left")
+            .select("doc_id", "n_words", total.alias("log_likelihood"))
+            .withColumn("pseudo_perplexity", perplexity)
+        )
+
+
+def count_vocabulary(
+    docs: DataFrame, units: int, min_count: int = Training.min_count
+) -> Vocabulary:
+    """Count all words of all documents. Only the units' totals and keys are collected.
+
+    Half of ``units`` are shapes. All words seen ``min_count`` times get a unit, however many they
+    are, and the units grow to hold them. Where they leave some of ``units`` free, as in a small
+    corpus, the next commonest words take those.
+    """
     shapes = units // 2
 
     def count_batch(batch: pa.RecordBatch) -> Columns:
@@ -119,23 +149,29 @@ def count_vocabulary(docs: DataFrame, units: int) -> Vocabulary:
         texts_of(docs).select("text"), count_batch, "key bigint, n bigint", COUNTING_BATCH_BYTES
     )
     words = materialize(partial_counts.groupBy("key").agg(F.sum("n").alias("n")))
-    top = words.where("n > 1").orderBy(F.desc("n"), "key").limit(units - shapes)
-    keys, key_counts = (column.to_numpy() for column in top.toArrow().sort_by("key").columns)
-
-    counts, known = np.zeros((2, units))
-    by_shape = words.groupBy(F.col("key") % shapes).agg(F.sum("n"), F.count("*"))
-    for shape, count, distinct in by_shape.collect():
-        counts[shape], known[shape] = count, distinct
-    np.subtract.at(counts, keys % shapes, key_counts)
-    np.subtract.at(known, keys % shapes, 1)
+    frequent = words.where(F.col("n") >= min_count)
+    if (needed := shapes + frequent.count()) > units:
+        units = needed
+    else:
+        repeated = words.where(F.col("n") >= min(min_count, 2))
+        frequent = repeated.orderBy(F.desc("n"), "key").limit(units - shapes)
+    keys, key_counts = (column.to_numpy() for column in frequent.toArrow().sort_by("key").columns)
+    pooled = materialize(words.join(frequent, "key", "left_anti"))
+
+    counts, log_shares = np.zeros((2, units))
+    for shape, count in pooled.groupBy(F.col("key") % shapes).agg(F.sum("n")).collect():
+        counts[shape] = count
     counts[shapes : shapes + len(keys)] = key_counts
-    return Vocabulary(keys, counts, -np.log1p(known))
+    log_shares[:shapes] = -np.log1p(counts[:shapes] / UNSEEN_COUNT)
+    return Vocabulary(shapes, keys, counts, log_shares, pooled)
 
 
 def train_masked_model(docs: DataFrame, training: Training = Training()) -> MaskedModel:
     """Train on every row, repeated ones as often as they come. No words give an even model."""
-    spark, network = docs.sparkSession, training.network
-    vocabulary = count_vocabulary(docs, network.units)
+    spark = docs.sparkSession
+    vocabulary = count_vocabulary(docs, training.network.units, training.min_count)
+    network = replace(training.network, forks=len(vocabulary.counts) - training.network.groups**2)
+    training = replace(training, network=network)
     parameters = network.initial(vocabulary.counts, np.random.default_rng(training.seed))
     words_per_wave = vocabulary.counts.sum() / training.waves
     replicas = max(math.ceil(words_per_wave / training.words_per_replica), 1)
@@ -167,6 +203,36 @@ def _word_keys(words: Words, shapes: int) -> np.ndarray:
     return ((words.hashes() >> 17) * shapes + shape).view(np.int64)
 
 
+def _score_batch(
+    network: WindowNetwork, vocabulary: Vocabulary, parameters: np.ndarray, batch: pa.RecordBatch
+) -> Columns:
+    """Each text's ``base`` score, with its ``pooled`` words taken as unseen."""
+    words = Words(batch["text"])
+    keys = _word_keys(words, vocabulary.shapes)
+    units = vocabulary.units_of(keys)
+    windows, rows = network.windows(units, words.offsets)
+    logs = vocabulary.log_shares[units]
+    for start in range(0, len(rows), SCORING_WINDOWS):
+        part = slice(start, start + SCORING_WINDOWS)
+        logs[part] += network.log_chances(parameters, windows[rows[part]])
+    return {
+        "doc_id": batch["doc_id"],
+        "n_words": words.counts,
+        "base": np.bincount(words.text_of, logs, len(words.counts)),
+        "pooled": _tally(words, keys, units < vocabulary.shapes),
+    }
+
+
+def _tally(words: Words, keys: np.ndarray, chosen: np.ndarray) -> pa.Array:
+    """For each text, the distinct keys of its chosen words and how many times each comes."""
+    text, keys = words.text_of[chosen], keys[chosen]
+    keys = keys[np.lexsort((keys, text))]
+    firsts = np.flatnonzero(run_starts(text, keys))
+    times = np.diff(firsts, append=len(keys))
+    pairs = pa.StructArray.from_arrays([keys[firsts], times], ["key", "times"])
+    return to_lists(pairs, np.searchsorted(text[firsts], np.arange(len(words.offsets))))
+
+
 def _trainer(training: Training, start: Broadcast, epoch: int, wave: int):
     """The work of one replica, with a rate that falls evenly over all waves of all epochs."""
     network, tile = training.network, 2 * training.network.radius + 1
@@ -178,11 +244,13 @@ def _trainer(training: Training, start: Broadcast, epoch: int, wave: int):
         random = np.random.default_rng([training.seed, epoch, wave, replica])
         masked = random.permutation(rows[epoch % min(tile, len(rows)) :: tile])
         steps = math.ceil(len(masked) / training.batch_windows)
-        parameters, optimizer = start.value.copy(), Adam(len(start.value))
+        parameters = start.value.copy()
+        optimizers = [RowAdam(table) for table in network.tables(parameters)]
         for step, batch in enumerate(np.array_split(masked, steps)):
             done = (epoch + (wave + step / steps) / training.waves) / training.epochs
-            gradient = network.gradient(parameters, windows[batch])
-            optimizer.update(parameters, gradient, training.rate * (1 - 0.9 * done))
+            gradients = network.row_gradients(parameters, windows[batch])
+            for optimizer, (used, gradient) in zip(optimizers, gradients):
+                optimizer.update(used, gradient, training.rate * (1 - 0.9 * done))
         return _replica_row(replica, len(masked), parameters)
 
     return train_replica

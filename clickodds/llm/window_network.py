@@ -9,33 +9,45 @@ from itertools import pairwise
 
 import numpy as np
 
+from clickodds.learners.network_layers import Adam
+
 MAX_LOGIT = 60
 
+Rows = np.ndarray | slice
+
 
 @dataclass(frozen=True)
 class WindowNetwork:
     """Embeddings of ``radius`` units on each side, one hidden layer, and a softmax in two steps.
 
-    The first step picks one of ``groups`` groups, and the second one of its ``groups`` units
-    (Goodman 2001). The id ``units`` pads a window at the ends of a text.
+    The first step picks one of ``groups`` groups, and the second one of its ``groups`` members
+    (Goodman 2001). Each of the ``forks`` makes room for one more unit by a two-way step in a tree
+    below the members (Morin and Bengio 2005), so the work for a window grows only with the
+    logarithm of the units. The id ``units`` pads a window at the ends of a text.
     """
 
     radius: int = 2
     width: int = 16
     hidden: int = 32
     groups: int = 64
+    forks: int = 0
 
     @property
     def units(self) -> int:
-        return self.groups**2
+        return self.groups**2 + self.forks
 
     def initial(self, counts: np.ndarray, random: np.random.Generator) -> np.ndarray:
         """Parameters that begin by predicting each unit with its frequency."""
         parameters = np.zeros(sum(map(math.prod, self._shapes())), np.float32)
-        embeddings, mixer, _, _, group_bias, _, member_bias = self._views(parameters)
+        embeddings, mixer, _, _, group_bias, _, member_bias, to_side = self._views(parameters)
         embeddings[:] = random.normal(0, 0.1, embeddings.shape)
         mixer[:] = random.normal(0, len(mixer) ** -0.5, mixer.shape)
-        smoothed = counts.reshape(self.groups, self.groups) + 0.1
+        roots, levels = self.paths(np.arange(self.units))
+        sides = np.zeros(2 * self.forks)
+        for units, turns in levels:
+            np.add.at(sides, turns, counts[units] + 0.1)
+        to_side[:, -1] = np.log(sides[1::2] / sides[::2])
+        smoothed = np.bincount(roots, counts + 0.1).reshape(self.groups, self.groups)
         group_bias[:] = np.log(smoothed.sum(axis=1) / smoothed.sum())
         member_bias[:] = np.log(smoothed / smoothed.sum(axis=1, keepdims=True))
         return parameters
@@ -44,25 +56,54 @@ class WindowNetwork:
         """A view of all windows over padded texts, and the row that each unit is the middle of."""
         text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
         rows = np.arange(len(units)) + text * self.radius
-        padded = np.full(len(units) + len(offsets) * self.radius + 1, self.units, np.uint16)
+        padded = np.full(len(units) + len(offsets) * self.radius + 1, self.units, np.uint32)
         padded[rows + self.radius] = units
         return np.lib.stride_tricks.sliding_window_view(padded, 2 * self.radius + 1), rows
 
+    def paths(self, units: np.ndarray) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
+        """The member above each unit, and per level the places of the units there and their turns.
+
+        A turn is twice the number of a fork, plus the side taken.
+        """
+        nodes, levels = units.astype(np.intp) + self.forks, []
+        while len(below := np.flatnonzero(nodes >= self.groups**2)):
+            turns = nodes[below] - self.groups**2
+            levels.append((below, turns))
+            nodes[below] = turns >> 1
+        return nodes, levels
+
     def log_chances(self, parameters: np.ndarray, windows: np.ndarray) -> np.ndarray:
         """The log-probability of each window's middle unit, given the others."""
-        order = np.argsort(windows[:, self.radius], kind="stable")
+        order = self._order(windows)
         step = _Forward(self, self._views(parameters), windows[order])
         result = np.empty(len(windows))
         result[order] = step.group.log_chances + step.member.log_chances
+        for fork in step.forks:
+            result[order[fork.rows]] += fork.log_chances
         return result
 
     def gradient(self, parameters: np.ndarray, windows: np.ndarray) -> np.ndarray:
         """The gradient of the negative sum of ``log_chances``."""
-        views = _, mixer, _, to_group, _, to_member, _ = self._views(parameters)
-        step = _Forward(self, views, windows[np.argsort(windows[:, self.radius], kind="stable")])
         result = np.zeros_like(parameters)
-        d_embeddings, d_mixer, d_bias, d_to_group, d_group_bias, d_to_member, d_member_bias = (
-            self._views(result)
+        gradients = self.row_gradients(parameters, windows)
+        for table, (rows, values) in zip(self.tables(result), gradients):
+            table[rows] = values
+        return result
+
+    def tables(self, parameters: np.ndarray) -> list[np.ndarray]:
+        """Views of the embeddings, of the layers of fixed size, and of the forks."""
+        embeddings, *_, to_side = self._views(parameters)
+        return [embeddings, parameters[embeddings.size : len(parameters) - to_side.size], to_side]
+
+    def row_gradients(
+        self, parameters: np.ndarray, windows: np.ndarray
+    ) -> list[tuple[Rows, np.ndarray]]:
+        """For each of the ``tables``, the rows that the windows use and their ``gradient``."""
+        views = _, mixer, _, to_group, _, to_member, _, to_side = self._views(parameters)
+        step = _Forward(self, views, windows[self._order(windows)])
+        d_layers = np.zeros_like(self.tables(parameters)[1])
+        d_mixer, d_bias, d_to_group, d_group_bias, d_to_member, d_member_bias = _split(
+            d_layers, self._shapes()[1:-1]
         )
         group_error, member_error = step.group.errors(), step.member.errors()
         d_to_group[:], d_group_bias[:] = step.hidden.T @ group_error, group_error.sum(axis=0)
@@ -71,11 +112,22 @@ class WindowNetwork:
             d_to_member[group] = step.hidden[rows].T @ member_error[rows]
             d_member_bias[group] = member_error[rows].sum(axis=0)
             error[rows] += member_error[rows] @ to_member[group].T
+        forks, d_to_side = [np.empty(0, np.intp)], [to_side[:0]]
+        for fork in step.forks:
+            side_error = fork.errors()[:, None]
+            error[fork.rows] += side_error * fork.weights[:, :-1]
+            forks.append(fork.numbers)
+            d_to_side.append(side_error * fork.inputs)
         error *= step.hidden > 0
         d_mixer[:], d_bias[:] = step.embedded.T @ error, error.sum(axis=0)
-        cells = step.context[..., None] * self.width + np.arange(self.width)
-        np.add.at(d_embeddings.ravel(), cells.ravel(), (error @ mixer.T).ravel())
-        return result
+        return [
+            _sums_by_row(step.context.ravel(), (error @ mixer.T).reshape(-1, self.width)),
+            (slice(None), d_layers),
+            _sums_by_row(np.concatenate(forks), np.concatenate(d_to_side)),
+        ]
+
+    def _order(self, windows: np.ndarray) -> np.ndarray:
+        return np.argsort(self.paths(windows[:, self.radius])[0], kind="stable")
 
     def _shapes(self) -> list[tuple[int, ...]]:
         return [
@@ -86,24 +138,41 @@ class WindowNetwork:
             (self.groups,),
             (self.groups, self.hidden, self.groups),
             (self.groups, self.groups),
+            (self.forks, self.hidden + 1),
         ]
 
     def _views(self, flat: np.ndarray) -> list[np.ndarray]:
-        shapes = self._shapes()
-        pieces = np.split(flat, np.cumsum([math.prod(shape) for shape in shapes])[:-1])
-        return [piece.reshape(shape) for piece, shape in zip(pieces, shapes)]
+        return _split(flat, self._shapes())
+
+
+class RowAdam:
+    """Adam for a table of which a step moves only some rows, at a cost that follows those rows."""
+
+    def __init__(self, table: np.ndarray):
+        self._tables = table, np.zeros_like(table), np.zeros_like(table)
+        self._rule = Adam(0)
+
+    def update(self, rows: Rows, gradient: np.ndarray, rate: float) -> None:
+        parts = values, self._rule.mean, self._rule.square = [own[rows] for own in self._tables]
+        self._rule.update(values, gradient, rate)
+        for table, part in zip(self._tables, parts):
+            table[rows] = part
 
 
 class _Forward:
-    """The signals for windows that are sorted by their middle unit."""
+    """The signals for windows that are sorted by the member above their middle unit."""
 
     def __init__(self, network: WindowNetwork, views: list[np.ndarray], windows: np.ndarray):
-        embeddings, mixer, bias, to_group, group_bias, to_member, member_bias = views
+        embeddings, mixer, bias, to_group, group_bias, to_member, member_bias, to_side = views
         self.context = np.delete(windows, network.radius, axis=1).astype(np.intp)
         self.embedded = embeddings.take(self.context, axis=0).reshape(len(windows), -1)
         self.hidden = np.maximum(self.embedded @ mixer + bias, 0)
 
-        groups, members = np.divmod(windows[:, network.radius], network.groups)
+        roots, levels = network.paths(windows[:, network.radius])
+        inputs = np.column_stack([self.hidden, np.ones(len(windows), self.hidden.dtype)])
+        self.forks = [_Forks(to_side, inputs, rows, turns) for rows, turns in levels]
+
+        groups, members = np.divmod(roots, network.groups)
         bounds = enumerate(pairwise(np.searchsorted(groups, range(network.groups + 1)).tolist()))
         self.rows_by_group = [(group, slice(*ends)) for group, ends in bounds if ends[0] < ends[1]]
         logits = member_bias.take(groups, axis=0)
@@ -127,3 +196,32 @@ class _Softmax:
         errors = self._odds / self._totals[:, None]
         errors[self._right] -= 1
         return errors
+
+
+class _Forks:
+    """A two-way choice for each of the ``rows``, of which ``turns`` has the true one."""
+
+    def __init__(
+        self, to_side: np.ndarray, inputs: np.ndarray, rows: np.ndarray, turns: np.ndarray
+    ):
+        self.rows, self.numbers = rows, turns >> 1
+        self.weights, self.inputs = to_side.take(self.numbers, axis=0), inputs.take(rows, axis=0)
+        self._signs = (2 * (turns & 1) - 1).astype(inputs.dtype)
+        logits = self._signs * np.einsum("ij,ij->i", self.weights, self.inputs)
+        self.log_chances = -np.log1p(np.exp(-np.clip(logits, -MAX_LOGIT, MAX_LOGIT)))
+
+    def errors(self) -> np.ndarray:
+        return self._signs * np.expm1(self.log_chances)
+
+
+def _split(flat: np.ndarray, shapes: list[tuple[int, ...]]) -> list[np.ndarray]:
+    pieces = np.split(flat, np.cumsum([math.prod(shape) for shape in shapes])[:-1])
+    return [piece.reshape(shape) for piece, shape in zip(pieces, shapes)]
+
+
+def _sums_by_row(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    distinct, places = np.unique(rows, return_inverse=True)
+    width = values.shape[1]
+    sums = np.zeros((len(distinct), width), values.dtype)
+    np.add.at(sums.ravel(), (places[:, None] * width + np.arange(width)).ravel(), values.ravel())
+    return distinct, sums

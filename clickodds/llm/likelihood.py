@@ -44,10 +44,10 @@ REPLICA_SCHEMA = "replica bigint, weight double, parameters binary"
 
 @dataclass(frozen=True)
 class Training:
-    """In an epoch, windows tile every text, so each word is either masked or context once.
+    """In an epoch, every word of every text is masked once.
 
-    Further epochs shift the tiles. The layout follows from the data alone, so a seed gives the same
-    model on any cluster. More ``waves`` make better use of a very large corpus.
+    The layout follows from the data alone, so a seed gives the same model on any cluster. More
+    ``waves`` make better use of a very large corpus.
 
     Every word seen ``min_count`` times is a unit of its own. ``network`` is the smallest one to be
     trained, and gets as many more forks as these words need.
@@ -235,14 +235,14 @@ def _tally(words: Words, keys: np.ndarray, chosen: np.ndarray) -> pa.Array:
 
 def _trainer(training: Training, start: Broadcast, epoch: int, wave: int):
     """The work of one replica, with a rate that falls evenly over all waves of all epochs."""
-    network, tile = training.network, 2 * training.network.radius + 1
+    network = training.network
 
     def train_replica(share: pa.Table) -> pa.Table:
         replica = share["replica"][0].as_py()
         texts = share.sort_by([("doc_id", "ascending"), ("units", "ascending")])["units"]
         windows, rows = network.windows(*from_binaries(texts.combine_chunks(), UNIT))
         random = np.random.default_rng([training.seed, epoch, wave, replica])
-        masked = random.permutation(rows[epoch % min(tile, len(rows)) :: tile])
+        masked = random.permutation(rows)
         steps = math.ceil(len(masked) / training.batch_windows)
         parameters = start.value.copy()
         optimizers = [RowAdam(table) for table in network.tables(parameters)]

@@ -31,13 +31,12 @@ class TemplateTree:
 
     A template keeps at least ``min_constant_share`` of its tokens, and ``min_constant_tokens``;
     shorter lines must be equal but for their numbers. Each token after the ``leading_tokens`` is a
-    field, and in long lines neighbours share one of ``max_fields``. A field value has to be seen in
-    ``min_documents`` different lines, and a template in as many different texts.
+    field, however long the line. A field value has to be seen in ``min_documents`` different lines,
+    and a template in as many different texts.
     """
 
     min_documents: int = 5
     leading_tokens: int = 2
-    max_fields: int = 16
     min_constant_share: float = 0.6
     min_constant_tokens: int = 4
 
@@ -126,20 +125,17 @@ def _parse(tree: TemplateTree, batch: pa.RecordBatch) -> Columns:
 
     text, line, starts, counts = (part[counts > 0] for part in (text, line, offsets[:-1], counts))
     leading = np.minimum(counts, tree.leading_tokens)
-    body, rest = starts + leading, counts - leading
-    n_fields = np.minimum(rest, tree.max_fields)
+    body, n_fields = starts + leading, counts - leading
     owner, field = expand(n_fields)
-    cuts = [body[owner] + rest[owner] * at // n_fields[owner] for at in (field, field + 1)]
     constant = np.maximum(np.ceil(counts * tree.min_constant_share), tree.min_constant_tokens)
-    needed = np.ceil((constant - leading) * n_fields / np.maximum(rest, 1))
     return {
         "doc_id": batch["doc_id"].take(text),
         "text_key": batch["text_key"].take(text),
         "line": line,
         "leaf": mix(tagged(hash_runs(tokens, starts, body), counts)).view(np.int64),
         "shape": hash_runs(tokens, starts, starts + counts).view(np.int64),
-        "needed": np.maximum(needed, 1).astype(np.int32),
-        "fields": to_lists(hash_runs(tokens, *cuts).astype(np.int32), offsets_of(n_fields)),
+        "needed": np.maximum(constant - leading, 1).astype(np.int32),
+        "fields": to_lists(tokens[body[owner] + field].astype(np.int32), offsets_of(n_fields)),
     }
 
 

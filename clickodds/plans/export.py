@@ -6,13 +6,14 @@
     FOLDER/MODEL_test.csv                click_id, is_attributed
 
 All files of a role have one line for each of that role's ids, in ascending order, with empty fields
-where they lack a value. The files are written side by side, each as one stream by one task.
+where they lack a value. Ranges of ids are sorted and written side by side, then joined into files.
 """
 
 import re
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickodds.functions.probability import ticks, usable_or_null
@@ -31,6 +32,7 @@ from clickodds.sources.scratch import materialize
 AVERAGE_FOLDERS = {SIMPLE: "simple_ave", LOGIT: "exponential_ave"}
 FOLDER_NAME = re.compile(r"(?!\.{1,2}\Z)[^/:\x00]+")
 MAX_NAME_BYTES = 220
+PART_NAME = re.compile(r"part-(\d+)-.*[.-]c(\d+)\.txt")
 FILE_KEY = ("model", "source", "role")
 LINE = (
     "model string, source string, role string, row_position bigint, click_id bigint, label int, "
@@ -89,17 +91,17 @@ def export_predictions(
         )
         cells = materialize(_every_id_in_every_file(scores, listing))
         drafts = TemporaryFolder(spark, version.path)
-        folder = f"{drafts.location}/files"
+        parts, folder = f"{drafts.location}/parts", f"{drafts.location}/files"
         gaps = attach(cells.where("pred IS NULL").drop("role"), {("file_no",): listing})
         run_together(
             spark,
-            lambda: _write_lines(cells, listing, len(files), folder),
+            lambda: _write_parts(cells, listing, parts),
             lambda: write_table(gaps.select(*FILE_KEY, "id"), version / "gaps"),
         )
+        joins = (partial(_join_parts, spark, parts, folder, number) for number in range(len(files)))
+        joined = run_together(spark, *joins)
         written = write_table(_read_lines(folder, listing), version / "lines")
-        for number, file in enumerate(files):
-            (name,) = SharedPath(spark, f"{folder}/file_no={number}").child_names()
-            draft = SharedPath(spark, f"{folder}/file_no={number}/{name}")
+        for file, draft in zip(files, joined):
             SharedPath(spark, version / f"files/{file.path}").take_over(draft)
         drafts.remove()
     return written
@@ -142,16 +144,28 @@ def _every_id_in_every_file(scores: DataFrame, listing: DataFrame) -> DataFrame:
     )
 
 
-def _write_lines(cells: DataFrame, listing: DataFrame, file_count: int, folder: str) -> None:
+def _write_parts(cells: DataFrame, listing: DataFrame, folder: str) -> None:
     first = F.when(F.col("role") == TEST, F.col("id")).otherwise(F.col("label"))
     fields = F.array(first.cast("string"), F.col("pred").cast("string"))
     lines = cells.select("file_no", "id", F.array_join(fields, ",", "").alias("line"))
     with_headers = lines.union(listing.select("file_no", F.lit(None), "header"))
-    by_file = with_headers.repartitionById(file_count, "file_no")
-    in_order = by_file.sortWithinPartitions("file_no", "id").drop("id")
+    by_range = with_headers.repartitionByRange("file_no", "id")
+    in_order = by_range.sortWithinPartitions("file_no", "id").drop("id")
     in_order.write.partitionBy("file_no").text(folder)
 
 
+def _join_parts(spark: SparkSession, parts: str, folder: str, number: int) -> SharedPath:
+    """One file below ``folder`` from its parts, in the order of their tasks and within each."""
+    own = f"{parts}/file_no={number}"
+    names = SharedPath(spark, own).child_names()
+    names.sort(key=lambda name: tuple(map(int, PART_NAME.fullmatch(name).groups())))
+    whole = SharedPath(spark, f"{own}/whole.txt")
+    whole.concatenate([SharedPath(spark, f"{own}/{name}") for name in names])
+    draft = SharedPath(spark, f"{folder}/file_no={number}/whole.txt")
+    draft.take_over(whole)
+    return draft
+
+
 def _read_lines(folder: str, listing: DataFrame) -> DataFrame:
     scan = listing.sparkSession.read.schema("line string, file_no int").text(folder)
     lines = number_file_rows(scan, "line_no", across_files=False).where("line_no > 0")

@@ -2,6 +2,8 @@
 
 import json
 import uuid
+from collections.abc import Sequence
+from contextlib import closing
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -12,6 +14,7 @@ class SharedPath:
 
     def __init__(self, spark: SparkSession, path: str):
         self._jvm = spark.sparkContext._jvm
+        self._gateway = spark.sparkContext._gateway
         self._path = self._jvm.org.apache.hadoop.fs.Path(path)
         self._files = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
@@ -49,6 +52,24 @@ class SharedPath:
         self._files.mkdirs(self._path.getParent())
         self._take(draft._path)
 
+    def concatenate(self, parts: Sequence["SharedPath"]) -> None:
+        """Create this file from parts that the same run has written into the same folder.
+
+        A file system that can join files does so itself, which may use up the parts. On others the
+        bytes are streamed through the session's JVM.
+        """
+        can_join = self._files.hasPathCapability(self._path, "fs.capability.paths.concat")
+        with closing(self._files.create(self._path, False)) as target:
+            if not can_join:
+                for part in parts:
+                    with closing(self._files.open(part._path)) as source:
+                        source.transferTo(target)
+        if can_join:
+            paths = self._gateway.new_array(self._jvm.org.apache.hadoop.fs.Path, len(parts))
+            for place, part in enumerate(parts):
+                paths[place] = part._path
+            self._files.concat(self._path, paths)
+
     def _take(self, draft: Any) -> None:
         if self.exists() or not self._files.rename(draft, self._path):
             raise OSError(f"could not create {self._path.toString()}")

@@ -12,6 +12,7 @@ from clickodds.queries.blends import average_files_to_submission
 from clickodds.queries.files import CHOSEN_AVERAGES_SQL
 from clickodds.session import small_table
 from clickodds.sources.folders import OutputFolder
+from clickodds.sources.paths import SharedPath
 from tests.samples import NAN, prediction_table, write_files
 from tests.support import pair_auc, published, rows, run_sql
 
@@ -55,6 +56,26 @@ def test_exported_lines_match_by_position_and_a_rerun_leaves_no_older_file(spark
     assert simple == ["simple_ave/m_oof_none.csv"]
 
 
+def test_several_tasks_write_a_file_and_its_lines_stay_in_order(
+    spark, output, many_tasks, monkeypatch
+):
+    part_counts, child_names = [], SharedPath.child_names
+
+    def counting(path):
+        names = child_names(path)
+        if "file_no=" in path.absolute():
+            part_counts.append(len(names))
+        return names
+
+    monkeypatch.setattr(SharedPath, "child_names", counting)
+    scores = [("m", 1, "test", click, None, 0.5) for click in reversed(range(500))]
+    written = export_predictions(prediction_table(spark, scores), output)
+    assert len(part_counts) == 3 and min(part_counts) > 1
+    expected = [f"{click},0.5" for click in range(500)]
+    assert [lines[1:] for lines in exported(spark, output).values()] == [expected] * 3
+    assert written.where("row_position = click_id").count() == 1500
+
+
 @pytest.mark.parametrize("model", ["", "..", "a/b", "x" * 300])
 def test_a_model_that_cannot_name_a_folder_is_refused(spark, output, model):
     with pytest.raises(ValueError, match="name of a folder"):

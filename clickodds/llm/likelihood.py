@@ -7,6 +7,7 @@ from the same parameters, each learns from its share of the wave, and their resu
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 from itertools import product
@@ -38,8 +39,11 @@ UNIT = np.dtype("<u4")
 UNSEEN_COUNT = 0.5
 COUNTING_BATCH_BYTES = 2**22
 SCORING_WINDOWS = 4096
-REPLICAS_PER_AVERAGE = 8
-REPLICA_SCHEMA = "replica bigint, weight double, parameters binary"
+# Parameters are averaged in pieces. The more replicas there are, the smaller the pieces, so that
+# averaging one piece takes in about this many values at most.
+VALUES_PER_AVERAGE = 2**22
+MAX_PIECE_SIZE = 2**15
+PIECE_SCHEMA = "piece bigint, replica bigint, weight double, moved binary, values binary"
 
 
 @dataclass(frozen=True)
@@ -175,21 +179,22 @@ def train_masked_model(docs: DataFrame, training: Training = Training()) -> Mask
     parameters = network.initial(vocabulary.counts, np.random.default_rng(training.seed))
     words_per_wave = vocabulary.counts.sum() / training.waves
     replicas = max(math.ceil(words_per_wave / training.words_per_replica), 1)
+    piece_size = min(MAX_PIECE_SIZE, math.ceil(VALUES_PER_AVERAGE / replicas))
 
     def encode(batch: pa.RecordBatch) -> Columns:
         return {"doc_id": batch["doc_id"], "units": to_binaries(*vocabulary.encode(batch["text"]))}
 
     share = F.pmod(F.xxhash64("doc_id", F.lit(training.seed)), F.lit(training.waves * replicas))
     encoded = map_batches(texts_of(docs), encode, "doc_id bigint, units binary").withColumns(
-        {"wave": share % training.waves, "replica": F.floor(share / training.waves)}
+        {"wave": share % training.waves, "replica": F.floor(share / training.waves).cast("int")}
     )
     encoded = write_table(encoded, f"{scratch_folder(spark)}/units", partition_by=("wave",))
     for epoch, wave in product(range(training.epochs), range(training.waves)):
-        shares = encoded.where((F.col("wave") == wave) & (F.length("units") > 0)).groupBy("replica")
+        shares = encoded.where((F.col("wave") == wave) & (F.length("units") > 0))
+        shares = shares.repartitionById(replicas, "replica").groupBy("replica")
         with shared(spark, parameters) as start:
-            trained = shares.applyInArrow(_trainer(training, start, epoch, wave), REPLICA_SCHEMA)
-            for row in _averaged(trained, replicas).collect():
-                parameters = np.frombuffer(row.parameters, np.float32)
+            train = _trainer(training, start, epoch, wave, piece_size)
+            parameters = _averaged(shares.applyInArrow(train, PIECE_SCHEMA), start, piece_size)
     return MaskedModel(network, vocabulary, parameters)
 
 
@@ -233,7 +238,9 @@ def _tally(words: Words, keys: np.ndarray, chosen: np.ndarray) -> pa.Array:
     return to_lists(pairs, np.searchsorted(text[firsts], np.arange(len(words.offsets))))
 
 
-def _trainer(training: Training, start: Broadcast, epoch: int, wave: int):
+def _trainer(
+    training: Training, start: Broadcast, epoch: int, wave: int, piece_size: int = MAX_PIECE_SIZE
+):
     """The work of one replica, with a rate that falls evenly over all waves of all epochs."""
     network = training.network
 
@@ -251,28 +258,43 @@ def _trainer(training: Training, start: Broadcast, epoch: int, wave: int):
             gradients = network.row_gradients(parameters, windows[batch])
             for optimizer, (used, gradient) in zip(optimizers, gradients):
                 optimizer.update(used, gradient, training.rate * (1 - 0.9 * done))
-        return _replica_row(replica, len(masked), parameters)
+        optimizers.clear()
+        own = {"replica": replica, "weight": float(len(masked))}
+        pieces = _moved_values(start.value, parameters, piece_size)
+        return pa.Table.from_pylist([own | piece for piece in pieces])
 
     return train_replica
 
 
-def _averaged(trained: DataFrame, replicas: int) -> DataFrame:
-    """The weighted mean of the replicas, taken in a tree so that no task holds many of them."""
+def _moved_values(before: np.ndarray, after: np.ndarray, piece_size: int) -> Iterator[dict]:
+    """Per piece, the values that training changed and a bit mask of their places.
 
-    def average(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("replica")
-        weights = rows["weight"].to_numpy()
-        values, _ = from_binaries(rows["parameters"].combine_chunks(), np.float32)
-        mean = (weights / weights.sum()).astype(np.float32) @ values.reshape(len(rows), -1)
-        return _replica_row(rows["branch"][0].as_py(), weights.sum(), mean)
+    A replica moves only the rows of the words that it meets, however large the vocabulary is.
+    """
+    for piece, first in enumerate(range(0, len(after), piece_size)):
+        part = slice(first, first + piece_size)
+        moved = after[part] != before[part]
+        mask, values = np.packbits(moved), after[part][moved]
+        yield {"piece": piece, "moved": mask.tobytes(), "values": values.tobytes()}
 
-    while replicas > 1:
-        branches = trained.withColumn("branch", F.floor(F.col("replica") / REPLICAS_PER_AVERAGE))
-        trained = branches.groupBy("branch").applyInArrow(average, REPLICA_SCHEMA)
-        replicas = math.ceil(replicas / REPLICAS_PER_AVERAGE)
-    return trained
 
+def _averaged(trained: DataFrame, start: Broadcast, piece_size: int) -> np.ndarray:
+    """The weighted mean of the replicas, piece by piece, so that no row or group holds a model."""
 
-def _replica_row(replica: int, weight: float, parameters: np.ndarray) -> pa.Table:
-    row = {"replica": replica, "weight": float(weight), "parameters": parameters.tobytes()}
-    return pa.Table.from_pylist([row])
+    def average(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("replica")
+        piece, weights = rows["piece"][0].as_py(), rows["weight"].to_numpy()
+        values = np.tile(start.value[piece * piece_size :][:piece_size], (len(rows), 1))
+        masks, _ = from_binaries(rows["moved"].combine_chunks(), np.uint8)
+        moved = np.unpackbits(masks.reshape(len(rows), -1), axis=1, count=values.shape[1])
+        values[moved.view(bool)], _ = from_binaries(rows["values"].combine_chunks(), np.float32)
+        mean = (weights / weights.sum()).astype(np.float32) @ values
+        return pa.table({"piece": [piece], "mean": [mean.tobytes()]})
+
+    means = trained.groupBy("piece").applyInArrow(average, "piece bigint, mean binary").rdd
+    parameters = start.value.copy()
+    for piece, mean in means.collect():
+        parameters[piece * piece_size :][:piece_size] = np.frombuffer(mean, np.float32)
+    # Otherwise the shuffle files of all waves stay on disk until the driver collects its garbage.
+    means.cleanShuffleDependencies(blocking=True)
+    return parameters

@@ -5,11 +5,12 @@ All parameters live in one flat float32 vector, so that they can be shipped and
 
 import math
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import numpy as np
 
 from clickodds.learners.network_layers import Adam
+from clickodds.llm.batches import run_starts
 
 MAX_LOGIT = 60
 
@@ -74,12 +75,11 @@ class WindowNetwork:
 
     def log_chances(self, parameters: np.ndarray, windows: np.ndarray) -> np.ndarray:
         """The log-probability of each window's middle unit, given the others."""
-        order = self._order(windows)
-        step = _Forward(self, self._views(parameters), windows[order])
+        step = _Forward(self, self._views(parameters), windows)
+        logs = (step.group.log_chances + step.member.log_chances).astype(np.float64)
+        np.add.at(logs, step.forks.rows, step.forks.log_chances.astype(np.float64))
         result = np.empty(len(windows))
-        result[order] = step.group.log_chances + step.member.log_chances
-        for fork in step.forks:
-            result[order[fork.rows]] += fork.log_chances
+        result[step.order] = logs
         return result
 
     def gradient(self, parameters: np.ndarray, windows: np.ndarray) -> np.ndarray:
@@ -100,7 +100,7 @@ class WindowNetwork:
     ) -> list[tuple[Rows, np.ndarray]]:
         """For each of the ``tables``, the rows that the windows use and their ``gradient``."""
         views = _, mixer, _, to_group, _, to_member, _, to_side = self._views(parameters)
-        step = _Forward(self, views, windows[self._order(windows)])
+        step = _Forward(self, views, windows)
         d_layers = np.zeros_like(self.tables(parameters)[1])
         d_mixer, d_bias, d_to_group, d_group_bias, d_to_member, d_member_bias = _split(
             d_layers, self._shapes()[1:-1]
@@ -112,23 +112,20 @@ class WindowNetwork:
             d_to_member[group] = step.hidden[rows].T @ member_error[rows]
             d_member_bias[group] = member_error[rows].sum(axis=0)
             error[rows] += member_error[rows] @ to_member[group].T
-        forks, d_to_side = [np.empty(0, np.intp)], [to_side[:0]]
-        for fork in step.forks:
-            side_error = fork.errors()[:, None]
-            error[fork.rows] += side_error * fork.weights[:, :-1]
-            forks.append(fork.numbers)
-            d_to_side.append(side_error * fork.inputs)
+        forks, side_error = step.forks, step.forks.errors()[:, None]
+        from_forks = side_error * forks.weights[:, :-1]
+        for level in forks.levels:
+            rows = forks.rows[level]
+            _put_rows(error, rows, error.take(rows, axis=0) + from_forks[level])
+        d_to_side = np.multiply(side_error, forks.inputs, out=forks.inputs)
         error *= step.hidden > 0
         d_mixer[:], d_bias[:] = step.embedded.T @ error, error.sum(axis=0)
         return [
             _sums_by_row(step.context.ravel(), (error @ mixer.T).reshape(-1, self.width)),
             (slice(None), d_layers),
-            _sums_by_row(np.concatenate(forks), np.concatenate(d_to_side)),
+            _sums_by_row(forks.numbers, d_to_side),
         ]
 
-    def _order(self, windows: np.ndarray) -> np.ndarray:
-        return np.argsort(self.paths(windows[:, self.radius])[0], kind="stable")
-
     def _shapes(self) -> list[tuple[int, ...]]:
         return [
             (self.units + 1, self.width),
@@ -146,31 +143,50 @@ class WindowNetwork:
 
 
 class RowAdam:
-    """Adam for a table of which a step moves only some rows, at a cost that follows those rows."""
+    """Adam for a table of which a step moves only some rows, at a cost that follows those rows.
+
+    The moments of a row take the next free slot when it first moves, so that the memory of the
+    rows that never move is not touched.
+    """
 
     def __init__(self, table: np.ndarray):
-        self._tables = table, np.zeros_like(table), np.zeros_like(table)
+        self._table = table
+        self._means, self._squares = np.zeros((2, *table.shape), table.dtype)
+        self._slots, self._taken = np.full(len(table), -1, np.int32), 0
         self._rule = Adam(0)
 
     def update(self, rows: Rows, gradient: np.ndarray, rate: float) -> None:
-        parts = values, self._rule.mean, self._rule.square = [own[rows] for own in self._tables]
-        self._rule.update(values, gradient, rate)
-        for table, part in zip(self._tables, parts):
-            table[rows] = part
+        """Move distinct ``rows`` of a matrix, or at every step the same slice of any table."""
+        rule = self._rule
+        if isinstance(rows, slice):
+            rule.mean, rule.square = self._means[rows], self._squares[rows]
+            rule.update(self._table[rows], gradient, rate)
+            return
+        new = rows[self._slots[rows] < 0]
+        self._slots[new] = self._taken + np.arange(len(new))
+        self._taken += len(new)
+        slots, values = self._slots[rows].astype(np.intp), self._table.take(rows, axis=0)
+        rule.mean, rule.square = self._means.take(slots, axis=0), self._squares.take(slots, axis=0)
+        rule.update(values, gradient, rate)
+        _put_rows(self._table, rows, values)
+        _put_rows(self._means, slots, rule.mean)
+        _put_rows(self._squares, slots, rule.square)
 
 
 class _Forward:
-    """The signals for windows that are sorted by the member above their middle unit."""
+    """The signals for windows, in the ``order`` of the member above their middle unit."""
 
     def __init__(self, network: WindowNetwork, views: list[np.ndarray], windows: np.ndarray):
         embeddings, mixer, bias, to_group, group_bias, to_member, member_bias, to_side = views
+        self.order = np.argsort(network.paths(windows[:, network.radius])[0], kind="stable")
+        windows = windows.take(self.order, axis=0)
         self.context = np.delete(windows, network.radius, axis=1).astype(np.intp)
         self.embedded = embeddings.take(self.context, axis=0).reshape(len(windows), -1)
         self.hidden = np.maximum(self.embedded @ mixer + bias, 0)
 
         roots, levels = network.paths(windows[:, network.radius])
         inputs = np.column_stack([self.hidden, np.ones(len(windows), self.hidden.dtype)])
-        self.forks = [_Forks(to_side, inputs, rows, turns) for rows, turns in levels]
+        self.forks = _Forks(to_side, inputs, levels)
 
         groups, members = np.divmod(roots, network.groups)
         bounds = enumerate(pairwise(np.searchsorted(groups, range(network.groups + 1)).tolist()))
@@ -199,11 +215,14 @@ class _Softmax:
 
 
 class _Forks:
-    """A two-way choice for each of the ``rows``, of which ``turns`` has the true one."""
+    """The two-way choices of all ``levels`` end to end, each for one of the ``rows``."""
 
     def __init__(
-        self, to_side: np.ndarray, inputs: np.ndarray, rows: np.ndarray, turns: np.ndarray
+        self, to_side: np.ndarray, inputs: np.ndarray, levels: list[tuple[np.ndarray, np.ndarray]]
     ):
+        ends = accumulate((len(rows) for rows, _ in levels), initial=0)
+        self.levels = [slice(*pair) for pair in pairwise(ends)]
+        rows, turns = np.hstack([np.empty((2, 0), np.intp), *levels])
         self.rows, self.numbers = rows, turns >> 1
         self.weights, self.inputs = to_side.take(self.numbers, axis=0), inputs.take(rows, axis=0)
         self._signs = (2 * (turns & 1) - 1).astype(inputs.dtype)
@@ -215,13 +234,23 @@ class _Forks:
 
 
 def _split(flat: np.ndarray, shapes: list[tuple[int, ...]]) -> list[np.ndarray]:
-    pieces = np.split(flat, np.cumsum([math.prod(shape) for shape in shapes])[:-1])
-    return [piece.reshape(shape) for piece, shape in zip(pieces, shapes)]
+    ends = pairwise(accumulate(map(math.prod, shapes), initial=0))
+    return [flat[start:stop].reshape(shape) for (start, stop), shape in zip(ends, shapes)]
+
+
+def _put_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """``table[rows] = values``, copying each row as one item, which is several times faster."""
+    row = np.dtype((np.void, table.shape[1] * table.itemsize))
+    if len(rows):
+        table.view(row).put(rows, values.view(row))
 
 
 def _sums_by_row(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    distinct, places = np.unique(rows, return_inverse=True)
-    width = values.shape[1]
-    sums = np.zeros((len(distinct), width), values.dtype)
-    np.add.at(sums.ravel(), (places[:, None] * width + np.arange(width)).ravel(), values.ravel())
-    return distinct, sums
+    """Most rows come once, so each sum starts as a copy and only the repeats are added."""
+    ranked, order = np.divmod(np.sort(rows * len(rows) + np.arange(len(rows))), max(len(rows), 1))
+    is_first = run_starts(ranked)
+    sums, repeats = values.take(order[is_first], axis=0), np.flatnonzero(~is_first)
+    places, width = repeats - np.arange(1, len(repeats) + 1), values.shape[1]
+    cells = (places[:, None] * width + np.arange(width)).ravel()
+    np.add.at(sums.ravel(), cells, values.take(order[repeats], axis=0).ravel())
+    return ranked[is_first], sums

@@ -184,6 +184,11 @@ def test_the_number_of_tasks_follows_from_the_rows_alone(spark, monkeypatch):
         assert spread(spark.range(90), 90, min_rows_per_task=15).rdd.getNumPartitions() == 6
 
 
+def test_a_deep_forest_ships_its_histograms_from_few_tasks(spark):
+    dealt = Forest(trees=14, depth=14)._in_tasks(spark.range(9), 60_000_000)
+    assert dealt.rdd.getNumPartitions() == 24
+
+
 def test_boosting_tells_a_missing_value_from_zero(spark):
     table = pd.DataFrame({"id": range(200), "label": [0, 1] * 100, "x": [0.0, None] * 100})
     model = BoostedTrees(**SMALL_BOOSTER).fit(spark.createDataFrame(table), Predictors(("x",)))

@@ -210,6 +210,12 @@ def test_early_stopping(aucs, rounds, best):
     assert (stopping.done, len(stopping.aucs), stopping.best_round) == (True, rounds, best)
 
 
+@pytest.mark.parametrize(("depth", "tasks"), [(3, 240), (10, 24)])
+def test_deeper_boosted_trees_ship_their_histograms_from_fewer_tasks(spark, depth, tasks):
+    learner = BoostedTrees(**SMALL_BOOSTER | {"depth": depth})
+    assert learner._in_tasks(spark.range(9), 60_000_000).rdd.getNumPartitions() == tasks
+
+
 def test_the_network_gradient_matches_finite_differences():
     random, layers = np.random.default_rng(1), Layers(levels=(3, 2), width=2, hidden=(4, 3))
     parameters = random.normal(size=len(layers.initial(random)))

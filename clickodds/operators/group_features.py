@@ -1,7 +1,7 @@
 """Attach group features to every click, however unevenly the clicks are spread.
 
 Nearly all groups lie inside one ip, and nearly all ips are small. Their clicks are shuffled once,
-by ip, and every feature is then a window over that partitioning.
+by ip, into tasks of bounded size, and every feature is then a window over that partitioning.
 
 Groups that may be too large for a task, those of a hot ip and those that span ips, are never
 gathered. Their statistics are pre-aggregated and looked up. Their sequences are cut into slices,
@@ -19,7 +19,7 @@ from clickodds.functions.logic import all_known
 from clickodds.operators.features import Feature, SequenceFeature, Statistic
 from clickodds.operators.ordering import SLICE, TableOrder
 from clickodds.operators.skew import Lookups, attach, hot_key_test
-from clickodds.session import run_together, shuffle_partitions
+from clickodds.session import in_bounded_tasks, run_together
 from clickodds.sources.scratch import materialize
 
 
@@ -57,26 +57,27 @@ def by_keys(features: Iterable[Feature]) -> dict[tuple[str, ...], list[Feature]]
 def _add_anchored(
     clicks: DataFrame, features: Sequence[Feature], order_by: tuple[str, ...], anchor: str
 ) -> DataFrame:
-    is_hot = hot_key_test(clicks, [anchor], clicks.count())
+    row_count = clicks.count()
+    is_hot = hot_key_test(clicks, [anchor], row_count)
+    quiet = clicks if is_hot is None else clicks.where(~is_hot)
+    quiet = _add_by_windows(in_bounded_tasks(quiet, row_count, anchor), features, order_by)
     if is_hot is None:
-        return _add_by_windows(clicks, features, order_by, anchor)
-    quiet = _add_by_windows(clicks.where(~is_hot), features, order_by, anchor)
+        return quiet
     # Stored apart, the hot clicks are summarized without scanning the whole log for each grouping.
     busy = materialize(clicks.where(is_hot))
     return quiet.unionByName(_add_by_lookups(busy, busy, features, order_by))
 
 
 def _add_by_windows(
-    clicks: DataFrame, features: Sequence[Feature], order_by: tuple[str, ...], anchor: str
+    rows: DataFrame, features: Sequence[Feature], order_by: tuple[str, ...]
 ) -> DataFrame:
-    """One shuffle for all features, and one sort for those whose sort keys nest."""
+    """For groups that each lie in one partition. Features whose sort keys nest share a sort."""
     sorts: dict[tuple[str, ...], list[Feature]] = {}
     for feature in sorted(features, key=lambda feature: -len(feature.sort_key(order_by))):
         needed = feature.sort_key(order_by)
         shared = next((sort for sort in sorts if sort[: len(needed)] == needed), needed)
         sorts.setdefault(shared, []).append(feature)
 
-    rows = clicks.repartition(anchor)
     for sort, served in sorts.items():
         rows = rows.sortWithinPartitions(*sort).withColumns(
             {feature.name: _if_keyed(feature, feature.over_group(order_by)) for feature in served}
@@ -97,7 +98,8 @@ def _add_by_lookups(
         if isinstance(feature, SequenceFeature):
             sequences[feature.order(order_by)].append(feature)
     for order, group in sequences.items():
-        rows = _add_by_slices(rows, TableOrder(clicks, order), group)
+        # A group has a summary in each slice that it reaches, so no more slices than needed.
+        rows = _add_by_slices(rows, TableOrder(clicks, order, min_tasks=1), group)
     return rows
 
 
@@ -118,12 +120,8 @@ def _add_by_slices(
     for feature in features:
         in_slice = Window.partitionBy(SLICE, *feature.keys).orderBy(*order.columns)
         resolved[feature.name] = _if_keyed(feature, feature.resolve(in_slice, F.col(feature.name)))
-    return (
-        _look_up(order.sliced(rows), clicks, carries)
-        .repartition(shuffle_partitions(rows.sparkSession), SLICE)
-        .withColumns(resolved)
-        .drop(SLICE)
-    )
+    rows = _look_up(order.sliced(rows), clicks, carries)
+    return in_bounded_tasks(rows, order.row_count, SLICE).withColumns(resolved).drop(SLICE)
 
 
 def _look_up(rows: DataFrame, clicks: DataFrame, tables: Lookups) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
-from clickodds.session import DEFAULT_SEED, shuffle_partitions
+from clickodds.session import DEFAULT_SEED, bounded_task_count, shuffle_partitions
 
 SLICE = "_slice"
 SLICES_PER_PARTITION = 4
@@ -25,10 +25,15 @@ EXACT_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 class TableOrder:
-    """The ascending order of a table by ``columns``, which together must identify a row."""
+    """The ascending order of a table by ``columns``, which together must identify a row.
 
-    def __init__(self, table: DataFrame, columns: Sequence[str]):
+    The slices serve ``min_tasks`` tasks, by default one per shuffle partition, and more of them if
+    the table is large.
+    """
+
+    def __init__(self, table: DataFrame, columns: Sequence[str], min_tasks: int | None = None):
         self.table = table
+        self.min_tasks = min_tasks
         self.columns = tuple(columns)
         self.key = F.struct(*self.columns)
         self._within_slice = Window.partitionBy(SLICE).orderBy(*self.columns)
@@ -111,7 +116,9 @@ class TableOrder:
     @cached_property
     def _cuts(self) -> list[dict]:
         """Evenly spaced keys of a sample whose size depends on the slice count alone."""
-        partitions = shuffle_partitions(self.table.sparkSession)
+        spark = self.table.sparkSession
+        fewest = self.min_tasks or shuffle_partitions(spark)
+        partitions = max(fewest, bounded_task_count(spark, self.row_count))
         wanted = SAMPLES_PER_SLICE * min(SLICES_PER_PARTITION * partitions, MAX_SLICES)
         sample = self.table.select(*self.columns).sample(
             fraction=min(1.0, wanted / max(self.row_count, 1)), seed=DEFAULT_SEED

@@ -69,6 +69,14 @@ class Mean(Statistic):
         return scope(F.avg(self.value))
 
 
+@dataclass(frozen=True)
+class Largest(Statistic):
+    value: str
+
+    def formula(self, scope):
+        return scope(F.max(self.value))
+
+
 @dataclass(frozen=True)
 class Variance(Statistic):
     """Sample variance; null below two values, 0 if all are equal."""

@@ -12,10 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickodds.functions.times import epoch_seconds, within_day
-from clickodds.operators.features import LookBack, PreviousValue, RunningCount
+from clickodds.operators.features import Largest, LookBack, PreviousValue, RunningCount
 from clickodds.operators.group_features import add_features, by_keys
 from clickodds.operators.roles import known_clicks
-from clickodds.operators.skew import attach
 from clickodds.session import run_together
 from clickodds.sources.batch_tables import AppendTable, KeyedTable
 from clickodds.sources.scratch import materialize
@@ -30,7 +29,7 @@ class GroupHistory:
         self.features = features
 
     def advance(self, clicks: DataFrame, batch: int) -> DataFrame:
-        """Fold a batch in, and return what its groups had before it.
+        """Fold a batch in, and return what those of its groups that are not new had before it.
 
         The table keeps those earlier values too, so a batch that is run again finds them intact.
         """
@@ -42,7 +41,8 @@ class GroupHistory:
             earlier = (F.col(each.name).alias(_before(each)) for each in features)
             both = arrived.join(known.select(*table.keys, *earlier), table.keys, "left")
             table.upsert(both.withColumns(_continued(features)), batch)
-        return table.last_written().select(*table.keys, *map(_before, features))
+        past = list(map(_before, features))
+        return table.last_written().select(*table.keys, *past).dropna("all", subset=past)
 
 
 class LookBackJob(AppendJob):
@@ -75,14 +75,26 @@ class LookBackJob(AppendJob):
         super()._append(rows, batch, highest_row_id=highest, **note)
 
     def _with_features(self, rows: DataFrame, batch: int) -> DataFrame:
+        """The past of a group joins the batch as one more row, so one shuffle serves all groups.
+
+        These rows sort behind every click, where no feature that looks back can see them.
+        """
         clicks = known_clicks(rows).withColumn("seconds", epoch_seconds(F.col("click_time")))
-        in_batch, *carried = run_together(
+        carried = run_together(
             rows.sparkSession,
-            partial(add_features, clicks, self.features, ["row_id"]),
             *(partial(history.advance, clicks, batch) for history in self._histories.values()),
         )
-        with_past = attach(in_batch, dict(zip(self._histories, carried)), skewed_like=clicks)
-        return with_past.withColumns(_continued(self.features))
+        both = clicks.withColumn("_is_past", F.lit(False))
+        for keys, past in zip(self._histories, carried):
+            marked = past.withColumns({"_is_past": F.lit(True), "row_id": F.hash(*keys)})
+            both = both.unionByName(marked, allowMissingColumns=True)
+        pasts = [Largest(f"{each.name}_past", each.keys, _before(each)) for each in self.features]
+        return (
+            add_features(both, [*self.features, *pasts], ["_is_past", "row_id"])
+            .where(~F.col("_is_past"))
+            .withColumns({past.value: F.col(past.name) for past in pasts})
+            .withColumns(_continued(self.features))
+        )
 
 
 class ClickHistory(LookBackJob):

@@ -1,3 +1,4 @@
+import re
 from pathlib import Path
 
 import pytest
@@ -7,14 +8,14 @@ from clickodds.learners.linear import CategoryLogistic
 from clickodds.plans.scoring import STANDARD_COUNTS, Scorer
 from clickodds.schema import LABELLED_LOG, ddl
 from clickodds.session import small_table
-from clickodds.sources.batch_tables import BatchTable
+from clickodds.sources.batch_tables import AppendTable, BatchTable
 from clickodds.streaming.aggregates import FoldAverages, HourlyIpCounts, IpDistinctCounts
 from clickodds.streaming.click_log import DatedClickLog
 from clickodds.streaming.replay import replay
 from clickodds.streaming.scoring import ClickScores
 from clickodds.streaming.sequences import ClickHistory, NextClicks
 from tests.samples import NAN, labelled_log, random_clicks
-from tests.support import rows, settings, shuffle_meter
+from tests.support import physical_plan, rows, settings, shuffle_meter
 
 CLICKS = sorted(random_clicks(300, seed=1, odd=True))
 
@@ -83,6 +84,21 @@ def test_a_batch_shuffles_no_more_after_a_long_history(spark, tmp_path):
         assert 0 < shuffled_after(40_000) < 1.2 * shuffled_after(200)
 
 
+@pytest.mark.parametrize("job", [ClickHistory])
+def test_a_batch_meets_its_past_in_one_shuffle_without_broadcasts(spark, output, monkeypatch, job):
+    plans, append = [], AppendTable.append
+
+    def recording(table, derived, batch, **note):
+        plans.append(physical_plan(derived))
+        append(table, derived, batch, **note)
+
+    monkeypatch.setattr(AppendTable, "append", recording)
+    limits = {"spark.clickodds.broadcastBytes": "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(spark, limits):
+        deliver(job(spark, output), CLICKS)
+    assert [len(re.findall(r"\bExchange ", plan)) for plan in plans] == [1]
+
+
 def test_a_backlog_is_taken_in_batches_with_its_state_on_disk(spark, output):
     job, inbox = HourlyIpCounts(spark, output), f"{output}/inbox"
     labelled_log(spark, CLICKS).repartition(2).write.parquet(inbox)

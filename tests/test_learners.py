@@ -15,7 +15,7 @@ from clickodds.learners.svm import KernelSvm
 from clickodds.operators.matrices import spread
 from clickodds.operators.preparation import Predictors
 from clickodds.operators.splits import split_at_random
-from tests.support import exact_logistic, pair_auc
+from tests.support import exact_logistic, pair_auc, physical_plan
 
 NUMBERS = Predictors(("x", "y"))
 CATEGORIES = Predictors(("kind", "noise"), ("kind", "noise"))
@@ -105,6 +105,19 @@ def test_logistic_reaches_the_exact_minimum_despite_awkward_columns(spark, names
     assert scores(spark, model, table) == pytest.approx(exact, abs=1e-3)
 
 
+def test_a_large_table_is_not_shuffled_for_a_logistic_fit(spark, monkeypatch):
+    plans = []
+
+    def record(learner, rows, predictors, counts):
+        plans.append(physical_plan(rows))
+        return [], {}
+
+    monkeypatch.setattr(Logistic, "_fit", record)
+    table = spark.range(2_100_000).selectExpr("id", "id % 2 AS label", "id % 7 AS x")
+    Logistic().fit(table, Predictors(("x",)))
+    assert "Exchange" not in plans[0]
+
+
 def test_boosting_keeps_exactly_the_trees_up_to_its_best_round(spark):
     table = spark.createDataFrame(ring(1500, seed=4))
     model = BoostedTrees(**SMALL_BOOSTER, row_sample=0.7, track_fit=True).fit(table, NUMBERS)

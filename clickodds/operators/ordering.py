@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
-from clickodds.session import DEFAULT_SEED, bounded_task_count, shuffle_partitions
+from clickodds.session import DEFAULT_SEED, bounded_task_count, in_bounded_tasks, shuffle_partitions
 
 SLICE = "_slice"
 SLICES_PER_PARTITION = 4
@@ -97,9 +97,9 @@ class TableOrder:
         is_cut = F.get(self._keys(self._cuts), own) == self.key
         visited = F.explode(F.when(is_cut, F.array(own, own + 1)).otherwise(F.array(own)))
         window = Window.partitionBy("_visited").orderBy(*self.columns)
+        visits = self.sliced(rows).withColumn("_visited", visited)
         return (
-            self.sliced(rows)
-            .withColumn("_visited", visited)
+            in_bounded_tasks(visits, self.row_count, "_visited")
             .withColumn(name, F.lag(value).over(window))
             .where(F.col("_visited") == own)
             .drop(SLICE, "_visited")

@@ -84,7 +84,7 @@ def test_a_batch_shuffles_no_more_after_a_long_history(spark, tmp_path):
         assert 0 < shuffled_after(40_000) < 1.2 * shuffled_after(200)
 
 
-@pytest.mark.parametrize("job", [ClickHistory])
+@pytest.mark.parametrize("job", [ClickHistory, NextClicks])
 def test_a_batch_meets_its_past_in_one_shuffle_without_broadcasts(spark, output, monkeypatch, job):
     plans, append = [], AppendTable.append
 

@@ -2,7 +2,7 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark import SparkContext
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassifier, LinearSVC
 
 from clickodds.learners.base import Model
 from clickodds.learners.boosting import BoostedTrees, EarlyStopping, auc_by_round, tree_sum
@@ -15,6 +15,7 @@ from clickodds.learners.svm import KernelSvm
 from clickodds.operators.matrices import spread
 from clickodds.operators.preparation import Predictors
 from clickodds.operators.splits import split_at_random
+from clickodds.session import cached
 from tests.support import exact_logistic, pair_auc, physical_plan
 
 NUMBERS = Predictors(("x", "y"))
@@ -181,6 +182,28 @@ def test_the_auc_of_every_round_is_that_of_the_trees_so_far(spark, monkeypatch):
     assert np.concatenate(list(auc_by_round(booster, table, 5))) == pytest.approx(expected)
 
 
+def test_the_svm_reaches_the_hinge_minimum_without_storing_kernel_features(spark, monkeypatch):
+    table, widths = ring(400, seed=1), []
+
+    def recording(stored):
+        widths.append(len(stored.first().features))
+        return cached(stored)
+
+    monkeypatch.setattr("clickodds.learners.svm.cached", recording)
+    learner = KernelSvm(
+        landmarks=400, components=8, positive_weight=3, c=0.5, tolerance=1e-4, max_stored_rows=399
+    )
+    rows = spark.createDataFrame(table.assign(weight=1.0 + 2 * table["label"])).coalesce(1)
+    chances = scores(spark, learner.fit(rows, NUMBERS), table)
+    assert widths == [1]
+
+    with cached(learner._fit_kernel_map(rows, NUMBERS.names, 400).transform(rows)) as mapped:
+        penalty = 1 / (0.5 * (400 + 2 * table["label"].sum()))
+        machine = LinearSVC(weightCol="weight", regParam=penalty, standardization=False).fit(mapped)
+        margins = [row.rawPrediction[1] for row in machine.transform(mapped).sort("id").collect()]
+    assert np.corrcoef(np.log(chances / (1 - chances)), margins)[0, 1] > 0.999
+
+
 def test_every_frequent_category_gets_a_level_however_many_there_are(spark):
     kinds = np.r_[np.arange(12_000) % 160, 999]
     table = pd.DataFrame({"id": range(len(kinds)), "kind": kinds, "label": kinds % 2})

@@ -52,17 +52,20 @@ class StoredGroupStats:
         key_sets = map(tuple, version.note["keys"])
         return cls({keys: spark.read.parquet(version / _table_name(keys)) for keys in key_sets})
 
-    def attach_to(self, clicks: DataFrame) -> DataFrame:
+    def attach_to(self, clicks: DataFrame, every_group: bool = False) -> DataFrame:
         """The clicks with their calendar fields and each statistic, null for an unknown group.
 
         The tables are measured once. If they are too large to broadcast, only the rows that these
-        clicks ask for are taken from them, so a small batch moves little.
+        clicks ask for are taken from them, so a small batch moves little. Clicks that ask for
+        ``every_group``, like those that the tables were computed from, are spared that search.
         """
         clicks = clicks.withColumns(time_parts())
         if self._bytes <= BROADCAST_BYTES.get(clicks.sparkSession):
             for keys, table in self.tables.items():
                 clicks = clicks.join(F.broadcast(table.drop(BUCKET)), list(keys), "left")
             return clicks
+        if every_group:
+            return attach(clicks, {keys: table.drop(BUCKET) for keys, table in self.tables.items()})
         asked_for = {}
         for keys, table in self.tables.items():
             wanted = clicks.select(*keys).distinct()

@@ -37,7 +37,7 @@ class Scorer:
         predictors = Predictors((*CATEGORIES, *(count.name for count in counts)), CATEGORIES)
         with OutputFolder(spark, output).publish() as version:
             stored = StoredGroupStats.save(clicks, counts, version / "counts")
-            model = learner.fit(stored.attach_to(clicks), predictors)
+            model = learner.fit(stored.attach_to(clicks, every_group=True), predictors)
             model.save(spark, version / "model")
         return cls(model, stored)
 

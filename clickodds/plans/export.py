@@ -22,7 +22,7 @@ from clickodds.operators.metrics import roc_auc
 from clickodds.operators.predictions import CLICK_KEY, LABEL_FILE, without_copies
 from clickodds.operators.skew import attach
 from clickodds.schema import HOLDOUT, TEST
-from clickodds.session import run_together, small_table
+from clickodds.session import bounded_task_count, in_bounded_tasks, run_together, small_table
 from clickodds.sources.folders import OutputFolder
 from clickodds.sources.lines import number_file_rows
 from clickodds.sources.parquet import write_table
@@ -33,6 +33,8 @@ AVERAGE_FOLDERS = {SIMPLE: "simple_ave", LOGIT: "exponential_ave"}
 FOLDER_NAME = re.compile(r"(?!\.{1,2}\Z)[^/:\x00]+")
 MAX_NAME_BYTES = 220
 PART_NAME = re.compile(r"part-(\d+)-.*[.-]c(\d+)\.txt")
+# A task writes a part of every file of its role, so it takes this many times the usual rows.
+WRITER_SIZE = 4
 FILE_KEY = ("model", "source", "role")
 LINE = (
     "model string, source string, role string, row_position bigint, click_id bigint, label int, "
@@ -89,18 +91,14 @@ def export_predictions(
             [(number, *file, file.header) for number, file in enumerate(files)],
             "file_no int, role string, model string, source string, auc string, header string",
         )
-        cells = materialize(_every_id_in_every_file(scores, listing))
         drafts = TemporaryFolder(spark, version.path)
-        parts, folder = f"{drafts.location}/parts", f"{drafts.location}/files"
-        gaps = attach(cells.where("pred IS NULL").drop("role"), {("file_no",): listing})
-        run_together(
-            spark,
-            lambda: _write_parts(cells, listing, parts),
-            lambda: write_table(gaps.select(*FILE_KEY, "id"), version / "gaps"),
-        )
+        _write_parts(_every_id_in_every_file(scores, listing), f"{drafts.location}/parts")
+        parts, gaps = (f"{drafts.location}/parts/is_gap={flag}" for flag in ("false", "true"))
+        write_table(_read_gaps(gaps, listing), version / "gaps")
+        folder = f"{drafts.location}/files"
         joins = (partial(_join_parts, spark, parts, folder, number) for number in range(len(files)))
         joined = run_together(spark, *joins)
-        written = write_table(_read_lines(folder, listing), version / "lines")
+        written = write_table(_read_lines(folder, listing), version / "lines", numbered=True)
         for file, draft in zip(files, joined):
             SharedPath(spark, version / f"files/{file.path}").take_over(draft)
         drafts.remove()
@@ -109,7 +107,9 @@ def export_predictions(
 
 def _folds_and_averages(predictions: DataFrame, label_file: tuple[str, int] | None) -> DataFrame:
     keys = ["model", *CLICK_KEY, "label"]
-    folds = without_copies(predictions).select(
+    # The averages start with this very shuffle, so Spark runs it once for both.
+    by_click = in_bounded_tasks(predictions, predictions.count(), *CLICK_KEY)
+    folds = without_copies(by_click).select(
         *keys,
         F.concat(F.lit("fold_"), F.col("fold")).alias("source"),
         usable_or_null(F.col("pred")).alias("pred"),
@@ -131,27 +131,50 @@ def _files_of(scores: DataFrame) -> list[ExportedFile]:
 
 
 def _every_id_in_every_file(scores: DataFrame, listing: DataFrame) -> DataFrame:
+    """A row per line, headers included, in tasks that each hold a range of ids."""
     numbered = attach(scores, {FILE_KEY: listing.select(*FILE_KEY, "file_no")})
+    rows = numbered.select(*CLICK_KEY, F.lit(True).alias("is_data"), "file_no", "label", "pred")
+    headers = listing.select("role", F.lit(False).alias("is_data"))
+    rows = rows.unionByName(headers, allowMissingColumns=True)
+    tasks = bounded_task_count(scores.sparkSession, scores.count() // WRITER_SIZE)
+    ranged = rows.repartitionByRange(*([tasks] if tasks > 1 else []), *CLICK_KEY)
+
     entry = F.when(F.col("file_no").isNotNull(), F.struct("file_no", F.struct("label", "pred")))
     by_file = F.map_from_entries(F.collect_list(entry))
-    clicks = numbered.groupBy(*CLICK_KEY).agg(by_file.alias("own"))
-    of_role = listing.groupBy("role").agg(F.collect_list("file_no").alias("files"))
+    clicks = ranged.groupBy(*CLICK_KEY, "is_data").agg(by_file.alias("own"))
+    files = F.collect_list(F.struct("file_no", "header")).alias("files")
+    # Any other join would undo the ranges. The listing has just one row per file.
     return (
-        attach(clicks, {("role",): of_role}, skewed_like=scores)
-        .withColumn("file_no", F.explode("files"))
+        clicks.join(F.broadcast(listing.groupBy("role").agg(files)), "role", "left")
+        .select(*CLICK_KEY, "is_data", "own", F.inline("files"))
         .withColumn("cell", F.try_element_at("own", "file_no"))
-        .select("file_no", *CLICK_KEY, "cell.label", "cell.pred")
+        .select("file_no", *CLICK_KEY, "is_data", "header", "cell.label", "cell.pred")
     )
 
 
-def _write_parts(cells: DataFrame, listing: DataFrame, folder: str) -> None:
+def _write_parts(cells: DataFrame, folder: str) -> None:
+    """Each task's stretch of every file, and under ``is_gap`` the ids that lack a score in it."""
     first = F.when(F.col("role") == TEST, F.col("id")).otherwise(F.col("label"))
     fields = F.array(first.cast("string"), F.col("pred").cast("string"))
-    lines = cells.select("file_no", "id", F.array_join(fields, ",", "").alias("line"))
-    with_headers = lines.union(listing.select("file_no", F.lit(None), "header"))
-    by_range = with_headers.repartitionByRange("file_no", "id")
-    in_order = by_range.sortWithinPartitions("file_no", "id").drop("id")
-    in_order.write.partitionBy("file_no").text(folder)
+    line = (
+        F.when(F.col("is_gap"), F.col("id").cast("string"))
+        .when(F.col("is_data"), F.array_join(fields, ",", ""))
+        .otherwise(F.col("header"))
+    )
+    lacks_score = F.col("is_data") & F.col("pred").isNull()
+    is_gap = F.explode(F.when(lacks_score, F.lit([False, True])).otherwise(F.lit([False])))
+    order = ("is_gap", "file_no", "is_data", "id")
+    lines = cells.withColumn("is_gap", is_gap).select(*order, line.alias("line"))
+    in_order = lines.sortWithinPartitions(*order).drop("is_data", "id")
+    in_order.write.partitionBy("is_gap", "file_no").text(folder)
+
+
+def _read_gaps(folder: str, listing: DataFrame) -> DataFrame:
+    spark, schema = listing.sparkSession, "line string, file_no int"
+    has_gaps = SharedPath(spark, folder).exists()
+    ids = spark.read.schema(schema).text(folder) if has_gaps else small_table(spark, [], schema)
+    named = attach(ids, {("file_no",): listing})
+    return named.select(*FILE_KEY, F.col("line").try_cast("bigint").alias("id"))
 
 
 def _join_parts(spark: SparkSession, parts: str, folder: str, number: int) -> SharedPath:
@@ -168,13 +191,16 @@ def _join_parts(spark: SparkSession, parts: str, folder: str, number: int) -> Sh
 
 def _read_lines(folder: str, listing: DataFrame) -> DataFrame:
     scan = listing.sparkSession.read.schema("line string, file_no int").text(folder)
-    lines = number_file_rows(scan, "line_no", across_files=False).where("line_no > 0")
-    first, second = (F.nullif(F.split("line", ",")[index], F.lit("")) for index in (0, 1))
+    first, second = (F.nullif(F.substring_index("line", ",", end), F.lit("")) for end in (1, -1))
+    fields = scan.select(
+        "file_no", first.try_cast("bigint").alias("first"), second.try_cast("double").alias("pred")
+    )
+    lines = number_file_rows(fields, "line_no", across_files=False).where("line_no > 0")
     return attach(lines, {("file_no",): listing}).select(
         *FILE_KEY,
         (F.col("line_no") - 1).alias("row_position"),
-        F.when(F.col("role") == TEST, first.cast("bigint")).alias("click_id"),
-        F.when(F.col("role") == HOLDOUT, first.cast("int")).alias("label"),
-        second.cast("double").alias("pred"),
+        F.when(F.col("role") == TEST, F.col("first")).alias("click_id"),
+        F.when(F.col("role") == HOLDOUT, F.col("first").cast("int")).alias("label"),
+        "pred",
         F.col("auc").cast("double").alias("named_auc"),
     )

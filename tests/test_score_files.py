@@ -1,10 +1,12 @@
 """Exporting scores as files, and blending such files into submissions."""
 
+import re
 from itertools import product
 from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from clickodds.plans.average_files import submit_average_files
 from clickodds.plans.export import export_predictions
@@ -14,7 +16,7 @@ from clickodds.session import small_table
 from clickodds.sources.folders import OutputFolder
 from clickodds.sources.paths import SharedPath
 from tests.samples import NAN, prediction_table, write_files
-from tests.support import pair_auc, published, rows, run_sql
+from tests.support import pair_auc, physical_plan, published, rows, run_sql, settings
 
 
 def exported(spark, output):
@@ -140,3 +142,20 @@ def test_each_run_is_blended_with_the_best_weights_of_its_grid(spark, any_data):
         for key, pred in (test["pred"][members].dropna() @ weights).items():
             expected.append((run, key, pytest.approx(pred), len(members), auc))
     assert expected and rows(average_files_to_submission(spark, any_data)) == expected
+
+
+def test_an_export_shuffles_its_lines_once_into_tasks_that_follow_them(spark, output, monkeypatch):
+    plans, write_text = [], DataFrameWriter.text
+
+    def recording(writer, path):
+        plans.append(physical_plan(writer._df))
+        write_text(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "text", recording)
+    scores = [("m", 1, "test", click, None, 0.5) for click in range(400)]
+    with settings(spark, {"spark.clickodds.taskRows": "10"}):
+        written = export_predictions(prediction_table(spark, scores), output)
+    (tasks,) = re.findall(r"Exchange \w+partitioning\([^)]*\bid#[^)]*, (\d+)\)", plans[0])
+    assert int(tasks) >= 30
+    assert written.where("row_position = click_id").count() == 1200
+    assert rows(published(spark, output, "gaps")) == []

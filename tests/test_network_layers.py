@@ -28,3 +28,8 @@ def test_silent_units_are_left_out_and_change_no_gradient(parameters, monkeypatc
     without = gradient()
     monkeypatch.setattr("clickodds.learners.network_layers.MIN_SILENT_SHARE", 2)
     assert without.any() and without == pytest.approx(gradient(), abs=1e-12)
+
+
+def test_scoring_by_shared_levels_gives_the_same_chances(parameters):
+    expected = LAYERS.chances(parameters, CODES)
+    assert LAYERS.batch_chances(parameters, CODES) == pytest.approx(expected, abs=1e-12)

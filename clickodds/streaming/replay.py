@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickodds.schema import conform
+from clickodds.sources.parquet import write_table
 from clickodds.streaming.base import StreamJob
 
 MIN_DELIVERIES = 3
@@ -23,7 +24,7 @@ def replay(job: StreamJob, table: DataFrame, order_by: str) -> DataFrame:
     inbox = f"{job.output}/inbox"
     deliveries = max(MIN_DELIVERIES, table.count() // ROWS_PER_DELIVERY)
     for number, in_range in enumerate(_ranges(table, order_by, deliveries), start=1):
-        table.where(in_range).write.parquet(f"{inbox}/delivery_{number}")
+        write_table(table.where(in_range), f"{inbox}/delivery_{number}", numbered=True)
         job.catch_up(job.watch(inbox, batch_bytes=None))
     return job.result()
 

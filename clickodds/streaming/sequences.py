@@ -15,7 +15,8 @@ from clickodds.functions.times import epoch_seconds, within_day
 from clickodds.operators.features import Largest, LookBack, PreviousValue, RunningCount
 from clickodds.operators.group_features import add_features, by_keys
 from clickodds.operators.roles import known_clicks
-from clickodds.session import run_together
+from clickodds.operators.skew import BYTES_PER_FIELD
+from clickodds.session import BROADCAST_BYTES, run_together
 from clickodds.sources.batch_tables import AppendTable, KeyedTable
 from clickodds.sources.scratch import materialize
 from clickodds.streaming.base import AppendJob
@@ -36,8 +37,16 @@ class GroupHistory:
         table, features = self.table, self.features
         if not table.has(batch):
             summaries = (each.summary(F.col("row_id")).alias(each.name) for each in features)
-            arrived = materialize(clicks.groupBy(*table.keys).agg(*summaries))
-            known = arrived.where(F.lit(False)) if table.is_empty() else table.read(only=arrived)
+            arrived = clicks.groupBy(*table.keys).agg(*summaries)
+            if table.is_empty():
+                known = arrived.where(F.lit(False))
+            elif _has_few_groups(clicks, table.keys):
+                arrived = materialize(arrived)
+                known = table.read(only=arrived)
+            else:
+                # Picking so many groups would shuffle both sides once more than the join does,
+                # which finds them partitioned by their keys already.
+                known = table.read()
             earlier = (F.col(each.name).alias(_before(each)) for each in features)
             both = arrived.join(known.select(*table.keys, *earlier), table.keys, "left")
             table.upsert(both.withColumns(_continued(features)), batch)
@@ -135,6 +144,12 @@ class NextClicks(LookBackJob):
         )
 
 
+def _has_few_groups(clicks: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether the keys are likely to fit a broadcast. This picks a route, never a result."""
+    groups = clicks.agg(F.approx_count_distinct(F.xxhash64(*keys))).first()[0]
+    return groups * BYTES_PER_FIELD * (len(keys) + 1) <= BROADCAST_BYTES.get(clicks.sparkSession)
+
+
 def _before(feature: LookBack) -> str:
     return f"{feature.name}_before"
 

@@ -8,7 +8,7 @@ from clickodds.learners.linear import CategoryLogistic
 from clickodds.plans.scoring import STANDARD_COUNTS, Scorer
 from clickodds.schema import LABELLED_LOG, ddl
 from clickodds.session import small_table
-from clickodds.sources.batch_tables import AppendTable, BatchTable
+from clickodds.sources.batch_tables import AppendTable, BatchTable, KeyedTable
 from clickodds.streaming.aggregates import FoldAverages, HourlyIpCounts, IpDistinctCounts
 from clickodds.streaming.click_log import DatedClickLog
 from clickodds.streaming.replay import replay
@@ -133,3 +133,21 @@ def test_streamed_scores_equal_those_of_one_batch(spark, tmp_path, output, any_s
     streamed = replay(ClickScores(spark, output, saved, LABELLED_LOG), fresh, "row_id")
     assert rows(streamed) == rows(scorer.score(fresh))
     assert len(list(Path(output).glob("inbox/delivery_*"))) == 3
+
+
+def test_a_large_batch_and_its_history_are_each_shuffled_once(spark, tmp_path, monkeypatch):
+    plans, upsert = [], KeyedTable.upsert
+
+    def recording(table, changes, batch):
+        plans.append(physical_plan(changes))
+        upsert(table, changes, batch)
+
+    at_once, in_parts = (NextClicks(spark, str(tmp_path / name)) for name in "ab")
+    deliver(at_once, CLICKS)
+    monkeypatch.setattr(KeyedTable, "upsert", recording)
+    limits = {"spark.clickodds.broadcastBytes": "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(spark, limits):
+        for start in (0, 100, 200):
+            deliver(in_parts, CLICKS[start : start + 100])
+    assert len(re.findall(r"\bExchange ", plans[-1])) == 2
+    assert rows(in_parts.result()) == rows(at_once.result())

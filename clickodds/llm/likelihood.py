@@ -4,6 +4,8 @@ The vocabulary comes from the counts of all words. A frequent word is a unit of
 others share units by their first and last letters, each in proportion to its own count. A
 ``WindowNetwork`` with room for all units is then trained on all documents, in waves: replicas start
 from the same parameters, each learns from its share of the wave, and their results are averaged.
+The replicas of a team run in one task and ship only their mean. A team has about a word for every
+parameter, so what is shipped stays in proportion to the corpus, however its vocabulary grows.
 """
 
 import math
@@ -39,7 +41,7 @@ UNIT = np.dtype("<u4")
 UNSEEN_COUNT = 0.5
 COUNTING_BATCH_BYTES = 2**22
 SCORING_WINDOWS = 4096
-# Parameters are averaged in pieces. The more replicas there are, the smaller the pieces, so that
+# Parameters are averaged in pieces. The more teams there are, the smaller the pieces, so that
 # averaging one piece takes in about this many values at most.
 VALUES_PER_AVERAGE = 2**22
 MAX_PIECE_SIZE = 2**15
@@ -179,7 +181,8 @@ def train_masked_model(docs: DataFrame, training: Training = Training()) -> Mask
     parameters = network.initial(vocabulary.counts, np.random.default_rng(training.seed))
     words_per_wave = vocabulary.counts.sum() / training.waves
     replicas = max(math.ceil(words_per_wave / training.words_per_replica), 1)
-    piece_size = min(MAX_PIECE_SIZE, math.ceil(VALUES_PER_AVERAGE / replicas))
+    teams = math.ceil(replicas / math.ceil(len(parameters) / training.words_per_replica))
+    piece_size = min(MAX_PIECE_SIZE, math.ceil(VALUES_PER_AVERAGE / teams))
 
     def encode(batch: pa.RecordBatch) -> Columns:
         return {"doc_id": batch["doc_id"], "units": to_binaries(*vocabulary.encode(batch["text"]))}
@@ -191,7 +194,8 @@ def train_masked_model(docs: DataFrame, training: Training = Training()) -> Mask
     encoded = write_table(encoded, f"{scratch_folder(spark)}/units", partition_by=("wave",))
     for epoch, wave in product(range(training.epochs), range(training.waves)):
         shares = encoded.where((F.col("wave") == wave) & (F.length("units") > 0))
-        shares = shares.repartitionById(replicas, "replica").groupBy("replica")
+        shares = shares.withColumn("team", F.col("replica") % teams)
+        shares = shares.repartitionById(teams, "team").groupBy("team")
         with shared(spark, parameters) as start:
             train = _trainer(training, start, epoch, wave, piece_size)
             parameters = _averaged(shares.applyInArrow(train, PIECE_SCHEMA), start, piece_size)
@@ -241,11 +245,10 @@ def _tally(words: Words, keys: np.ndarray, chosen: np.ndarray) -> pa.Array:
 def _trainer(
     training: Training, start: Broadcast, epoch: int, wave: int, piece_size: int = MAX_PIECE_SIZE
 ):
-    """The work of one replica, with a rate that falls evenly over all waves of all epochs."""
+    """The work of one team, with a rate that falls evenly over all waves of all epochs."""
     network = training.network
 
-    def train_replica(share: pa.Table) -> pa.Table:
-        replica = share["replica"][0].as_py()
+    def train_replica(replica: int, share: pa.Table) -> tuple[np.ndarray, int]:
         texts = share.sort_by([("doc_id", "ascending"), ("units", "ascending")])["units"]
         windows, rows = network.windows(*from_binaries(texts.combine_chunks(), UNIT))
         random = np.random.default_rng([training.seed, epoch, wave, replica])
@@ -258,12 +261,23 @@ def _trainer(
             gradients = network.row_gradients(parameters, windows[batch])
             for optimizer, (used, gradient) in zip(optimizers, gradients):
                 optimizer.update(used, gradient, training.rate * (1 - 0.9 * done))
-        optimizers.clear()
-        own = {"replica": replica, "weight": float(len(masked))}
-        pieces = _moved_values(start.value, parameters, piece_size)
+        return parameters, len(masked)
+
+    def train_team(shares: pa.Table) -> pa.Table:
+        replicas, mean, weight = shares["replica"].to_numpy(), None, 0
+        for replica in np.unique(replicas).tolist():
+            parameters, words = train_replica(replica, shares.filter(replicas == replica))
+            weight += words
+            if mean is not None:
+                parameters -= mean
+                parameters *= words / weight
+                parameters += mean
+            mean = parameters
+        own = {"replica": int(replicas.min()), "weight": float(weight)}
+        pieces = _moved_values(start.value, mean, piece_size)
         return pa.Table.from_pylist([own | piece for piece in pieces])
 
-    return train_replica
+    return train_team
 
 
 def _moved_values(before: np.ndarray, after: np.ndarray, piece_size: int) -> Iterator[dict]:

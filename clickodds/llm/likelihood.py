@@ -11,10 +11,12 @@ parameter, so what is shipped stays in proportion to the corpus, however its voc
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import partial
-from itertools import product
+from functools import cached_property, partial
+from itertools import groupby, product
+from operator import itemgetter
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
@@ -24,17 +26,16 @@ from clickodds.llm.batches import (
     Columns,
     from_binaries,
     map_batches,
+    map_tasks,
     run_starts,
     to_binaries,
-    to_lists,
 )
 from clickodds.llm.corpus import texts_of
 from clickodds.llm.window_network import RowAdam, WindowNetwork
 from clickodds.llm.words import Words, mix
-from clickodds.operators.skew import attach
 from clickodds.session import DEFAULT_SEED, shared
 from clickodds.sources.parquet import write_table
-from clickodds.sources.scratch import materialize, scratch_folder
+from clickodds.sources.scratch import materialize, scratch_folder, scratch_scope
 
 UNIT = np.dtype("<u4")
 # What a word that the corpus lacks counts for within its unit.
@@ -46,6 +47,9 @@ SCORING_WINDOWS = 4096
 VALUES_PER_AVERAGE = 2**22
 MAX_PIECE_SIZE = 2**15
 PIECE_SCHEMA = "piece bigint, replica bigint, weight double, moved binary, values binary"
+# Pooled words meet their counts in buckets, each for about this many distinct and running words.
+KEYS_PER_BUCKET, WORDS_PER_BUCKET = 2**19, 2**24
+BUCKET_SCHEMA = "bucket int, keys binary, counts binary, rows binary, origin bigint"
 
 
 @dataclass(frozen=True)
@@ -86,7 +90,7 @@ class Vocabulary:
 
     def __getstate__(self) -> dict:
         """Tasks get the arrays alone; the table stays in Spark."""
-        return {name: value for name, value in vars(self).items() if name != "pooled"}
+        return {key: value for key, value in vars(self).items() if key not in ("pooled", "_index")}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The unit of every word, and the offsets of the texts."""
@@ -94,9 +98,12 @@ class Vocabulary:
         return self.units_of(_word_keys(words, self.shapes)), words.offsets
 
     def units_of(self, keys: np.ndarray) -> np.ndarray:
-        place = np.searchsorted(self.keys, keys)
-        is_frequent = np.append(self.keys, -1)[place] == keys
-        return np.where(is_frequent, self.shapes + place, keys % self.shapes).astype(UNIT)
+        place = self._index.get_indexer(keys)
+        return np.where(place >= 0, self.shapes + place, keys % self.shapes).astype(UNIT)
+
+    @cached_property
+    def _index(self) -> pd.Index:
+        return pd.Index(self.keys)
 
 
 @dataclass(frozen=True)
@@ -114,19 +121,11 @@ class MaskedModel:
         lower for more usual text. Words lie between ASCII white space. Without words, as for a null
         text, the sum is 0 and the perplexity null. Repeated rows are each scored.
         """
-        schema = (
-            "doc_id bigint, n_words bigint, base double, "
-            "pooled array<struct<key: bigint, times: bigint>>"
-        )
+        schema = "doc_id bigint, n_words bigint, base double, keys binary, counts binary"
         score_batch = partial(_score_batch, self.network, self.vocabulary, self.parameters)
         scored = map_batches(texts_of(docs), score_batch, schema)
         scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
-        uses = scored.select("row", F.inline("pooled"))
-        gains = (
-            attach(uses, {("key",): self.vocabulary.pooled})
-            .groupBy("row")
-            .agg(F.sum(F.col("times") * F.log(F.col("n") / UNSEEN_COUNT)).alias("gain"))
-        )
+        gains = _pooled_gains(scored, self.vocabulary.pooled)
         total = F.col("base") + F.coalesce("gain", F.lit(0.0))
         perplexity = F.exp(F.try_divide(-F.col("log_likelihood"), "n_words"))
         return (
@@ -176,7 +175,7 @@ def train_masked_model(docs: DataFrame, training: Training = Training()) -> Mask
     """Train on every row, repeated ones as often as they come. No words give an even model."""
     spark = docs.sparkSession
     vocabulary = count_vocabulary(docs, training.network.units, training.min_count)
-    network = replace(training.network, forks=len(vocabulary.counts) - training.network.groups**2)
+    network = training.network.sized_for(vocabulary.counts)
     training = replace(training, network=network)
     parameters = network.initial(vocabulary.counts, np.random.default_rng(training.seed))
     words_per_wave = vocabulary.counts.sum() / training.waves
@@ -191,14 +190,15 @@ def train_masked_model(docs: DataFrame, training: Training = Training()) -> Mask
     encoded = map_batches(texts_of(docs), encode, "doc_id bigint, units binary").withColumns(
         {"wave": share % training.waves, "replica": F.floor(share / training.waves).cast("int")}
     )
-    encoded = write_table(encoded, f"{scratch_folder(spark)}/units", partition_by=("wave",))
-    for epoch, wave in product(range(training.epochs), range(training.waves)):
-        shares = encoded.where((F.col("wave") == wave) & (F.length("units") > 0))
-        shares = shares.withColumn("team", F.col("replica") % teams)
-        shares = shares.repartitionById(teams, "team").groupBy("team")
-        with shared(spark, parameters) as start:
-            train = _trainer(training, start, epoch, wave, piece_size)
-            parameters = _averaged(shares.applyInArrow(train, PIECE_SCHEMA), start, piece_size)
+    with scratch_scope():
+        encoded = write_table(encoded, f"{scratch_folder(spark)}/units", partition_by=("wave",))
+        for epoch, wave in product(range(training.epochs), range(training.waves)):
+            shares = encoded.where((F.col("wave") == wave) & (F.length("units") > 0))
+            shares = shares.withColumn("team", F.col("replica") % teams)
+            shares = shares.repartitionById(teams, "team").groupBy("team")
+            with shared(spark, parameters) as start:
+                train = _trainer(training, start, epoch, wave, piece_size)
+                parameters = _averaged(shares.applyInArrow(train, PIECE_SCHEMA), start, piece_size)
     return MaskedModel(network, vocabulary, parameters)
 
 
@@ -228,18 +228,92 @@ def _score_batch(
         "doc_id": batch["doc_id"],
         "n_words": words.counts,
         "base": np.bincount(words.text_of, logs, len(words.counts)),
-        "pooled": _tally(words, keys, units < vocabulary.shapes),
+        **_tally(words, keys, units < vocabulary.shapes),
+    }
+
+
+def _tally(words: Words, keys: np.ndarray, chosen: np.ndarray) -> Columns:
+    """For each text, the distinct ``keys`` of its chosen words and their ``counts`` in it."""
+    numbers, distinct = pd.factorize(keys[chosen])
+    pairs, counts = np.unique((words.text_of[chosen] << 32) + numbers, return_counts=True)
+    offsets = np.searchsorted(pairs >> 32, np.arange(len(words.offsets)))
+    return {
+        "keys": to_binaries(distinct.take(pairs & (2**32 - 1)), offsets),
+        "counts": to_binaries(counts.astype(np.int32), offsets),
     }
 
 
-def _tally(words: Words, keys: np.ndarray, chosen: np.ndarray) -> pa.Array:
-    """For each text, the distinct keys of its chosen words and how many times each comes."""
-    text, keys = words.text_of[chosen], keys[chosen]
-    keys = keys[np.lexsort((keys, text))]
-    firsts = np.flatnonzero(run_starts(text, keys))
-    times = np.diff(firsts, append=len(keys))
-    pairs = pa.StructArray.from_arrays([keys[firsts], times], ["key", "times"])
-    return to_lists(pairs, np.searchsorted(text[firsts], np.arange(len(words.offsets))))
+def _pooled_gains(scored: DataFrame, pooled: DataFrame) -> DataFrame:
+    """Per ``row``, the ``gain`` in log-likelihood that the counts of its pooled words bring.
+
+    Words travel packed by bucket, as a row for each would take several times the room. A task
+    holds the counts of one bucket, and the uses stream past them. Their gains then gather, still
+    packed, by the small batch of texts that they came from.
+    """
+    running = scored.agg(F.sum("n_words")).first()[0] or 0
+    buckets = max(pooled.count() // KEYS_PER_BUCKET, running // WORDS_PER_BUCKET) + 1
+
+    def pack_counts(batch: pa.RecordBatch) -> Columns:
+        packed = _in_buckets(buckets, keys=batch["key"].to_numpy(), counts=batch["n"].to_numpy())
+        return packed | dict.fromkeys(("rows", "origin"), [None] * len(packed["bucket"]))
+
+    def pack_uses(batch: pa.RecordBatch) -> Columns:
+        keys, offsets = from_binaries(batch["keys"], np.int64)
+        counts, _ = from_binaries(batch["counts"], np.int32)
+        rows = np.repeat(batch["row"].to_numpy(), np.diff(offsets))
+        packed = _in_buckets(buckets, keys=keys, counts=counts, rows=rows)
+        return packed | {"origin": np.full(len(packed["bucket"]), rows[0])}
+
+    def add_up(packs: pa.Table) -> pa.Table:
+        rows, _ = from_binaries(packs["rows"].combine_chunks(), np.int64)
+        gains, _ = from_binaries(packs["gains"].combine_chunks(), np.float64)
+        distinct, which = np.unique(rows, return_inverse=True)
+        return pa.table({"row": distinct, "gain": np.bincount(which, gains)})
+
+    uses = scored.where(F.length("keys") > 0).select("row", "keys", "counts")
+    packs = (
+        map_batches(pooled, pack_counts, BUCKET_SCHEMA)
+        .union(map_batches(uses, pack_uses, BUCKET_SCHEMA))
+        .repartitionById(buckets, "bucket")
+        .sortWithinPartitions("bucket", F.col("rows").isNotNull())
+    )
+    gains = map_tasks(packs, _gains_by_bucket, "origin bigint, rows binary, gains binary")
+    return gains.groupBy("origin").applyInArrow(add_up, "row bigint, gain double")
+
+
+def _in_buckets(buckets: int, **columns: np.ndarray) -> dict:
+    """One row per bucket of ``keys``, with the bytes of each column in their given order."""
+    bucket = (mix(columns["keys"]) % buckets).astype(np.min_scalar_type(buckets))
+    order = np.argsort(bucket, kind="stable")
+    firsts = np.flatnonzero(run_starts(bucket[order]))
+    offsets = np.append(firsts, len(order))
+    packed = {name: to_binaries(values[order], offsets) for name, values in columns.items()}
+    return {"bucket": bucket[order[firsts]].astype(np.int32), **packed}
+
+
+def _gains_by_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """The packs of a bucket come together, and first those without ``rows``: the corpus counts."""
+    packs = (pack for batch in batches for pack in batch.to_pylist())
+    for _, own in groupby(packs, itemgetter("bucket")):
+        keys, counts, index = bytearray(), bytearray(), None
+        for pack in own:
+            if pack["rows"] is None:
+                keys += pack["keys"]
+                counts += pack["counts"]
+                continue
+            if index is None:
+                index = pd.Index(np.frombuffer(keys, np.int64))
+                # An unseen word is found at -1 and gains nothing.
+                logs = np.append(np.log(np.frombuffer(counts, np.int64) / UNSEEN_COUNT), 0)
+            gains = logs[index.get_indexer(np.frombuffer(pack["keys"], np.int64))]
+            gains *= np.frombuffer(pack["counts"], np.int32)
+            rows = np.frombuffer(pack["rows"], np.int64)
+            firsts = np.flatnonzero(run_starts(rows))
+            yield {
+                "origin": [pack["origin"]],
+                "rows": [rows[firsts].tobytes()],
+                "gains": [np.add.reduceat(gains, firsts).tobytes()],
+            }
 
 
 def _trainer(
@@ -252,13 +326,13 @@ def _trainer(
         texts = share.sort_by([("doc_id", "ascending"), ("units", "ascending")])["units"]
         windows, rows = network.windows(*from_binaries(texts.combine_chunks(), UNIT))
         random = np.random.default_rng([training.seed, epoch, wave, replica])
-        masked = random.permutation(rows)
+        masked = windows[random.permutation(rows)]
         steps = math.ceil(len(masked) / training.batch_windows)
         parameters = start.value.copy()
         optimizers = [RowAdam(table) for table in network.tables(parameters)]
         for step, batch in enumerate(np.array_split(masked, steps)):
             done = (epoch + (wave + step / steps) / training.waves) / training.epochs
-            gradients = network.row_gradients(parameters, windows[batch])
+            gradients = network.row_gradients(parameters, batch)
             for optimizer, (used, gradient) in zip(optimizers, gradients):
                 optimizer.update(used, gradient, training.rate * (1 - 0.9 * done))
         return parameters, len(masked)

@@ -4,7 +4,8 @@ All parameters live in one flat float32 vector, so that they can be shipped and
 """
 
 import math
-from dataclasses import dataclass
+from collections import deque
+from dataclasses import dataclass, field, replace
 from itertools import accumulate, pairwise
 
 import numpy as np
@@ -25,6 +26,9 @@ class WindowNetwork:
     (Goodman 2001). Each of the ``forks`` makes room for one more unit by a two-way step in a tree
     below the members (Morin and Bengio 2005), so the work for a window grows only with the
     logarithm of the units. The id ``units`` pads a window at the ends of a text.
+
+    ``places`` says where each fork, and then each unit, hangs: first come the members, then the two
+    sides of every fork. Without it they hang in that order, all units about equally deep.
     """
 
     radius: int = 2
@@ -32,11 +36,34 @@ class WindowNetwork:
     hidden: int = 32
     groups: int = 64
     forks: int = 0
+    places: np.ndarray | None = field(default=None, compare=False, repr=False)
 
     @property
     def units(self) -> int:
         return self.groups**2 + self.forks
 
+    def sized_for(self, counts: np.ndarray) -> "WindowNetwork":
+        """The network for units with these counts that takes the fewest turns (Huffman 1952).
+
+        Each fork joins the two rarest branches, so a common word pays nothing for the rare ones.
+        """
+        members = self.groups**2
+        forks = len(counts) - members
+        order = np.argsort(counts, kind="stable")
+        smoothed = counts[order] + 0.1
+        single, joined = deque(zip(smoothed.tolist(), (order + forks).tolist())), deque()
+        places = np.empty(forks + len(counts), np.int32)
+        for fork in reversed(range(forks)):
+            total = 0
+            for side in (0, 1):
+                rarer = joined if not single or (joined and joined[0] < single[0]) else single
+                count, node = rarer.popleft()
+                places[node] = members + 2 * fork + side
+                total += count
+            joined.append((total, fork))
+        places[sorted(node for _, node in single + joined)] = range(members)
+        return replace(self, forks=forks, places=places)
+
     def initial(self, counts: np.ndarray, random: np.random.Generator) -> np.ndarray:
         """Parameters that begin by predicting each unit with its frequency."""
         parameters = np.zeros(sum(map(math.prod, self._shapes())), np.float32)
@@ -66,11 +93,11 @@ class WindowNetwork:
 
         A turn is twice the number of a fork, plus the side taken.
         """
-        nodes, levels = units.astype(np.intp) + self.forks, []
+        nodes, levels = self._place_of(units.astype(np.intp) + self.forks), []
         while len(below := np.flatnonzero(nodes >= self.groups**2)):
             turns = nodes[below] - self.groups**2
             levels.append((below, turns))
-            nodes[below] = turns >> 1
+            nodes[below] = self._place_of(turns >> 1)
         return nodes, levels
 
     def log_chances(self, parameters: np.ndarray, windows: np.ndarray) -> np.ndarray:
@@ -101,17 +128,19 @@ class WindowNetwork:
         """For each of the ``tables``, the rows that the windows use and their ``gradient``."""
         views = _, mixer, _, to_group, _, to_member, _, to_side = self._views(parameters)
         step = _Forward(self, views, windows)
-        d_layers = np.zeros_like(self.tables(parameters)[1])
+        d_layers = np.zeros(sum(view.size for view in views[1:-1]), parameters.dtype)
         d_mixer, d_bias, d_to_group, d_group_bias, d_to_member, d_member_bias = _split(
             d_layers, self._shapes()[1:-1]
         )
-        group_error, member_error = step.group.errors(), step.member.errors()
+        group_error = step.group.turn_into_errors()
+        step.member.turn_into_errors()
         d_to_group[:], d_group_bias[:] = step.hidden.T @ group_error, group_error.sum(axis=0)
-        error = group_error @ to_group.T
-        for group, rows in step.rows_by_group:
-            d_to_member[group] = step.hidden[rows].T @ member_error[rows]
-            d_member_bias[group] = member_error[rows].sum(axis=0)
-            error[rows] += member_error[rows] @ to_member[group].T
+        error, from_member = np.empty_like(step.hidden), to_member.transpose(0, 2, 1)
+        for group, rows, hidden, errors in step.by_group:
+            hidden.T.dot(errors, d_to_member[group])
+            np.add.reduce(errors, 0, None, d_member_bias[group])
+            errors.dot(from_member[group], error[rows])
+        error += group_error @ to_group.T
         forks, side_error = step.forks, step.forks.errors()[:, None]
         from_forks = side_error * forks.weights[:, :-1]
         for level in forks.levels:
@@ -126,6 +155,9 @@ class WindowNetwork:
             _sums_by_row(forks.numbers, d_to_side),
         ]
 
+    def _place_of(self, nodes: np.ndarray) -> np.ndarray:
+        return nodes if self.places is None else self.places.take(nodes).astype(np.intp)
+
     def _shapes(self) -> list[tuple[int, ...]]:
         return [
             (self.units + 1, self.width),
@@ -145,13 +177,13 @@ class WindowNetwork:
 class RowAdam:
     """Adam for a table of which a step moves only some rows, at a cost that follows those rows.
 
-    The moments of a row take the next free slot when it first moves, so that the memory of the
+    Both moments of a row take the next free slots when it first moves, so that the memory of the
     rows that never move is not touched.
     """
 
     def __init__(self, table: np.ndarray):
         self._table = table
-        self._means, self._squares = np.zeros((2, *table.shape), table.dtype)
+        self._moments = np.zeros((2 * len(table), *table.shape[1:]), table.dtype)
         self._slots, self._taken = np.full(len(table), -1, np.int32), 0
         self._rule = Adam(0)
 
@@ -159,59 +191,73 @@ class RowAdam:
         """Move distinct ``rows`` of a matrix, or at every step the same slice of any table."""
         rule = self._rule
         if isinstance(rows, slice):
-            rule.mean, rule.square = self._means[rows], self._squares[rows]
+            rule.mean, rule.square = self._moments.reshape(2, *self._table.shape)[:, rows]
             rule.update(self._table[rows], gradient, rate)
             return
-        new = rows[self._slots[rows] < 0]
-        self._slots[new] = self._taken + np.arange(len(new))
-        self._taken += len(new)
-        slots, values = self._slots[rows].astype(np.intp), self._table.take(rows, axis=0)
-        rule.mean, rule.square = self._means.take(slots, axis=0), self._squares.take(slots, axis=0)
+        slots = self._slots.take(rows).astype(np.intp)
+        new = np.flatnonzero(slots < 0)
+        slots[new] = self._slots[rows[new]] = self._taken + 2 * np.arange(len(new))
+        self._taken += 2 * len(new)
+        both, values = np.array([slots, slots + 1]), self._table.take(rows, axis=0)
+        rule.mean, rule.square = moments = self._moments.take(both, axis=0)
         rule.update(values, gradient, rate)
         _put_rows(self._table, rows, values)
-        _put_rows(self._means, slots, rule.mean)
-        _put_rows(self._squares, slots, rule.square)
+        _put_rows(self._moments, both.ravel(), moments)
 
 
 class _Forward:
-    """The signals for windows, in the ``order`` of the member above their middle unit."""
+    """The signals for windows, in the ``order`` of the member above their middle unit.
+
+    ``by_group`` has each group's rows, and its views of ``hidden`` and of the ``member`` choice.
+    """
 
     def __init__(self, network: WindowNetwork, views: list[np.ndarray], windows: np.ndarray):
         embeddings, mixer, bias, to_group, group_bias, to_member, member_bias, to_side = views
-        self.order = np.argsort(network.paths(windows[:, network.radius])[0], kind="stable")
+        roots, levels = network.paths(windows[:, network.radius])
+        roots, self.order = _ranked(roots)
         windows = windows.take(self.order, axis=0)
         self.context = np.delete(windows, network.radius, axis=1).astype(np.intp)
         self.embedded = embeddings.take(self.context, axis=0).reshape(len(windows), -1)
-        self.hidden = np.maximum(self.embedded @ mixer + bias, 0)
+        self.hidden = self.embedded @ mixer
+        self.hidden += bias
+        np.maximum(self.hidden, 0, out=self.hidden)
 
-        roots, levels = network.paths(windows[:, network.radius])
+        ranks = np.empty_like(self.order)
+        ranks[self.order] = np.arange(len(ranks))
         inputs = np.column_stack([self.hidden, np.ones(len(windows), self.hidden.dtype)])
-        self.forks = _Forks(to_side, inputs, levels)
-
-        groups, members = np.divmod(roots, network.groups)
-        bounds = enumerate(pairwise(np.searchsorted(groups, range(network.groups + 1)).tolist()))
-        self.rows_by_group = [(group, slice(*ends)) for group, ends in bounds if ends[0] < ends[1]]
-        logits = member_bias.take(groups, axis=0)
-        for group, rows in self.rows_by_group:
-            logits[rows] += self.hidden[rows] @ to_member[group]
-        self.member = _Softmax(logits, members)
-        self.group = _Softmax(self.hidden @ to_group + group_bias, groups)
+        self.forks = _Forks(to_side, inputs, [(ranks.take(rows), turns) for rows, turns in levels])
+
+        groups = roots // network.groups
+        bounds = pairwise(groups.searchsorted(np.arange(network.groups + 1)).tolist())
+        logits = np.empty((len(windows), network.groups), self.hidden.dtype)
+        self.by_group = [
+            (group, rows := slice(start, stop), self.hidden[rows], logits[rows])
+            for group, (start, stop) in enumerate(bounds)
+            if start < stop
+        ]
+        for group, _, hidden, own in self.by_group:
+            hidden.dot(to_member[group], own)
+        logits += member_bias.take(groups, axis=0)
+        self.member = _Softmax(logits, roots - groups * network.groups)
+        logits = self.hidden @ to_group
+        logits += group_bias
+        self.group = _Softmax(logits, groups)
 
 
 class _Softmax:
     """A choice per row, of which ``right`` is the true one. The memory of ``logits`` is reused."""
 
     def __init__(self, logits: np.ndarray, right: np.ndarray):
-        self._right = np.arange(len(right)), right
-        chosen = np.clip(logits, -MAX_LOGIT, MAX_LOGIT, out=logits)[self._right]
+        self._right = np.arange(0, logits.size, logits.shape[1]) + right
+        chosen = logits.clip(-MAX_LOGIT, MAX_LOGIT, out=logits).take(self._right)
         self._odds = np.exp(logits, out=logits)
         self._totals = self._odds @ np.ones(logits.shape[1], logits.dtype)
         self.log_chances = chosen - np.log(self._totals)
 
-    def errors(self) -> np.ndarray:
-        errors = self._odds / self._totals[:, None]
-        errors[self._right] -= 1
-        return errors
+    def turn_into_errors(self) -> np.ndarray:
+        self._odds /= self._totals[:, None]
+        self._odds.ravel()[self._right] -= 1
+        return self._odds
 
 
 class _Forks:
@@ -222,7 +268,7 @@ class _Forks:
     ):
         ends = accumulate((len(rows) for rows, _ in levels), initial=0)
         self.levels = [slice(*pair) for pair in pairwise(ends)]
-        rows, turns = np.hstack([np.empty((2, 0), np.intp), *levels])
+        rows, turns = map(np.concatenate, zip(np.empty((2, 0), np.intp), *levels))
         self.rows, self.numbers = rows, turns >> 1
         self.weights, self.inputs = to_side.take(self.numbers, axis=0), inputs.take(rows, axis=0)
         self._signs = (2 * (turns & 1) - 1).astype(inputs.dtype)
@@ -240,14 +286,22 @@ def _split(flat: np.ndarray, shapes: list[tuple[int, ...]]) -> list[np.ndarray]:
 
 def _put_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
     """``table[rows] = values``, copying each row as one item, which is several times faster."""
-    row = np.dtype((np.void, table.shape[1] * table.itemsize))
+    row = np.dtype(f"V{table.shape[1] * table.itemsize}")
     if len(rows):
         table.view(row).put(rows, values.view(row))
 
 
+def _ranked(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Small numbers in rising order and their places, by one plain sort that keeps ties in turn."""
+    bits = len(numbers).bit_length()
+    packed = (numbers << bits) + np.arange(len(numbers))
+    packed = np.sort(packed.astype(np.int32) if packed.max(initial=0) < 2**31 else packed)
+    return (packed >> bits).astype(np.intp), (packed & (2**bits - 1)).astype(np.intp)
+
+
 def _sums_by_row(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Most rows come once, so each sum starts as a copy and only the repeats are added."""
-    ranked, order = np.divmod(np.sort(rows * len(rows) + np.arange(len(rows))), max(len(rows), 1))
+    ranked, order = _ranked(rows)
     is_first = run_starts(ranked)
     sums, repeats = values.take(order[is_first], axis=0), np.flatnonzero(~is_first)
     places, width = repeats - np.arange(1, len(repeats) + 1), values.shape[1]

@@ -59,6 +59,9 @@ def shuffle_meter(spark: SparkSession) -> Iterator[list[int]]:
     yield written
     context.listenerBus().waitUntilEmpty()
     for stage in range(first, context.dagScheduler().nextStageId()):
+        # A long session forgets its skipped stages at once. They shuffled nothing.
+        if spark.sparkContext.statusTracker().getStageInfo(stage) is None:
+            continue
         written.append(context.statusStore().lastStageAttempt(stage).shuffleWriteBytes())
 
 
